@@ -80,10 +80,14 @@ def category_score_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def band_migration_matrix(spark: SparkSession, data_dir: str, partner: str = "PTN07",
-                          excluded_product: str | None = "ConsumerCredit") -> DataFrame:
+        excluded_product: str | None = "ConsumerCredit") -> DataFrame:
     """Row-normalised migration from the old declared category to the new one,
     over the full label grid (empty cells are 0)."""
-    rs = replay_set(spark, data_dir, partner, excluded_product)
+    return band_migration_matrix_from_set(replay_set(spark, data_dir, partner, excluded_product))
+
+
+def band_migration_matrix_from_set(rs: DataFrame) -> DataFrame:
+    spark = rs.sparkSession
     kept = rs.where(F.col("category_declared").isin(*REPLAY_LABELS)
                     & F.col("new_category").isin(*REPLAY_LABELS))
     counts = kept.groupBy(F.col("category_declared").alias("old_category"),
@@ -104,9 +108,13 @@ def _acceptance_recode(col):
 
 
 def acceptance_migration(spark: SparkSession, data_dir: str, partner: str = "PTN07",
-                         excluded_product: str | None = "ConsumerCredit") -> DataFrame:
+        excluded_product: str | None = "ConsumerCredit") -> DataFrame:
     """Five-by-five migration between acceptance outcomes, counts and shares of all kept rows."""
-    rs = replay_set(spark, data_dir, partner, excluded_product)
+    return acceptance_migration_from_set(replay_set(spark, data_dir, partner, excluded_product))
+
+
+def acceptance_migration_from_set(rs: DataFrame) -> DataFrame:
+    spark = rs.sparkSession
     old = _acceptance_recode(F.col("category_detailed"))
     new = F.when(F.col("is_consistent") == "inconsistent", F.lit("inconsistent")).otherwise(
         _acceptance_recode(F.col("new_category")))
@@ -130,9 +138,14 @@ def versions_long(rs: DataFrame) -> DataFrame:
 
 
 def band_share_comparison(spark: SparkSession, data_dir: str, partner: str = "PTN07",
-                          excluded_product: str | None = "ConsumerCredit") -> DataFrame:
+        excluded_product: str | None = "ConsumerCredit") -> DataFrame:
     """Percentage of the replay set in each category, per policy version."""
-    long = versions_long(replay_set(spark, data_dir, partner, excluded_product))
+    return band_share_comparison_from_set(replay_set(spark, data_dir, partner, excluded_product))
+
+
+def band_share_comparison_from_set(rs: DataFrame) -> DataFrame:
+    spark = rs.sparkSession
+    long = versions_long(rs)
     counts = (long.where(F.col("category").isNotNull())
               .groupBy("version", "category").agg(F.count(F.lit(1)).alias("rows")))
     totals = counts.groupBy("version").agg(F.sum("rows").alias("__t"))
@@ -141,9 +154,14 @@ def band_share_comparison(spark: SparkSession, data_dir: str, partner: str = "PT
 
 
 def band_volume_pivot(spark: SparkSession, data_dir: str, partner: str = "PTN07",
-                      excluded_product: str | None = "ConsumerCredit") -> DataFrame:
+        excluded_product: str | None = "ConsumerCredit") -> DataFrame:
     """Counts per category with one column per policy version, zero-filled."""
-    long = versions_long(replay_set(spark, data_dir, partner, excluded_product))
+    return band_volume_pivot_from_set(replay_set(spark, data_dir, partner, excluded_product))
+
+
+def band_volume_pivot_from_set(rs: DataFrame) -> DataFrame:
+    spark = rs.sparkSession
+    long = versions_long(rs)
     piv = (long.where(F.col("category").isNotNull())
            .groupBy("category").pivot("version", VERSIONS).agg(F.count(F.lit(1))))
     return piv.select("category", *[F.coalesce(F.col(v), F.lit(0)).cast("long").alias(v.lower())
@@ -156,9 +174,15 @@ def band_range_volumes(spark: SparkSession, data_dir: str, partner: str = "PTN07
                        terminal: list[str] | None = None) -> DataFrame:
     """Volume per version of every contiguous run of accepted bands (i < j in
     ``band_order``), then one row per terminal category."""
+    return band_range_volumes_from_pivot(
+        band_volume_pivot(spark, data_dir, partner, excluded_product), band_order, terminal)
+
+
+def band_range_volumes_from_pivot(piv: DataFrame, band_order: list[str] | None = None,
+                                  terminal: list[str] | None = None) -> DataFrame:
+    spark = piv.sparkSession
     order = band_order or list(bands.ACCEPTED_BANDS)
     terminal = terminal or [bands.RUN_OFF, bands.UWR_REJECTION]
-    piv = band_volume_pivot(spark, data_dir, partner, excluded_product)
     ranges = [(f"{order[i]}-{order[j]}", k, b)
               for k, (i, j) in enumerate((i, j) for i in range(len(order)) for j in range(i + 1, len(order)))
               for b in order[i:j + 1]]
@@ -172,9 +196,13 @@ def band_range_volumes(spark: SparkSession, data_dir: str, partner: str = "PTN07
 
 
 def eligibility_waterfall(spark: SparkSession, data_dir: str, partner: str = "PTN07",
-                          excluded_product: str | None = "ConsumerCredit") -> DataFrame:
+        excluded_product: str | None = "ConsumerCredit") -> DataFrame:
     """Old eligible volume, the three deductions, the net and the new eligible count."""
-    rs = replay_set(spark, data_dir, partner, excluded_product)
+    return eligibility_waterfall_from_set(replay_set(spark, data_dir, partner, excluded_product))
+
+
+def eligibility_waterfall_from_set(rs: DataFrame) -> DataFrame:
+    spark = rs.sparkSession
     eligible = [*bands.ACCEPTED_BANDS[:7], bands.UWR_REJECTION]
     old_e = F.col("category_detailed").isin(*eligible)
     iso_e = F.col("V5_iso_risk").isin(*eligible)
@@ -192,9 +220,13 @@ def eligibility_waterfall(spark: SparkSession, data_dir: str, partner: str = "PT
 
 
 def eligible_volume_delta(spark: SparkSession, data_dir: str, partner: str = "PTN07",
-                          excluded_product: str | None = "ConsumerCredit") -> DataFrame:
+        excluded_product: str | None = "ConsumerCredit") -> DataFrame:
     """Rows not run off under the new policy less the same under iso-risk."""
-    rs = replay_set(spark, data_dir, partner, excluded_product)
+    return eligible_volume_delta_from_set(replay_set(spark, data_dir, partner, excluded_product))
+
+
+def eligible_volume_delta_from_set(rs: DataFrame) -> DataFrame:
+    spark = rs.sparkSession
     agg = rs.agg(
         F.count_if(~F.col("V6").eqNullSafe(bands.RUN_OFF)).cast("long").alias("v6_not_runoff"),
         F.count_if(~F.col("V5_iso_risk").eqNullSafe(bands.RUN_OFF)).cast("long").alias("iso_not_runoff"))
