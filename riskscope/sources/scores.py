@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from .tables import read_table
 
-_LATEST = F.max(F.struct("scored_at", "score_id", "predict_prob", "predict_score"))
+def _latest():
+    """The row with the latest scored_at, ties broken by the highest score_id."""
+    return F.max(F.struct("scored_at", "score_id", "predict_prob", "predict_score"))
 
 
 def current_scores(scores: DataFrame) -> DataFrame:
     """(contract_reference, model_version) -> latest row and ``n_runs``."""
     agg = scores.groupBy("contract_reference", "model_version").agg(
-        _LATEST.alias("cur"), F.count_distinct("score_id").alias("n_runs"))
+        _latest().alias("cur"), F.count_distinct("score_id").alias("n_runs"))
     return agg.select(
         "contract_reference", "model_version", F.col("cur.score_id").alias("score_id"),
         F.col("cur.predict_prob").alias("predict_prob"),
@@ -31,7 +33,7 @@ def current_scores(scores: DataFrame) -> DataFrame:
 def current_version_scores(scores: DataFrame, version: str) -> DataFrame:
     """Latest probability and score of one model version per contract."""
     agg = (scores.where(F.col("model_version") == version)
-           .groupBy("contract_reference").agg(_LATEST.alias("cur")))
+           .groupBy("contract_reference").agg(_latest().alias("cur")))
     return agg.select("contract_reference", F.col("cur.predict_prob").alias("predict_prob"),
                       F.col("cur.predict_score").alias("predict_score"))
 
