@@ -82,6 +82,12 @@ def make_classifier(family: str, p: dict, n_train: int, features: str = "feature
     return est
 
 
+def _estimator_key(family: str, p: dict) -> tuple:
+    """Parameters that reach MLlib (the forest has no minimum split size)."""
+    kept = {k: v for k, v in p.items() if not (family == "forest" and k == "min_split")}
+    return (family, tuple(sorted(kept.items())))
+
+
 def feature_stages(features: list[str] = ld.FEATURES, label: str = ld.TARGET):
     binner = WoeBinning(inputCols=features, labelCol=label, outputSuffix="_woe")
     assembler = VectorAssembler(inputCols=[f"{c}_woe" for c in features], outputCol="features")
@@ -146,12 +152,17 @@ def cross_validate(train80: DataFrame, points: list[tuple[str, str, dict]], k: i
                 StorageLevel.MEMORY_AND_DISK)
             n_train = tr_x.count()
 
-            def fit(i):
-                fam, _, p = points[i]
+            # grid points that map to the same MLlib estimator are fitted once
+            keys = [_estimator_key(fam, p) for fam, _, p in points]
+            unique = list(dict.fromkeys(keys))
+
+            def fit(key):
+                fam, p = points[keys.index(key)][0], points[keys.index(key)][2]
                 return make_classifier(fam, p, n_train).fit(tr_x)
 
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                models = list(pool.map(fit, range(len(points))))
+                fitted = dict(zip(unique, pool.map(fit, unique)))
+            models = [fitted[k] for k in keys]
             val_pred = _union([_predictions(m, va_x, i, f) for i, m in enumerate(models)])
             tr_pred = _union([_predictions(m, tr_x, i, f) for i, m in enumerate(models)])
             m_val = classification_metrics(val_pred, ["grid_id", "fold"])

@@ -269,3 +269,30 @@ def temporal_calibration_report(spark: SparkSession, data_dir: str) -> DataFrame
         (10000 * (1 - F.col("mean_predicted"))).alias("predicted_score"),
         special.binomial_rate_quantile(F.col("rows"), F.col("observed_rate"), F.lit(0.025)).alias("lower"),
         special.binomial_rate_quantile(F.col("rows"), F.col("observed_rate"), F.lit(0.975)).alias("upper"))
+
+
+# DuckDB statement of auc_gini_by_partner: AUC from average ranks (ties count half).
+AUC_BY_PARTNER_SQL = """
+WITH cur AS (
+  SELECT contract_reference, predict_prob FROM (
+    SELECT *, row_number() OVER (PARTITION BY contract_reference ORDER BY scored_at DESC, score_id DESC) rn
+    FROM model_scores WHERE model_version = 'V6') WHERE rn = 1 AND predict_prob IS NOT NULL),
+pop AS (
+  SELECT a.dataframe AS split, a.partner_code, a.dn3_12 AS y, c.predict_prob AS p
+  FROM loan_applications a JOIN cur c USING (contract_reference)
+  WHERE a.dataframe IN ('train', 'validation') AND a.dn3_12 IS NOT NULL),
+r AS (
+  SELECT *, rank() OVER (PARTITION BY split, partner_code ORDER BY p)
+            + (count(*) OVER (PARTITION BY split, partner_code, p) - 1) / 2.0 AS avg_rank
+  FROM pop),
+g AS (
+  SELECT split, partner_code, count(*) AS rows, CAST(sum(y) AS BIGINT) AS events,
+         sum(avg_rank) FILTER (WHERE y = 1) AS rank_sum
+  FROM r GROUP BY split, partner_code)
+SELECT split, partner_code, rows, events,
+       CASE WHEN events > 0 AND rows > events
+            THEN (rank_sum - events * (events + 1) / 2.0) / (events * (rows - events)) END AS auc,
+       CASE WHEN events > 0 AND rows > events
+            THEN 2 * (rank_sum - events * (events + 1) / 2.0) / (events * (rows - events)) - 1 END AS gini
+FROM g
+"""

@@ -231,3 +231,87 @@ def eligible_volume_delta_from_set(rs: DataFrame) -> DataFrame:
         F.count_if(~F.col("V6").eqNullSafe(bands.RUN_OFF)).cast("long").alias("v6_not_runoff"),
         F.count_if(~F.col("V5_iso_risk").eqNullSafe(bands.RUN_OFF)).cast("long").alias("iso_not_runoff"))
     return agg.withColumn("delta", F.col("v6_not_runoff") - F.col("iso_not_runoff"))
+
+
+# DuckDB statement of the replay set (one partner, current V6 probability),
+# shared by the oracles of the impact tables below.
+REPLAY_SET_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY contract_reference ORDER BY ingested_at DESC) rn
+    FROM recent_demands) WHERE rn = 1 AND bureau_rating IS NOT NULL),
+ing AS (
+  SELECT *,
+    CASE WHEN preapproval_reason = 'RejectionIneligibility' THEN 'uwr_rejection'
+         WHEN preapproval_reason IN ('PricingIneligibility', 'BureauIneligibility') THEN 'Run-off'
+         WHEN score_category_declared = 'REJECTED' THEN 'Run-off'
+         WHEN score_category_declared = 'Uncategorized' THEN 'uwr_rejection'
+         ELSE score_category_declared END AS category_declared
+  FROM latest),
+cur AS (
+  SELECT contract_reference, predict_prob FROM (
+    SELECT *, row_number() OVER (PARTITION BY contract_reference ORDER BY scored_at DESC, score_id DESC) rn
+    FROM model_scores WHERE model_version = 'V6') WHERE rn = 1 AND predict_prob IS NOT NULL),
+rated AS (
+  SELECT i.*, c.predict_prob,
+    CASE WHEN c.predict_prob <= 0.01 THEN 'A1' WHEN c.predict_prob <= 0.02 THEN 'A2'
+         WHEN c.predict_prob <= 0.03 THEN 'A3' WHEN c.predict_prob <= 0.04 THEN 'A4'
+         WHEN c.predict_prob <= 0.05 THEN 'A5' WHEN c.predict_prob <= 0.0667 THEN 'A6'
+         WHEN c.predict_prob <= 0.0833 THEN 'A7' WHEN c.predict_prob <= 0.1 THEN 'A8'
+         ELSE 'Run-off' END AS r0
+  FROM ing i JOIN cur c USING (contract_reference)
+  WHERE i.partner_code = 'PTN07' AND i.product_type <> 'ConsumerCredit'),
+o1 AS (SELECT *, CASE WHEN r0 = 'A8' THEN 'Run-off' ELSE r0 END AS r1 FROM rated),
+o2 AS (SELECT *, CASE WHEN is_rejected_by_uwrs = 'uwr_rejection' THEN 'uwr_rejection' ELSE r1 END AS r2 FROM o1),
+rs AS (
+  SELECT *,
+    CASE WHEN business_provider_code = 'BP_LOWCOST' AND r2 IN ('A6', 'A7') THEN 'uwr_rejection' ELSE r2 END
+      AS new_category,
+    CASE WHEN is_rejected_by_uwrs = 'uwr_rejection' THEN 'uwr_rejection'
+         WHEN preapproval_score_value > 8876 AND preapproval_score_value < 9248 THEN 'A3'
+         WHEN preapproval_score_value > 8516 AND preapproval_score_value < 8875 THEN 'A6'
+         WHEN preapproval_score_value > 8169 AND preapproval_score_value < 8515 THEN 'A7'
+         WHEN preapproval_score_value IS NULL OR preapproval_score_value <= 8169 THEN 'Run-off'
+         ELSE 'problem' END AS iso
+  FROM o2),
+replay AS (
+  SELECT *, CASE WHEN new_category = 'uwr_rejection' THEN 'uwr_rejection' ELSE iso END AS v5_iso_risk
+  FROM rs)
+"""
+
+# DuckDB statement of band_volume_pivot.
+BAND_VOLUME_PIVOT_SQL = REPLAY_SET_SQL + """,
+long AS (
+  SELECT category_declared AS category, 'v5' AS version FROM replay
+  UNION ALL SELECT v5_iso_risk, 'v5_iso_risk' FROM replay
+  UNION ALL SELECT new_category, 'v6' FROM replay)
+SELECT category, count(*) FILTER (WHERE version = 'v5') AS v5,
+       count(*) FILTER (WHERE version = 'v5_iso_risk') AS v5_iso_risk,
+       count(*) FILTER (WHERE version = 'v6') AS v6
+FROM long WHERE category IS NOT NULL GROUP BY category
+"""
+
+# DuckDB statement of band_migration_matrix.
+BAND_MIGRATION_MATRIX_SQL = REPLAY_SET_SQL + """,
+labels AS (SELECT unnest(['A1','A2','A3','A4','A5','A6','A7','Run-off','uwr_rejection']) AS l),
+kept AS (
+  SELECT category_declared AS o, new_category AS n FROM replay
+  WHERE category_declared IN (SELECT l FROM labels) AND new_category IN (SELECT l FROM labels)),
+grid AS (
+  SELECT a.l AS old_category, b.l AS new_category,
+         (SELECT count(*) FROM kept WHERE o = a.l AND n = b.l) AS rows
+  FROM labels a, labels b)
+SELECT old_category, new_category, rows,
+       CASE WHEN sum(rows) OVER (PARTITION BY old_category) > 0
+            THEN rows / sum(rows) OVER (PARTITION BY old_category) ELSE 0.0 END AS share
+FROM grid
+"""
+
+# DuckDB statement of eligible_volume_delta.
+ELIGIBLE_VOLUME_DELTA_SQL = REPLAY_SET_SQL + """
+SELECT count(*) FILTER (WHERE new_category IS DISTINCT FROM 'Run-off') AS v6_not_runoff,
+       count(*) FILTER (WHERE v5_iso_risk IS DISTINCT FROM 'Run-off') AS iso_not_runoff,
+       count(*) FILTER (WHERE new_category IS DISTINCT FROM 'Run-off')
+         - count(*) FILTER (WHERE v5_iso_risk IS DISTINCT FROM 'Run-off') AS delta
+FROM replay
+"""
