@@ -214,14 +214,32 @@ def fit_pipeline(data: DataFrame, family: str, p: dict, weight_col: str | None =
     return Pipeline(stages=stages).fit(data)
 
 
+def _fingerprint(spark: SparkSession, path: str) -> str:
+    """Length and modification time of every file under ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return "missing"
+    it = fs.listFiles(p, True)
+    parts = []
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    return ";".join(sorted(parts))
+
+
 def model_root(spark: SparkSession, data_dir: str) -> str:
     """Folder of the saved lead models for one data set, under the shared
-    checkpoint folder, keyed by the data path."""
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    checkpoint folder, keyed by the data path and a fingerprint of the lead
+    table, so a changed table never reuses an older search."""
+    from ..sources.tables import table_path
+    ident = data_dir.rstrip("/") + "|" + _fingerprint(spark, table_path(data_dir, "leads"))
+    key = hashlib.sha1(ident.encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/riskscope-lead-models/{key}"
 
 
-def run_search(spark: SparkSession, data_dir: str, seed: int = 42, parallelism: int = 4,
+def run_search(spark: SparkSession, data_dir: str, seed: int = 42, parallelism: int = 8,
                save: bool = True) -> DataFrame:
     """Full search: split, cross-validate, refit the best point on the 80%
     part and save it with the search results."""

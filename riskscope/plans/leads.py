@@ -90,10 +90,15 @@ def lead_scorecard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ model search
-def lead_model_search(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
+def lead_model_search(spark: SparkSession, data_dir: str, parallelism: int = 8,
+                      refresh: bool = False) -> DataFrame:
     """Cross-validated metrics of the 80 grid points; the best point is
-    refitted on the 80% part and saved with the results."""
-    res = search.run_search(spark, data_dir, parallelism=parallelism)
+    refitted on the 80% part and saved with the results.  A search already
+    saved for the same lead table is reused unless ``refresh``."""
+    if refresh:
+        res = search.run_search(spark, data_dir, parallelism=parallelism)
+    else:
+        res, _ = search.load_search(spark, data_dir)
     return res.drop("grid_id")
 
 
