@@ -56,6 +56,10 @@ def grid_points() -> list[tuple[str, str, dict]]:
     return [(fam, ",".join(f"{k}={v}" for k, v in p.items()), p) for fam, p in pts]
 
 
+# Folds below this many rows are cached whole, so boosting needs no lineage checkpoints.
+CHECKPOINT_MIN_ROWS = 1_000_000
+
+
 def make_classifier(family: str, p: dict, n_train: int, features: str = "features",
                     label: str = ld.TARGET, weight_col: str | None = None):
     """MLlib classifier for a grid point.
@@ -74,7 +78,8 @@ def make_classifier(family: str, p: dict, n_train: int, features: str = "feature
                                      featureSubsetStrategy="sqrt", seed=0)
     elif family == "boosted":
         est = GBTClassifier(featuresCol=features, labelCol=label, stepSize=p["rate"], maxIter=p["rounds"],
-                            maxDepth=p["depth"], subsamplingRate=p["subsample"], seed=0)
+                            maxDepth=p["depth"], subsamplingRate=p["subsample"], seed=0,
+                            checkpointInterval=10 if n_train >= CHECKPOINT_MIN_ROWS else -1)
     else:
         raise ValueError(f"unknown model family {family!r}")
     if weight_col:
@@ -240,13 +245,14 @@ def model_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def run_search(spark: SparkSession, data_dir: str, seed: int = 42, parallelism: int = 8,
-               save: bool = True) -> DataFrame:
-    """Full search: split, cross-validate, refit the best point on the 80%
-    part and save it with the search results."""
+               save: bool = True, points: list[tuple[str, str, dict]] | None = None) -> DataFrame:
+    """Search: split, cross-validate, refit the best point on the 80% part
+    and save it with the search results.  ``points`` defaults to the full
+    80-point grid."""
     split = ld.model_split(spark, data_dir, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train80 = split.where(F.col("part") == "train")
-        points = grid_points()
+        points = points or grid_points()
         results = cross_validate(train80, points, seed=seed, parallelism=parallelism)
         results = spark.createDataFrame(results.collect(), results.schema)
         gid, fam, _ = best_point(results)

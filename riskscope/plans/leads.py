@@ -431,3 +431,25 @@ def lead_reweighting_effect(spark: SparkSession, data_dir: str) -> DataFrame:
         met = search.classification_metrics(pred, ["g"]).first()
         rows += [(label, "validation_auc", met["auc"]), (label, "validation_brier", met["brier"])]
     return spark.createDataFrame(rows, "variant string, measure string, value double")
+
+
+def drift_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank lead features by how differently contacted (training part) and
+    non-contacted leads divide at the best forest's splits."""
+    from ..modeling import tree_drift
+    results, _ = search.load_search(spark, data_dir)
+    fam, params = _best(results, "forest")
+    split = ld.model_split(spark, data_dir)
+    train = split.where(F.col("part") == "train")
+    model = search.fit_pipeline(train, fam, params)
+    prep = PipelineModel(stages=model.stages[:-1])
+    forest = model.stages[-1]
+    pop1 = prep.transform(train.select(*ld.FEATURES, ld.TARGET)).select("features", F.lit(1).alias("pop"))
+    others = ld.distinct_leads(spark, data_dir).where(F.col("b_was_contacted") == 0)
+    pop2 = prep.transform(others).select("features", F.lit(2).alias("pop"))
+    rows = pop1.unionByName(pop2)
+    totals = {r["pop"]: r["n"] for r in rows.groupBy("pop").agg(F.count(F.lit(1)).alias("n")).collect()}
+    flows = tree_drift.node_flows(spark, forest, rows, "features", "pop", int(params["depth"]))
+    imp = tree_drift.drift_importance(flows, totals, forest.getNumTrees, ld.FEATURES)
+    w = Window.orderBy(F.col("drift_importance").desc(), F.col("feature"))
+    return imp.withColumn("rank", F.row_number().over(w))
