@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shuffle_partitions
+from ..session import cut_lineage, shuffle_partitions
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -71,6 +71,8 @@ def value_ranks(df: DataFrame, group_cols: list[str], value_col: str,
     counts = (df.where(F.col(value_col).isNotNull())
               .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias(count_col))
               .withColumn("__one", F.lit(1)))
+    # read three times below: materialise once instead of re-running the upstream plan
+    counts = cut_lineage(counts)
     r = running_totals(counts, group_cols, value_col, [count_col, "__one"])
     return (r.withColumn("below", F.col(f"cum_{count_col}") - F.col(count_col))
             .withColumnRenamed("cum___one", "pos")

@@ -10,16 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .ordered import running_totals, with_next
 
 
 def score_counts(df: DataFrame, group_cols: list[str], score_col: str,
                  label_col: str) -> DataFrame:
-    """Events (``pos``) and non-events (``neg``) per group and distinct score."""
+    """Events (``pos``) and non-events (``neg``) per group and distinct score,
+    checkpointed to the shared checkpoint folder."""
     y = F.col(label_col).cast("long")
-    return (df.where(F.col(score_col).isNotNull() & F.col(label_col).isNotNull())
-            .groupBy(*group_cols, F.col(score_col).alias("score"))
-            .agg(F.sum(y).alias("pos"), F.sum(F.lit(1) - y).alias("neg")))
+    counts = (df.where(F.col(score_col).isNotNull() & F.col(label_col).isNotNull())
+              .groupBy(*group_cols, F.col(score_col).alias("score"))
+              .agg(F.sum(y).alias("pos"), F.sum(F.lit(1) - y).alias("neg")))
+    # the counts feed bucket bounds, bucket totals and the ordered window:
+    # materialise them once instead of re-running the scan and join upstream
+    return cut_lineage(counts)
 
 
 def auc_by_group(df: DataFrame, group_cols: list[str], score_col: str,

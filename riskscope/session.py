@@ -32,8 +32,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably (survives executor loss) and drop its lineage.
 
-    Uses ``checkpoint()`` into the shared checkpoint folder rather than a
-    local checkpoint, so a lost executor does not lose the data.
+    Uses ``checkpoint()`` into the shared checkpoint folder, never storage
+    local to an executor, so a lost executor does not lose the data.
     """
     spark = df.sparkSession
     sc = spark.sparkContext
