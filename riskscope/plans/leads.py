@@ -263,40 +263,87 @@ def gram_matrix(df: DataFrame, x_col: str, weight: F.Column, k: int) -> np.ndarr
     return g
 
 
-def lead_logistic_scorecard(spark: SparkSession, data_dir: str, C: float = 1.0,
-                            include_intercept: bool = False) -> DataFrame:
-    """Coefficient, standard error, z and two-sided p-value per WoE feature,
-    by descending coefficient, then the intercept.  Information is
-    sum x x' / (2 (1 + cosh margin)); the penalty is ignored in the errors."""
-    from pyspark.ml.functions import vector_to_array
-    model, train_x, _ = fit_lead_logistic(spark, data_dir, C)
+def coefficient_table(spark: SparkSession, model, xs: DataFrame, names: list[str],
+                      include_intercept: bool = False) -> DataFrame:
+    """Coefficient, standard error, z and two-sided p-value per input of a
+    fitted logistic model, by descending coefficient, then the intercept.
+
+    ``xs`` holds the training inputs as an array column ``x``.  Information
+    is sum x x' / (2 (1 + cosh margin)) over the inputs (plus the intercept
+    column when asked); the penalty is ignored in the errors."""
     coef = model.coefficients.toArray()
     b0 = float(model.intercept)
     k = len(coef)
-    xs = train_x.select(vector_to_array("features").alias("x"))
-    margin = F.aggregate(F.zip_with(F.col("x"), F.array(*[F.lit(float(c)) for c in coef]), lambda a, b: a * b),
-                         F.lit(b0), lambda acc, v: acc + v)
-    wgt = 1.0 / (2.0 * (1.0 + F.cosh(margin)))
+    weights = [float(c) for c in coef]
     if include_intercept:
         xs = xs.select(F.concat(F.col("x"), F.array(F.lit(1.0))).alias("x"))
-        margin = F.aggregate(F.zip_with(F.col("x"), F.array(*[F.lit(float(c)) for c in [*coef, b0]]),
-                                        lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-        wgt = 1.0 / (2.0 * (1.0 + F.cosh(margin)))
-        k += 1
-    info = gram_matrix(xs, "x", wgt, k)
+        weights = [*weights, b0]
+        base = F.lit(0.0)
+    else:
+        base = F.lit(b0)
+    margin = F.aggregate(F.zip_with(F.col("x"), F.array(*[F.lit(w) for w in weights]), lambda a, b: a * b),
+                         base, lambda acc, v: acc + v)
+    info = gram_matrix(xs, "x", 1.0 / (2.0 * (1.0 + F.cosh(margin))), len(weights))
     se = np.sqrt(np.clip(np.diag(np.linalg.pinv(info)), 0, None))
     rows = []
-    for f, c, s in zip(ld.FEATURES, coef, se[: len(coef)]):
-        z = float(c / s) if s > 0 else None
-        rows.append((f, float(c), float(s), z, normal_two_sided_p(z) if z is not None else None))
+    for f, c, e in zip(names, coef, se[:k]):
+        z = float(c / e) if e > 0 else None
+        rows.append((f, float(c), float(e), z, normal_two_sided_p(z) if z is not None else None))
     rows.sort(key=lambda r: -r[1])
     s0 = float(se[-1]) if include_intercept else None
     z0 = b0 / s0 if s0 else None
     rows.append(("intercept", b0, s0, z0, normal_two_sided_p(z0) if z0 is not None else None))
-    train_x.unpersist()
     return spark.createDataFrame(rows, "feature string, coef double, std_error double, z double, p_value double")
 
 
+def lead_logistic_scorecard(spark: SparkSession, data_dir: str, C: float = 1.0,
+                            include_intercept: bool = False) -> DataFrame:
+    """Coefficient table of an L2 logistic model on the WoE-encoded training part."""
+    from pyspark.ml.functions import vector_to_array
+    model, train_x, _ = fit_lead_logistic(spark, data_dir, C)
+    xs = train_x.select(vector_to_array("features").alias("x"))
+    out = spark.createDataFrame(coefficient_table(spark, model, xs, ld.FEATURES, include_intercept).collect(),
+                                "feature string, coef double, std_error double, z double, p_value double")
+    train_x.unpersist()
+    return out
+
+
+def stacked_scorecard(spark: SparkSession, data_dir: str, C: float = 1.0, k: int = 3,
+                      seed: int = 42) -> DataFrame:
+    """Coefficient table of an L2 logistic model whose inputs are the
+    out-of-fold probabilities of the best logistic, forest and boosted grid
+    points on the 80% part (each base pipeline refitted per fold)."""
+    results, _ = search.load_search(spark, data_dir)
+    train = ld.model_split(spark, data_dir, seed).where(F.col("part") == "train")
+    folded = ld.fold_assign(train, "lead_id", k, f"{seed}:stack").persist(StorageLevel.MEMORY_AND_DISK)
+    families = list(search.FAMILIES)
+    oof = None
+    for fam in families:
+        fam_, params = _best(results, fam)
+        parts = []
+        for f in range(k):
+            model = search.fit_pipeline(folded.where(F.col("fold") != f), fam_, params)
+            parts.append(_score(model, folded.where(F.col("fold") == f))
+                         .select("lead_id", F.col("probability_1").alias(f"p_{fam}")))
+        col = parts[0]
+        for p in parts[1:]:
+            col = col.unionByName(p)
+        oof = col if oof is None else oof.join(col, "lead_id")
+    data = oof.join(folded.select("lead_id", ld.TARGET), "lead_id")
+    data = VectorAssembler(inputCols=[f"p_{f}" for f in families], outputCol="features").transform(data)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    n = data.count()
+    meta = LogisticRegression(featuresCol="features", labelCol=ld.TARGET, regParam=1.0 / (C * n),
+                              elasticNetParam=0.0, standardization=False, maxIter=100).fit(data)
+    from pyspark.ml.functions import vector_to_array
+    xs = data.select(vector_to_array("features").alias("x"))
+    out = spark.createDataFrame(coefficient_table(spark, meta, xs, [f"p_{f}" for f in families]).collect(),
+                                "feature string, coef double, std_error double, z double, p_value double")
+    data.unpersist()
+    folded.unpersist()
+    return out
+
+
 def _attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """(lead_id, feature, value, attribution) for the test part."""
     from pyspark.ml.functions import vector_to_array
@@ -453,3 +500,59 @@ def drift_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     imp = tree_drift.drift_importance(flows, totals, forest.getNumTrees, ld.FEATURES)
     w = Window.orderBy(F.col("drift_importance").desc(), F.col("feature"))
     return imp.withColumn("rank", F.row_number().over(w))
+
+
+# ------------------------------------------------------------ segments and pseudo-labels
+def _binned(fitted, df: DataFrame, keep: list[str]) -> DataFrame:
+    return df.select(*keep, *[bn.bin_index_expr(vb, F.col(v)).alias(v) for v, vb in fitted.items()])
+
+
+def _segment_tree(spark: SparkSession, data_dir: str, max_depth: int = 4):
+    from ..modeling import segment_tree as st
+    train = ld.model_split(spark, data_dir).where(F.col("part") == "train")
+    fitted = bn.fit_supervised_bins(train, ld.FEATURES, [], ld.TARGET)
+    binned = _binned(fitted, train, ["lead_id", ld.TARGET])
+    tree = st.grow(binned, ld.FEATURES, ld.TARGET, max_depth=max_depth)
+    return tree, fitted, binned
+
+
+def lead_segment_tree(spark: SparkSession, data_dir: str, max_depth: int = 4) -> DataFrame:
+    """Leaves of a significance-test tree on the supervised bins of the
+    training leads: rule, rows, events, majority class and error."""
+    from ..modeling import segment_tree as st
+    tree, _, binned = _segment_tree(spark, data_dir, max_depth)
+    return st.leaf_table(tree, tree.route(binned), ld.TARGET)
+
+
+def lead_pseudo_labeling(spark: SparkSession, data_dir: str, max_error: float = 0.2,
+                         min_rows: int = 10) -> DataFrame:
+    """Label non-contacted leads in low-error segments with the segment's
+    majority class, add them to the training part, refit the best grid point
+    and compare validation AUC and Brier with the refit on labelled rows only."""
+    from ..modeling import segment_tree as st
+    tree, fitted, binned = _segment_tree(spark, data_dir)
+    leaves = st.leaf_table(tree, tree.route(binned), ld.TARGET)
+    good = leaves.where((F.col("error") <= max_error) & (F.col("rows") >= min_rows)).select(
+        F.col("leaf_id").alias("node"), F.col("majority_class").alias("pseudo"))
+    others = ld.distinct_leads(spark, data_dir).where(F.col("b_was_contacted") == 0)
+    routed = tree.route(_binned(fitted, others, ["lead_id"]))
+    labels = routed.join(F.broadcast(good), "node").select("lead_id", "pseudo")
+    pseudo = (others.join(labels, "lead_id").withColumn(ld.TARGET, F.col("pseudo").cast("int"))
+              .drop("pseudo"))
+    split = ld.model_split(spark, data_dir)
+    train = split.where(F.col("part") == "train").drop("part")
+    test = split.where(F.col("part") == "test")
+    results, _ = search.load_search(spark, data_dir)
+    fam, params = _best(results)
+    rows = []
+    for label, data in (("labelled_only", train), ("with_pseudo_labels", train.unionByName(
+            pseudo.select(*train.columns)))):
+        m = search.fit_pipeline(data, fam, params)
+        pred = _score(m, test).select(F.lit(0).alias("g"), F.col(ld.TARGET).alias("y"),
+                                      F.col("probability_1").alias("p"))
+        met = search.classification_metrics(pred, ["g"]).first()
+        rows += [(label, "validation_auc", met["auc"]), (label, "validation_brier", met["brier"])]
+    counts = pseudo.agg(F.count(F.lit(1)).alias("n"), F.sum(ld.TARGET).alias("pos")).first()
+    rows += [("with_pseudo_labels", "pseudo_labelled_rows", float(counts["n"])),
+             ("with_pseudo_labels", "pseudo_labelled_events", float(counts["pos"] or 0))]
+    return spark.createDataFrame(rows, "variant string, measure string, value double")
