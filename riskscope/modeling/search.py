@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..operators.binning import WoeBinning
 from ..operators.ranking import auc_by_group
-from ..session import checkpoint_root
+from ..session import checkpoint_root, cut_lineage
 from . import lead_data as ld
 
 FAMILIES = ("logistic", "forest", "boosted")
@@ -157,19 +157,29 @@ def cross_validate(train80: DataFrame, points: list[tuple[str, str, dict]], k: i
                 StorageLevel.MEMORY_AND_DISK)
             n_train = tr_x.count()
 
-            # grid points that map to the same MLlib estimator are fitted once
+            # grid points that map to the same MLlib estimator are fitted once; each
+            # fitted model writes its predictions through a checkpoint and is released,
+            # so the driver never holds a fold's models or a plan over all of them
             keys = [_estimator_key(fam, p) for fam, _, p in points]
             unique = list(dict.fromkeys(keys))
 
-            def fit(key):
-                fam, p = points[keys.index(key)][0], points[keys.index(key)][2]
-                return make_classifier(fam, p, n_train).fit(tr_x)
+            def fit_predict(key):
+                first = keys.index(key)
+                model = make_classifier(points[first][0], points[first][2], n_train).fit(tr_x)
+                ids = [i for i, kk in enumerate(keys) if kk == key]
+                outs = []
+                for data in (va_x, tr_x):
+                    pred = _predictions(model, data, ids[0], f)
+                    if len(ids) > 1:
+                        pred = pred.drop("grid_id").crossJoin(F.broadcast(
+                            spark.createDataFrame([(i,) for i in ids], "grid_id int")))
+                    outs.append(cut_lineage(pred.select("grid_id", "fold", "y", "p")))
+                return outs
 
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                fitted = dict(zip(unique, pool.map(fit, unique)))
-            models = [fitted[k] for k in keys]
-            val_pred = _union([_predictions(m, va_x, i, f) for i, m in enumerate(models)])
-            tr_pred = _union([_predictions(m, tr_x, i, f) for i, m in enumerate(models)])
+                done = list(pool.map(fit_predict, unique))
+            val_pred = _union([d[0] for d in done])
+            tr_pred = _union([d[1] for d in done])
             m_val = classification_metrics(val_pred, ["grid_id", "fold"])
             m_tr = auc_by_group(tr_pred, ["grid_id", "fold"], "p", "y").select(
                 "grid_id", "fold", F.col("auc").alias("train_auc"))
@@ -244,7 +254,7 @@ def model_root(spark: SparkSession, data_dir: str) -> str:
     return f"{checkpoint_root(spark)}/riskscope-lead-models/{key}"
 
 
-def run_search(spark: SparkSession, data_dir: str, seed: int = 42, parallelism: int = 8,
+def run_search(spark: SparkSession, data_dir: str, seed: int = 42, parallelism: int = 4,
                save: bool = True, points: list[tuple[str, str, dict]] | None = None) -> DataFrame:
     """Search: split, cross-validate, refit the best point on the 80% part
     and save it with the search results.  ``points`` defaults to the full

@@ -90,7 +90,7 @@ def lead_scorecard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ model search
-def lead_model_search(spark: SparkSession, data_dir: str, parallelism: int = 8,
+def lead_model_search(spark: SparkSession, data_dir: str, parallelism: int = 4,
                       refresh: bool = False) -> DataFrame:
     """Cross-validated metrics of the 80 grid points; the best point is
     refitted on the 80% part and saved with the results.  A search already
