@@ -410,6 +410,57 @@ def attribution_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
         "feature", "bin_index", "rows", "mean_value", "mean_attribution", "interacting_feature")
 
 
+def _boosted_parts(spark: SparkSession, data_dir: str, seed: int = 42):
+    """The best boosted grid point refitted on the 80% part, and the encoded
+    test part (lead_id, features)."""
+    results, _ = search.load_search(spark, data_dir)
+    fam, params = _best(results, "boosted")
+    split = ld.model_split(spark, data_dir, seed)
+    model = search.fit_pipeline(split.where(F.col("part") == "train"), fam, params)
+    prep = PipelineModel(stages=model.stages[:-1])
+    rows = prep.transform(split.where(F.col("part") == "test")).select("lead_id", "features")
+    return model, rows
+
+
+def tree_attribution(spark: SparkSession, data_dir: str, method: str = "exact") -> DataFrame:
+    """Per test lead and feature: the Shapley value of the best boosted
+    model's margin, with expectations from the training node sizes along
+    each path (``method="path"``: change in node mean at each split on the
+    lead's path).  Attributions plus the expected margin equal the margin."""
+    from ..modeling import attribution
+    model, rows = _boosted_parts(spark, data_dir)
+    return attribution.tree_shapley(spark, model.stages[-1], rows, "lead_id", "features", ld.FEATURES, method)
+
+
+def lead_background(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 42) -> list:
+    """A seeded sample of ``size`` training leads (raw features), the
+    reference population of model-agnostic attributions; its size is fixed
+    by the caller, not by the data."""
+    train = ld.model_split(spark, data_dir, seed).where(F.col("part") == "train")
+    r = ld.ranked(train, [], "lead_id", f"{seed}:background")
+    return [row.asDict() for row in r.where(F.col("rank") <= size).orderBy("rank").select(*ld.FEATURES).collect()]
+
+
+def model_agnostic_attribution(spark: SparkSession, data_dir: str, background_size: int = 100,
+                               permutations: int = 16, seed: int = 42) -> DataFrame:
+    """Shapley values of the saved best pipeline's probability for every test
+    lead, a coalition being worth the mean probability over the background
+    sample with the features outside it taken from the background row.
+    With the lead study's 23 features coalitions come from seeded feature
+    orders and their reverses; attributions of a lead sum exactly to its
+    probability minus the background mean."""
+    from ..modeling import attribution
+    _, model = search.load_search(spark, data_dir)
+    background = lead_background(spark, data_dir, background_size, seed)
+    test = ld.model_split(spark, data_dir, seed).where(F.col("part") == "test").select("lead_id", *ld.FEATURES)
+
+    def score(df: DataFrame) -> DataFrame:
+        return _score(model, df).withColumn("__p", F.col("probability_1"))
+
+    return attribution.sampled_shapley(spark, score, test, background, "lead_id", ld.FEATURES,
+                                       permutations=permutations, seed=seed)
+
+
 # ------------------------------------------------------------ drift reweighting
 # Reweighting features: the ten flags, opening days and the eleven area figures.
 REWEIGHT_FEATURES = [*LEAD_FLAGS, "q_opening_days", *ld.AREA]

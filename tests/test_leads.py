@@ -7,6 +7,9 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from pyspark.ml.functions import vector_to_array
+
+from riskscope.modeling import attribution
 from riskscope.modeling import lead_data as ld
 from riskscope.modeling import search
 from riskscope.plans import leads
@@ -25,8 +28,9 @@ def lead_dir(sf001, tmp_path_factory):
 def searched(spark, lead_dir):
     pts = search.grid_points()
     small = [p for p in pts if p[0] == "logistic" and p[2]["penalty"] == "l2" and 1 < p[2]["C"] < 2] + \
-            [p for p in pts if p[0] == "forest" and p[2] == {"trees": 100, "depth": 2, "min_split": 2, "min_leaf": 1}]
-    assert len(small) == 2
+            [p for p in pts if p[0] == "forest" and p[2] == {"trees": 100, "depth": 2, "min_split": 2, "min_leaf": 1}] + \
+            [p for p in pts if p[0] == "boosted" and p[2] == {"rate": 0.1, "rounds": 100, "depth": 1, "subsample": 1.0}]
+    assert len(small) == 3
     return search.run_search(spark, lead_dir, points=small)
 
 
@@ -54,7 +58,7 @@ def test_balanced_sample_and_standardisation(spark, sf001):
 
 
 def test_search_and_dependent_reports(spark, lead_dir, searched):
-    assert searched.count() == 2
+    assert searched.count() == 3
     for r in searched.collect():
         for m in search.METRICS:
             assert 0.0 <= r[m] <= 1.0 and r[f"{m}_std"] >= 0.0
@@ -83,3 +87,35 @@ def test_segment_tree_partitions_the_rows(spark, sf001):
     n_train = ld.model_split(spark, sf001).where(F.col("part") == "train").count()
     assert sum(r["rows"] for r in leaves) == n_train
     assert all(0.0 <= r["error"] <= 0.5 for r in leaves)
+
+
+def test_tree_attributions_add_up_to_the_margin(spark, lead_dir, searched):
+    model, rows = leads._boosted_parts(spark, lead_dir)
+    boosted = model.stages[-1]
+    att = attribution.tree_shapley(spark, boosted, rows, "lead_id", "features", ld.FEATURES)
+    base = attribution.expected_margin(attribution.tree_tables(
+        attribution.ensemble_node_rows(spark, boosted), list(boosted.treeWeights)))
+    sums = att.groupBy("lead_id").agg(F.sum("attribution").alias("s"), F.count(F.lit(1)).alias("n"))
+    margins = boosted.transform(rows).select("lead_id", vector_to_array("rawPrediction").getItem(1).alias("m"))
+    checked = sums.join(margins, "lead_id").collect()
+    assert len(checked) == rows.count() > 0
+    for r in checked:
+        assert r["n"] == len(ld.FEATURES)
+        assert r["s"] + base == pytest.approx(r["m"], abs=1e-9)
+
+
+def test_model_agnostic_attributions_add_up(spark, lead_dir, searched):
+    att = leads.model_agnostic_attribution(spark, lead_dir, permutations=4)
+    sums = att.groupBy("lead_id").agg(F.sum("attribution").alias("s"), F.count(F.lit(1)).alias("n"))
+    probs = leads.lead_batch_score(spark, lead_dir).select("lead_id", "probability")
+    background = leads.lead_background(spark, lead_dir)
+    assert len(background) == 100
+    _, model = search.load_search(spark, lead_dir)
+    bg = spark.createDataFrame(background, ld.labelled_leads(spark, lead_dir).select(*ld.FEATURES).schema)
+    base = leads._score(model, bg).agg(F.avg("probability_1")).first()[0]
+    checked = sums.join(probs, "lead_id").collect()
+    n_test = ld.model_split(spark, lead_dir).where(F.col("part") == "test").count()
+    assert len(checked) == n_test
+    for r in checked:
+        assert r["n"] == len(ld.FEATURES)
+        assert r["s"] == pytest.approx(r["probability"] - base, abs=1e-9)
