@@ -73,6 +73,25 @@ def standardize_lead_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("lead_id", *cols)
 
 
+def lead_projection_2d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two coordinates per distinct lead beside its purchase outcome (null
+    when not contacted), to inspect how well the classes separate.
+
+    The standardised numeric features (a missing value sits at the mean, 0)
+    and the flags are projected on their first two principal components;
+    MLlib's PCA builds the covariance matrix with one distributed pass."""
+    from pyspark.ml.feature import PCA
+    std = standardize_lead_features(spark, data_dir)
+    leads = ld.distinct_leads(spark, data_dir).select("lead_id", ld.TARGET, *LEAD_FLAGS)
+    data = leads.join(std, "lead_id").fillna(0.0, subset=ld.STANDARDIZED)
+    data = data.fillna(0, subset=LEAD_FLAGS)
+    x = VectorAssembler(inputCols=[*LEAD_FLAGS, *ld.STANDARDIZED], outputCol="x").transform(data)
+    model = PCA(k=2, inputCol="x", outputCol="pc").fit(x)
+    from pyspark.ml.functions import vector_to_array
+    pc = vector_to_array(F.col("pc"))
+    return model.transform(x).select("lead_id", ld.TARGET, pc[0].alias("x1"), pc[1].alias("x2"))
+
+
 # ------------------------------------------------------------ scorecard
 def fit_lead_bins(spark: SparkSession, data_dir: str):
     return bn.fit_supervised_bins(ld.labelled_leads(spark, data_dir), ld.FEATURES, [], ld.TARGET)

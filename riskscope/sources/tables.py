@@ -117,3 +117,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def double_columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read headed CSV files (quoted fields escaped by doubling the quote).
+
+    With ``schema`` no inference pass is run over the data; without it the
+    types are inferred, which costs one extra scan of the files."""
+    reader = spark.read.option("header", True).option("escape", '"')
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
+def sql_population(spark: SparkSession, sql_text: str, tables: dict[str, DataFrame],
+                   args: dict | None = None) -> DataFrame:
+    """Run a SQL text over named tables, with named parameters (``:name``)
+    bound by value rather than pasted into the text.
+
+    Each table is registered as a temporary view under its name, so the
+    statement is planned by Catalyst with pushdown into the sources."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql_text, args=args or None)
