@@ -56,3 +56,13 @@ def sanitize_column_names(df: DataFrame) -> DataFrame:
             raise ValueError(f"columns {seen[n]!r} and {old!r} both become {n!r}")
         seen[n] = old
     return df.toDF(*new)
+
+
+def has_mortgage(amount) -> F.Column:
+    """True when a mortgage amount is positive; a missing amount stays null."""
+    return F.col(amount) > 0 if isinstance(amount, str) else amount > 0
+
+
+def whole_amount(amount) -> F.Column:
+    """An amount rounded to a whole number, halves to the even neighbour."""
+    return F.bround(F.col(amount) if isinstance(amount, str) else amount, 0)

@@ -5,8 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from riskscope.functions.columns import (cast_columns, clean_name, sanitize_column_names,
-                                         select_variables)
+from riskscope.functions.columns import (cast_columns, clean_name, has_mortgage, sanitize_column_names,
+                                         select_variables, whole_amount)
 from riskscope.plans import leads
 from riskscope.sources.tables import read_csv, sql_population
 
@@ -51,3 +51,10 @@ def test_lead_projection(spark, sf0001):
     stats = proj.agg(F.avg("x1").alias("m1"), F.avg("x2").alias("m2"),
                      F.variance("x1").alias("v1"), F.variance("x2").alias("v2")).first()
     assert stats["v1"] >= stats["v2"] - 1e-9
+
+
+def test_derived_amounts(spark):
+    df = spark.createDataFrame([(0.0,), (2.5,), (3.5,), (None,), (-1.0,)], "m double")
+    rows = df.select(has_mortgage("m").alias("h"), whole_amount("m").alias("r")).collect()
+    assert [r["h"] for r in rows] == [False, True, True, None, False]
+    assert [r["r"] for r in rows] == [0.0, 2.0, 4.0, None, -1.0]
