@@ -44,3 +44,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread_before_expansion(df: DataFrame) -> DataFrame:
+    """Spread a small input over every core before a step that multiplies
+    each row many times (pairs of columns, long form).
+
+    Only an input with fewer partitions than the cluster has cores is
+    redistributed (round robin); a large input already has many partitions
+    and is passed through without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
