@@ -384,7 +384,14 @@ def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    att = _attributions(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    """Linear attributions of the test leads, ranked by mean absolute value."""
+    return summarize_attributions(_attributions(spark, data_dir))
+
+
+def summarize_attributions(att: DataFrame) -> DataFrame:
+    """Per feature: mean |attribution|, exact 10/50/90% percentiles of the
+    signed attribution, and rank by mean |attribution| (ties by name)."""
+    att = att.persist(StorageLevel.MEMORY_AND_DISK)
     mean_abs = att.groupBy("feature").agg(F.avg(F.abs("attribution")).alias("mean_abs"))
     q = exact_quantiles(att, ["feature"], "attribution", [0.1, 0.5, 0.9])
     qp = q.groupBy("feature").pivot("q", [0.1, 0.5, 0.9]).agg(F.first("value"))
@@ -451,6 +458,20 @@ def tree_attribution(spark: SparkSession, data_dir: str, method: str = "exact")
     return attribution.tree_shapley(spark, model.stages[-1], rows, "lead_id", "features", ld.FEATURES, method)
 
 
+def forest_attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature moves the best forest's purchase probability:
+    exact Shapley values over the training leads the forest was refitted on,
+    summarised per feature (mean absolute value, spread, rank)."""
+    from ..modeling import attribution
+    results, _ = search.load_search(spark, data_dir)
+    fam, params = _best(results, "forest")
+    train = ld.model_split(spark, data_dir).where(F.col("part") == "train")
+    model = search.fit_pipeline(train, fam, params)
+    rows = PipelineModel(stages=model.stages[:-1]).transform(train).select("lead_id", "features")
+    att = attribution.tree_shapley(spark, model.stages[-1], rows, "lead_id", "features", ld.FEATURES)
+    return summarize_attributions(att)
+
+
 def lead_background(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 42) -> list:
     """A seeded sample of ``size`` training leads (raw features), the
     reference population of model-agnostic attributions; its size is fixed

@@ -119,3 +119,10 @@ def test_model_agnostic_attributions_add_up(spark, lead_dir, searched):
     for r in checked:
         assert r["n"] == len(ld.FEATURES)
         assert r["s"] == pytest.approx(r["probability"] - base, abs=1e-9)
+
+
+def test_forest_attribution_summary(spark, lead_dir, searched):
+    out = leads.forest_attribution_summary(spark, lead_dir).collect()
+    assert sorted(r["rank"] for r in out) == list(range(1, len(ld.FEATURES) + 1))
+    for r in out:
+        assert r["mean_abs"] >= 0.0 and r["p10"] <= r["p50"] <= r["p90"]
