@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from ..session import remove_scratch, scratch_path
 
 
 def forest_nodes(spark: SparkSession, forest_model) -> DataFrame:
@@ -23,10 +23,14 @@ def forest_nodes(spark: SparkSession, forest_model) -> DataFrame:
     path = scratch_path(spark, "forest-nodes")
     forest_model.write().overwrite().save(path)
     data = spark.read.parquet(f"{path}/data")
-    return data.select(F.col("treeID").alias("tree"), F.col("nodeData.id").alias("node"),
+    rows = data.select(F.col("treeID").alias("tree"), F.col("nodeData.id").alias("node"),
                        F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"),
                        F.col("nodeData.split.featureIndex").alias("feature"),
-                       F.element_at("nodeData.split.leftCategoriesOrThreshold", 1).alias("threshold"))
+                       F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold"))
+    # the node table is sized by the forest: hold it in the session and drop the saved copy
+    nodes = spark.createDataFrame(rows.collect(), rows.schema)
+    remove_scratch(spark, path)
+    return nodes
 
 
 def node_flows(spark: SparkSession, forest_model, rows: DataFrame, features_col: str, pop_col: str,

@@ -55,3 +55,10 @@ def spread_before_expansion(df: DataFrame) -> DataFrame:
     and is passed through without a shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created (never a caller's path)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

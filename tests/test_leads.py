@@ -126,3 +126,12 @@ def test_forest_attribution_summary(spark, lead_dir, searched):
     assert sorted(r["rank"] for r in out) == list(range(1, len(ld.FEATURES) + 1))
     for r in out:
         assert r["mean_abs"] >= 0.0 and r["p10"] <= r["p50"] <= r["p90"]
+
+
+def test_drift_importance_ranks_every_feature(spark, lead_dir, searched):
+    out = leads.drift_importance(spark, lead_dir).collect()
+    assert sorted(r["feature"] for r in out) == sorted(ld.FEATURES)
+    assert sorted(r["rank"] for r in out) == list(range(1, len(ld.FEATURES) + 1))
+    assert all(0.0 <= r["drift_importance"] <= 1.0 for r in out)
+    ordered = sorted(out, key=lambda r: r["rank"])
+    assert all(a["drift_importance"] >= b["drift_importance"] for a, b in zip(ordered, ordered[1:]))
