@@ -1,5 +1,6 @@
-"""Lead study jobs on the sf0.01 leads, with a reduced search grid (one
-logistic and one forest point) so the dependent reports can be checked."""
+"""Lead study jobs on the sf0.01 leads, with a reduced search (one logistic,
+one forest and one short boosted point) so the dependent reports can be
+checked."""
 
 import os
 import shutil
@@ -24,12 +25,18 @@ def lead_dir(sf001, tmp_path_factory):
     return str(d)
 
 
+def _point(family, params):
+    """A grid point outside the search grid: fewer boosting rounds keep the
+    dependent reports quick to check."""
+    return family, ",".join(f"{k}={v}" for k, v in params.items()), params
+
+
 @pytest.fixture(scope="module")
 def searched(spark, lead_dir):
     pts = search.grid_points()
     small = [p for p in pts if p[0] == "logistic" and p[2]["penalty"] == "l2" and 1 < p[2]["C"] < 2] + \
             [p for p in pts if p[0] == "forest" and p[2] == {"trees": 100, "depth": 2, "min_split": 2, "min_leaf": 1}] + \
-            [p for p in pts if p[0] == "boosted" and p[2] == {"rate": 0.1, "rounds": 100, "depth": 1, "subsample": 1.0}]
+            [_point("boosted", {"rate": 0.1, "rounds": 20, "depth": 1, "subsample": 1.0})]
     assert len(small) == 3
     return search.run_search(spark, lead_dir, points=small)
 
@@ -135,3 +142,41 @@ def test_drift_importance_ranks_every_feature(spark, lead_dir, searched):
     assert all(0.0 <= r["drift_importance"] <= 1.0 for r in out)
     ordered = sorted(out, key=lambda r: r["rank"])
     assert all(a["drift_importance"] >= b["drift_importance"] for a, b in zip(ordered, ordered[1:]))
+
+
+def test_leaderboard_and_learning_curve(spark, lead_dir, searched):
+    board = leads.lead_model_leaderboard(spark, lead_dir).collect()
+    assert sorted(r["model_family"] for r in board) == ["boosted", "forest", "logistic"]
+    assert all(a["auc_mean"] >= b["auc_mean"] for a, b in zip(board, board[1:]))
+    curve = sorted(leads.lead_learning_curve(spark, lead_dir).collect(), key=lambda r: r["share"])
+    assert [round(r["share"], 1) for r in curve] == [round(0.1 * i, 1) for i in range(1, 11)]
+    assert all(a["train_rows"] < b["train_rows"] for a, b in zip(curve, curve[1:]))
+    assert all(0.0 <= r["auc"] <= 1.0 and 0.0 <= r["accuracy"] <= 1.0 for r in curve)
+
+
+def test_importances_and_stacked_coefficients(spark, lead_dir, searched):
+    imp = leads.lead_feature_importance(spark, lead_dir).collect()
+    for fam in ("forest", "boosted"):
+        rows = [r for r in imp if r["model_family"] == fam]
+        assert len(rows) == len(ld.FEATURES)
+        assert sum(r["importance"] for r in rows) == pytest.approx(1.0, abs=1e-9)
+        assert sorted(r["rank"] for r in rows) == list(range(1, len(rows) + 1))
+    table = leads.stacked_scorecard(spark, lead_dir).collect()
+    assert [r["feature"] for r in table][-1] == "intercept"
+    assert sorted(r["feature"] for r in table[:-1]) == ["p_boosted", "p_forest", "p_logistic"]
+    assert all(0.0 <= r["p_value"] <= 1.0 for r in table[:-1])
+
+
+def test_reweighting_and_pseudo_labels(spark, lead_dir, searched):
+    weights = leads.lead_drift_reweighting(spark, lead_dir)
+    stats = weights.agg(F.avg("sample_weight").alias("m"), F.count(F.lit(1)).alias("n"),
+                        F.countDistinct("lead_id").alias("k")).first()
+    assert stats["m"] == pytest.approx(1.0, abs=1e-9) and stats["n"] == stats["k"]
+    assert stats["n"] == ld.labelled_leads(spark, lead_dir).count()
+    effect = {(r["variant"], r["measure"]): r["value"] for r in leads.lead_reweighting_effect(spark, lead_dir).collect()}
+    for v in ("unweighted", "weighted"):
+        assert 0.0 <= effect[(v, "validation_auc")] <= 1.0
+        assert effect[(v, "prediction_ks")] >= 0.0
+    pseudo = {(r["variant"], r["measure"]): r["value"] for r in leads.lead_pseudo_labeling(spark, lead_dir).collect()}
+    assert pseudo[("with_pseudo_labels", "pseudo_labelled_rows")] >= pseudo[("with_pseudo_labels", "pseudo_labelled_events")] >= 0
+    assert 0.0 <= pseudo[("labelled_only", "validation_auc")] <= 1.0
