@@ -62,3 +62,20 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def spread_for_expansion(df: DataFrame, rows_per_input: int, rows_per_task: int = 2_000_000) -> DataFrame:
+    """Partition the input of a step that turns each row into
+    ``rows_per_input`` rows (or as much work) so every task gets about
+    ``rows_per_task`` of them, and never fewer tasks than cores.
+
+    A small input coming out of a shuffle is otherwise coalesced by adaptive
+    execution into one partition, and the whole expansion would run in one
+    task.  An explicit partition count is kept as it is by adaptive
+    execution.  The input is persisted, as it is counted first."""
+    from pyspark import StorageLevel
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = df.count()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, -(-n * max(1, rows_per_input) // rows_per_task))
+    return df.repartition(int(parts))
