@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import remove_scratch, scratch_path
+from ..session import remove_scratch, scratch_path, spread_for_expansion
 
 
 def forest_nodes(spark: SparkSession, forest_model) -> DataFrame:
@@ -42,6 +42,7 @@ def node_flows(spark: SparkSession, forest_model, rows: DataFrame, features_col:
     vecs = (rows.select(vector_to_array(features_col).alias("x"), F.col(pop_col).alias("pop"))
             .groupBy("x", "pop").agg(F.count(F.lit(1)).alias("n")))
     # every distinct vector starts at the root of every tree; the tree list is bounded by the forest size
+    vecs = spread_for_expansion(vecs, forest_model.getNumTrees * (max_depth + 1))
     at = vecs.crossJoin(F.broadcast(trees)).withColumn("node", F.lit(0))
     flows = []
     for _ in range(max_depth + 1):
