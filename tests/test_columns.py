@@ -58,3 +58,22 @@ def test_derived_amounts(spark):
     rows = df.select(has_mortgage("m").alias("h"), whole_amount("m").alias("r")).collect()
     assert [r["h"] for r in rows] == [False, True, True, None, False]
     assert [r["r"] for r in rows] == [0.0, 2.0, 4.0, None, -1.0]
+
+
+def test_lead_projection_matches_numpy(spark, sf0001):
+    import numpy as np
+
+    from riskscope.modeling import lead_data as ld
+    from riskscope.sources.tables import LEAD_FLAGS
+    std = leads.standardize_lead_features(spark, sf0001)
+    base = ld.distinct_leads(spark, sf0001).select("lead_id", *LEAD_FLAGS)
+    frame = base.join(std, "lead_id").toPandas().set_index("lead_id").sort_index()
+    cols = [*LEAD_FLAGS, *ld.STANDARDIZED]
+    x = frame[cols].astype(float).fillna(0.0).to_numpy()
+    vals, vecs = np.linalg.eigh(np.cov(x, rowvar=False))
+    top = vecs[:, np.argsort(vals)[::-1][:2]]
+    want = x @ top
+    got = leads.lead_projection_2d(spark, sf0001).toPandas().set_index("lead_id").sort_index()
+    for k, c in enumerate(["x1", "x2"]):
+        sign = np.sign(np.dot(got[c].to_numpy(), want[:, k])) or 1.0
+        np.testing.assert_allclose(got[c].to_numpy(), sign * want[:, k], atol=1e-6)
