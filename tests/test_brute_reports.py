@@ -89,3 +89,49 @@ def test_performance_and_confusion(spark, sf001, scored):
         for t in (0, 1):
             for h in (0, 1):
                 assert conf[(split, t, h)] == int(((y == t) & (hat == h)).sum())
+
+
+NUMERIC_FEATURES = ["main_net_monthly_income", "mortgage_amount", "loan_amount", "bureau_rating",
+                    "prop_time_in_overdraft", "personal_age", "avg_credit_turnover", "avg_debit_turnover",
+                    "avg_end_of_month_balance", "avg_nb_gambling_tx", "avg_nb_cash_withdrawals",
+                    "avg_salary_amount", "avg_nb_direct_debits", "avg_nb_rejected_payments",
+                    "avg_savings_transfers", "avg_nb_short_term_loans"]
+CODES = ["verified_bank_code", "project_type_code", "marital_status_code", "verified_housing_code",
+         "partner_code", "business_provider_code", "product_type"]
+
+
+def test_quantile_bins(spark, sf001, apps):
+    from riskscope.plans import binning_reports
+    got = binning_reports.quantile_bin_edges(spark, sf001).collect()
+    for c in NUMERIC_FEATURES:
+        v = apps[c].dropna().astype(float)
+        edges = [-math.inf]
+        for e in [*[v.quantile(q) for q in (0.25, 0.5, 0.75)], math.inf]:
+            if abs(e - edges[-1]) > 1e-8:
+                edges.append(e)
+        rows = sorted((r for r in got if r["variable"] == c), key=lambda r: r["bin_index"])
+        assert rows[0]["bin_index"] == -1 and rows[0]["rows"] == int(apps[c].isna().sum())
+        inner = rows[1:]
+        assert len(inner) == len(edges) - 1
+        for i, r in enumerate(inner):
+            lo, hi = edges[i], edges[i + 1]
+            assert r["bin_index"] == i and _close(r["lower"], lo) and _close(r["upper"], hi)
+            assert r["rows"] == int(((v >= lo) & (v < hi)).sum())
+
+
+def test_frequent_value_bins(spark, sf001, apps):
+    from riskscope.plans import binning_reports
+    got = binning_reports.frequent_value_bins(spark, sf001).collect()
+    for c in CODES:
+        counts = apps[c].dropna().value_counts()
+        order = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+        top = {v: i for i, (v, _) in enumerate(order[:4])}
+        rows = {r["value"]: r for r in got if r["variable"] == c}
+        assert sum(r["rows"] for r in rows.values()) == len(apps)
+        for v, n in counts.items():
+            r = rows[v]
+            assert r["rows"] == n
+            assert r["bin_index"] == top.get(v, 4)
+            assert r["bin_label"] == (v if v in top else "Others")
+        if apps[c].isna().any():
+            assert rows[None]["bin_index"] == -1 and rows[None]["bin_label"] == "Missing"
