@@ -135,3 +135,25 @@ def test_frequent_value_bins(spark, sf001, apps):
             assert r["bin_label"] == (v if v in top else "Others")
         if apps[c].isna().any():
             assert rows[None]["bin_index"] == -1 and rows[None]["bin_label"] == "Missing"
+
+
+def test_probability_loss(spark, sf001, apps):
+    s = pd.read_parquet(os.path.join(sf001, "model_scores.parquet"))
+    got = {(r["split"], r["indicator"], r["score_type"]): r for r in evaluation.probability_loss(spark, sf001).collect()}
+    seen = 0
+    for version in ("V5", "V6"):
+        cur = (s[s["model_version"] == version].sort_values(["scored_at", "score_id"])
+               .groupby("contract_reference").tail(1)[["contract_reference", "predict_prob"]])
+        j = apps.merge(cur, on="contract_reference", how="left")
+        for ind in ("dn3_12", "dn2_6"):
+            pop = j[j["dataframe"].isin(["train", "validation"]) & j[ind].notna() & j["predict_prob"].notna()]
+            for split, g in pop.groupby("dataframe"):
+                y = g[ind].astype(float).to_numpy()
+                p = g["predict_prob"].to_numpy()
+                q = np.clip(p, 1e-15, 1 - 1e-15)
+                r = got[(split, ind, version)]
+                assert r["rows"] == len(g)
+                assert _close(r["brier"], float(np.mean((p - y) ** 2)))
+                assert _close(r["log_loss"], float(np.mean(-(y * np.log(q) + (1 - y) * np.log(1 - q)))))
+                seen += 1
+    assert seen == len(got)
