@@ -157,3 +157,34 @@ def test_probability_loss(spark, sf001, apps):
                 assert _close(r["log_loss"], float(np.mean(-(y * np.log(q) + (1 - y) * np.log(1 - q)))))
                 seen += 1
     assert seen == len(got)
+
+
+def test_null_indicators(spark, sf001, apps):
+    out = applications.null_indicator_table(spark, sf001)
+    feats = [c for c in out.columns if c != "contract_reference" and not c.endswith("_is_null")]
+    assert out.columns == ["contract_reference", *feats, *[f"{c}_is_null" for c in feats]]
+    got = out.toPandas().set_index("contract_reference").sort_index()
+    want = apps.set_index("contract_reference").sort_index()
+    assert len(got) == len(want)
+    for c in feats:
+        assert (got[f"{c}_is_null"] == want[c].isna().astype(int)).all()
+        pd.testing.assert_series_equal(got[c], want[c].astype(float), check_names=False)
+
+
+def test_split_modes(spark, sf001, apps):
+    import hashlib
+    oot = applications.out_of_time_split(spark, sf001).toPandas().set_index("contract_reference")
+    cut = pd.Timestamp("2022-07-01")
+    dates = apps.set_index("contract_reference")["application_date"]
+    dates = dates.dt.tz_convert("UTC").dt.tz_localize(None) if dates.dt.tz is not None else dates
+    want = pd.Series(np.where(dates < cut, "train_test", "validation"), index=dates.index)
+    assert (oot["part"].sort_index() == want.sort_index()).all()
+    rnd = applications.out_of_time_split(spark, sf001, mode="train_test").toPandas().set_index("contract_reference")
+
+    def u(k):
+        return int(hashlib.md5(f"42:{k}".encode()).hexdigest()[:8], 16) / 4294967296.0
+
+    for k, part in rnd["part"].items():
+        assert part == ("validation" if u(k) < 0.2 else "train_test")
+    with pytest.raises(ValueError):
+        applications.out_of_time_split(spark, sf001, mode="by_month")
