@@ -188,3 +188,42 @@ def test_split_modes(spark, sf001, apps):
         assert part == ("validation" if u(k) < 0.2 else "train_test")
     with pytest.raises(ValueError):
         applications.out_of_time_split(spark, sf001, mode="by_month")
+
+
+# Rating grid used to check the bands: upper probability bounds and lower score bounds of A1..A8,
+# and each band's expected default rate.
+PROB_BOUNDS = [0.01, 0.02, 0.03, 0.04, 0.05, 0.0667, 0.0833, 0.1]
+SCORE_BOUNDS = [9900, 9800, 9700, 9600, 9500, 9333, 9166, 9000]
+RATES = [0.005, 0.015, 0.025, 0.035, 0.045, 0.058, 0.075, 0.091]
+
+
+def _prob_band(p):
+    if p is None or pd.isna(p):
+        return "Run-off"
+    if p < 0 or p > 1:
+        return None
+    return next((f"A{i + 1}" for i, b in enumerate(PROB_BOUNDS) if p <= b), "Run-off")
+
+
+def _score_band(s):
+    if s is None or pd.isna(s):
+        return "Run-off"
+    if s < 0 or s > 10000:
+        return None
+    return next((f"A{i + 1}" for i, b in enumerate(SCORE_BOUNDS) if s >= b), "Run-off")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rating_bands(spark, data_root, folder):
+    from riskscope.plans import scores
+    d = os.path.join(data_root, folder)
+    s = pd.read_parquet(os.path.join(d, "model_scores.parquet")).drop_duplicates()
+    cur = s.sort_values(["scored_at", "score_id"]).groupby(["contract_reference", "model_version"]).tail(1)
+    got = {(r["contract_reference"], r["model_version"]): r for r in scores.rating_band_assign(spark, d).collect()}
+    assert len(got) == len(cur)
+    for row in cur.itertuples():
+        r = got[(row.contract_reference, row.model_version)]
+        pb = _prob_band(row.predict_prob)
+        assert r["prob_band"] == pb and r["score_band"] == _score_band(row.predict_score)
+        want_rate = RATES[int(pb[1]) - 1] if pb and pb.startswith("A") else None
+        assert _close(r["expected_rate"], want_rate)
