@@ -227,3 +227,54 @@ def test_rating_bands(spark, data_root, folder):
         assert r["prob_band"] == pb and r["score_band"] == _score_band(row.predict_score)
         want_rate = RATES[int(pb[1]) - 1] if pb and pb.startswith("A") else None
         assert _close(r["expected_rate"], want_rate)
+
+
+def _birth(text):
+    import datetime as dt
+    if text is None:
+        return None
+    t = text.strip()
+    for fmt, pattern in (("%Y-%m-%d", r"^\d{4}-\d{2}-\d{2}$"), ("%d/%m/%Y", r"^\d{2}/\d{2}/\d{4}$")):
+        import re
+        if re.match(pattern, t):
+            try:
+                return pd.Timestamp(dt.datetime.strptime(t, fmt))
+            except ValueError:
+                return None
+    return None
+
+
+def _band(age):
+    if age is None or pd.isna(age):
+        return None
+    for bound, label in ((30, "[18; 30["), (45, "[30; 45["), (55, "[45; 55["), (65, "[55; 65[")):
+        if age < bound:
+            return label
+    return "[65+]"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_age_bands(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    apps = pd.read_parquet(os.path.join(d, "loan_applications.parquet"))
+    got = {r["contract_reference"]: r for r in applications.applicant_age_bands(spark, d).collect()}
+    assert len(got) == len(apps)
+
+    def naive(ts):
+        if ts is None or pd.isna(ts):
+            return None
+        ts = pd.Timestamp(ts)
+        return ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo is not None else ts
+
+    for row in apps.itertuples():
+        r = got[row.contract_reference]
+        at = naive(row.application_date)
+        birth = _birth(row.declared_date_of_birth)
+        verified = naive(row.verified_date_of_birth)
+        declared = None if birth is None or at is None else (at - birth).total_seconds() / 31_536_000
+        ver = None if verified is None or at is None else (at - verified).total_seconds() / 31_536_000
+        assert _close(r["declared_age"], declared), (row.declared_date_of_birth, r["declared_age"], declared)
+        assert _close(r["verified_age"], ver)
+        assert r["age_band"] == _band(declared)
+        agree = None if declared is None or ver is None else abs(declared - ver) < 1 / 365
+        assert r["ages_agree"] == agree
