@@ -278,3 +278,44 @@ def test_age_bands(spark, data_root, folder):
         assert r["age_band"] == _band(declared)
         agree = None if declared is None or ver is None else abs(declared - ver) < 1 / 365
         assert r["ages_agree"] == agree
+
+
+def _iso(s, flag):
+    if flag == "uwr_rejection":
+        return "uwr_rejection"
+    if s is not None and not pd.isna(s):
+        for band, lo, hi in (("A3", 8876, 9248), ("A6", 8516, 8875), ("A7", 8169, 8515)):
+            if lo < s < hi:
+                return band
+    if s is None or pd.isna(s) or s <= 8169:
+        return "Run-off"
+    return "problem"
+
+
+def _declared(reason, declared):
+    terminal = {"REJECTED": "Run-off", "Uncategorized": "uwr_rejection"}
+    if reason == "RejectionIneligibility":
+        out = "uwr_rejection"
+    elif reason in ("PricingIneligibility", "BureauIneligibility"):
+        out = "Run-off"
+    else:
+        out = declared
+    return terminal.get(out, out) if isinstance(out, str) else out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_recent_demands_and_iso_risk(spark, data_root, folder):
+    from riskscope.plans import replay
+    d = os.path.join(data_root, folder)
+    raw = pd.read_parquet(os.path.join(d, "recent_demands.parquet")).drop_duplicates()
+    latest = raw.sort_values("ingested_at").groupby("contract_reference").tail(1)
+    latest = latest[latest["bureau_rating"].notna()]
+    got = {r["contract_reference"]: r for r in replay.iso_risk_category_assign(spark, d).collect()}
+    ingest = {r["contract_reference"]: r for r in replay.recent_demands_ingest(spark, d).collect()}
+    assert len(got) == len(ingest) == len(latest)
+    for row in latest.itertuples():
+        r, i = got[row.contract_reference], ingest[row.contract_reference]
+        assert r["iso_risk_category"] == _iso(row.preapproval_score_value, row.is_rejected_by_uwrs)
+        declared = _declared(row.preapproval_reason, row.score_category_declared)
+        assert r["old_category"] == declared and i["category_declared"] == declared
+        assert i["is_consistent"] == ("consistent" if row.normalized_consistency_score == 10000 else "inconsistent")
