@@ -319,3 +319,47 @@ def test_recent_demands_and_iso_risk(spark, data_root, folder):
         declared = _declared(row.preapproval_reason, row.score_category_declared)
         assert r["old_category"] == declared and i["category_declared"] == declared
         assert i["is_consistent"] == ("consistent" if row.normalized_consistency_score == 10000 else "inconsistent")
+
+
+def _labelled(scored):
+    return scored[scored["dataframe"].isin(["train", "validation"]) & scored["dn3_12"].notna()
+                  & scored["predict_prob"].notna()]
+
+
+def test_best_f1_threshold(spark, sf001, scored):
+    got = {r["split"]: r for r in evaluation.best_f1_threshold(spark, sf001).collect()}
+    for split, g in _labelled(scored).groupby("dataframe"):
+        y = g["dn3_12"].astype(int).to_numpy()
+        p = g["predict_prob"].to_numpy()
+        best = None
+        for t in sorted(set(p)):
+            flag = p >= t
+            tp = int((flag & (y == 1)).sum())
+            prec = tp / flag.sum() if flag.sum() else 0.0
+            rec = tp / (y == 1).sum()
+            f1 = 2 * prec * rec / (prec + rec) if prec + rec else 0.0
+            if best is None or f1 > best[1] + 1e-15:
+                best = (t, f1, prec, rec, int(flag.sum()), float(((flag.astype(int)) == y).mean()))
+        r = got[split]
+        for name, w in zip(["threshold", "f1", "precision", "recall", "flagged", "accuracy"], best):
+            assert _close(r[name], w), (split, name, r[name], w)
+
+
+def test_calibration_curve(spark, sf001, scored):
+    got = {(r["split"], r["bin_index"]): r for r in evaluation.calibration_curve(spark, sf001).collect()}
+    seen = 0
+    for split, g in _labelled(scored).groupby("dataframe"):
+        p = g["predict_prob"]
+        edges = []
+        for q in [i / 5 for i in range(6)]:
+            e = p.quantile(q)
+            if not edges or abs(e - edges[-1]) > 0:
+                edges.append(e)
+        idx = np.searchsorted(np.array(edges[1:-1]), p.to_numpy(), side="left")
+        frame = pd.DataFrame({"i": idx, "p": p.to_numpy(), "y": g["dn3_12"].astype(float).to_numpy()})
+        for i, b in frame.groupby("i"):
+            r = got[(split, int(i))]
+            assert r["rows"] == len(b)
+            assert _close(r["mean_predicted"], b["p"].mean()) and _close(r["observed_rate"], b["y"].mean())
+            seen += 1
+    assert seen == len(got)
