@@ -363,3 +363,40 @@ def test_calibration_curve(spark, sf001, scored):
             assert _close(r["mean_predicted"], b["p"].mean()) and _close(r["observed_rate"], b["y"].mean())
             seen += 1
     assert seen == len(got)
+
+
+def test_precision_recall_curve(spark, sf001, scored):
+    got = {}
+    for r in evaluation.precision_recall_curve(spark, sf001).collect():
+        got.setdefault(r["split"], {})[r["threshold"]] = r
+    for split, g in _labelled(scored).groupby("dataframe"):
+        y = g["dn3_12"].astype(int).to_numpy()
+        p = g["predict_prob"].to_numpy()
+        rows = got[split]
+        assert len(rows) == len(set(p)) + 1
+        assert rows[None]["precision"] == 1.0 and rows[None]["recall"] == 0.0
+        for t in set(p):
+            flag = p >= t
+            tp = int((flag & (y == 1)).sum())
+            assert _close(rows[t]["precision"], tp / flag.sum())
+            assert _close(rows[t]["recall"], tp / (y == 1).sum())
+
+
+def test_indicator_gini(spark, sf001, apps):
+    s = pd.read_parquet(os.path.join(sf001, "model_scores.parquet"))
+    got = {(r["split"], r["indicator"], r["score_type"]): r for r in evaluation.indicator_gini(spark, sf001).collect()}
+    seen = 0
+    for version in ("V5", "V6"):
+        cur = (s[s["model_version"] == version].sort_values(["scored_at", "score_id"])
+               .groupby("contract_reference").tail(1)[["contract_reference", "predict_score"]])
+        j = apps.merge(cur, on="contract_reference", how="left")
+        for ind in ("dn3_12", "dn2_6"):
+            pop = j[(j["dataframe"] != "target_not_defined") & j[ind].notna() & j["predict_score"].notna()]
+            for split, g in pop.groupby("dataframe"):
+                y = g[ind].astype(int).to_numpy()
+                auc = _auc(y, -g["predict_score"].to_numpy())
+                r = got[(split, ind, version)]
+                assert r["rows"] == len(g) and r["events"] == int(y.sum())
+                assert _close(r["gini"], None if auc is None else 2 * auc - 1)
+                seen += 1
+    assert seen == len(got)
