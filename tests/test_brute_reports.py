@@ -400,3 +400,48 @@ def test_indicator_gini(spark, sf001, apps):
                 assert _close(r["gini"], None if auc is None else 2 * auc - 1)
                 seen += 1
     assert seen == len(got)
+
+
+def test_classification_report(spark, sf001, scored):
+    got = {(r["split"], r["label"]): r for r in evaluation.default_classification_report(spark, sf001).collect()}
+    for split, g in _labelled(scored).groupby("dataframe"):
+        y = g["dn3_12"].astype(int).to_numpy()
+        hat = (g["predict_prob"].to_numpy() > 0.5).astype(int)
+        per = {}
+        for c in (0, 1):
+            tp = int(((hat == c) & (y == c)).sum())
+            pp, sup = int((hat == c).sum()), int((y == c).sum())
+            prec = tp / pp if pp else 0.0
+            rec = tp / sup if sup else 0.0
+            per[c] = (prec, rec, 2 * prec * rec / (prec + rec) if prec + rec else 0.0, sup)
+            r = got[(split, str(c))]
+            assert r["support"] == sup
+            for name, w in zip(["precision", "recall", "f1"], per[c][:3]):
+                assert _close(r[name], w)
+        n = len(y)
+        macro, weighted = got[(split, "macro avg")], got[(split, "weighted avg")]
+        for k, name in enumerate(["precision", "recall", "f1"]):
+            assert _close(macro[name], (per[0][k] + per[1][k]) / 2)
+            assert _close(weighted[name], (per[0][k] * per[0][3] + per[1][k] * per[1][3]) / n)
+        acc = got[(split, "accuracy")]
+        assert acc["support"] == n and _close(acc["f1"], float((hat == y).mean()))
+
+
+def test_accuracy_by_amount(spark, sf001, scored):
+    got = {(r["split"], r["label"]): r for r in evaluation.accuracy_by_amount(spark, sf001).collect()}
+    for split, g in _labelled(scored).groupby("dataframe"):
+        y = g["dn3_12"].astype(int).to_numpy()
+        hat = (g["predict_prob"].to_numpy() > 0.5).astype(int)
+        amt = g["loan_amount"].abs().to_numpy()
+        shares = []
+        for c in (0, 1):
+            m = y == c
+            if not m.any():
+                continue
+            total, correct = amt[m].sum(), amt[m & (hat == y)].sum()
+            r = got[(split, str(c))]
+            assert _close(r["amount"], total) and _close(r["correct_amount"], correct)
+            shares.append(correct / total if total else 0.0)
+            assert _close(r["share"], shares[-1])
+        assert _close(got[(split, "macro")]["share"], sum(shares) / len(shares))
+        assert _close(got[(split, "weighted")]["share"], amt[hat == y].sum() / amt.sum())
