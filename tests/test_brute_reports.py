@@ -445,3 +445,30 @@ def test_accuracy_by_amount(spark, sf001, scored):
             assert _close(r["share"], shares[-1])
         assert _close(got[(split, "macro")]["share"], sum(shares) / len(shares))
         assert _close(got[(split, "weighted")]["share"], amt[hat == y].sum() / amt.sum())
+
+
+def test_band_calibration(spark, sf001, apps):
+    s = pd.read_parquet(os.path.join(sf001, "model_scores.parquet"))
+    parts = []
+    for version in ("V5", "V6"):
+        cur = (s[s["model_version"] == version].sort_values(["scored_at", "score_id"])
+               .groupby("contract_reference").tail(1)[["contract_reference", "predict_prob"]])
+        j = apps.merge(cur, on="contract_reference", how="left")
+        for ind in ("dn3_12", "dn2_6"):
+            m = j[(j["dataframe"] != "target_not_defined") & j[ind].notna() & j["predict_prob"].notna()]
+            parts.append(pd.DataFrame({"indicator": ind, "score_type": version,
+                                       "p": m["predict_prob"].to_numpy(), "y": m[ind].astype(float).to_numpy()}))
+    melted = pd.concat(parts, ignore_index=True)
+    edges = [-math.inf]
+    for e in [*[melted["p"].quantile(k / 6) for k in range(1, 6)], math.inf]:
+        if abs(e - edges[-1]) > 1e-8:
+            edges.append(e)
+    melted["sextile"] = np.searchsorted(np.array(edges[1:-1]), melted["p"].to_numpy(), side="right")
+    got = {(r["sextile"], r["indicator"], r["score_type"]): r for r in evaluation.band_calibration(spark, sf001).collect()}
+    want = melted.groupby(["sextile", "indicator", "score_type"]).agg(
+        rows=("p", "size"), observed_rate=("y", "mean"), mean_predicted=("p", "mean"))
+    assert len(got) == len(want)
+    for key, w in want.iterrows():
+        r = got[(int(key[0]), key[1], key[2])]
+        assert r["rows"] == w["rows"]
+        assert _close(r["observed_rate"], w["observed_rate"]) and _close(r["mean_predicted"], w["mean_predicted"])
