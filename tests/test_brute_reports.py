@@ -472,3 +472,41 @@ def test_band_calibration(spark, sf001, apps):
         r = got[(int(key[0]), key[1], key[2])]
         assert r["rows"] == w["rows"]
         assert _close(r["observed_rate"], w["observed_rate"]) and _close(r["mean_predicted"], w["mean_predicted"])
+
+
+def _binom_quantile(n, p, q):
+    if p <= 0.0:
+        return 0
+    if p >= 1.0:
+        return n
+    total = 0.0
+    for k in range(n + 1):
+        total += math.exp(math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+                          + k * math.log(p) + (n - k) * math.log1p(-p))
+        if total >= q - 1e-12:
+            return k
+    return n
+
+
+def test_temporal_calibration(spark, sf001, apps):
+    s = pd.read_parquet(os.path.join(sf001, "model_scores.parquet"))
+    cur = s.sort_values(["scored_at", "score_id"]).groupby(["contract_reference", "model_version"]).tail(1)
+    cur = cur[cur["predict_prob"].notna()][["contract_reference", "model_version", "predict_prob"]]
+    j = apps.merge(cur, on="contract_reference", how="inner")
+    dates = j["application_date"]
+    dates = dates.dt.tz_convert("UTC").dt.tz_localize(None) if dates.dt.tz is not None else dates
+    j["quarter"] = dates.dt.to_period("Q").dt.start_time.dt.date
+    got = {(r["quarter"], r["indicator"], r["model_version"]): r
+           for r in evaluation.temporal_calibration_report(spark, sf001).collect()}
+    seen = 0
+    for ind in ("dn3_12", "dn2_6"):
+        for (quarter, version), g in j[j[ind].notna()].groupby(["quarter", "model_version"]):
+            y = g[ind].astype(float)
+            n, rate = len(g), y.mean()
+            r = got[(quarter, ind, version)]
+            assert r["rows"] == n
+            assert _close(r["observed_rate"], rate) and _close(r["mean_predicted"], g["predict_prob"].mean())
+            assert _close(r["lower"], _binom_quantile(n, rate, 0.025) / n)
+            assert _close(r["upper"], _binom_quantile(n, rate, 0.975) / n)
+            seen += 1
+    assert seen == len(got)
