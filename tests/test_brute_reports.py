@@ -510,3 +510,24 @@ def test_temporal_calibration(spark, sf001, apps):
             assert _close(r["upper"], _binom_quantile(n, rate, 0.975) / n)
             seen += 1
     assert seen == len(got)
+
+
+def test_prediction_drift(spark, sf001, apps):
+    from riskscope.plans import drift
+    s = pd.read_parquet(os.path.join(sf001, "model_scores.parquet"))
+    cur = (s[s["model_version"] == "V6"].sort_values(["scored_at", "score_id"])
+           .groupby("contract_reference").tail(1)[["contract_reference", "predict_prob"]])
+    val = apps[apps["dataframe"] == "validation"][["contract_reference"]].merge(cur, on="contract_reference")
+    demands = pd.read_parquet(os.path.join(sf001, "recent_demands.parquet"))[["contract_reference"]].drop_duplicates()
+    rec = demands.merge(cur, on="contract_reference")
+    a = val["predict_prob"].dropna().to_numpy()
+    b = rec["predict_prob"].dropna().to_numpy()
+    grid = np.sort(np.concatenate([a, b]))
+    fa = np.searchsorted(np.sort(a), grid, side="right") / len(a)
+    fb = np.searchsorted(np.sort(b), grid, side="right") / len(b)
+    wasserstein = float(np.sum(np.abs(fa - fb)[:-1] * np.diff(grid)))
+    r = drift.prediction_drift(spark, sf001).first()
+    assert r["n_1"] == len(a) and r["n_2"] == len(b)
+    assert _close(r["mean_difference"], b.mean() - a.mean())
+    assert _close(r["ks"], float(np.max(np.abs(fa - fb))))
+    assert _close(r["wasserstein"], wasserstein)
