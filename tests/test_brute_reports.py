@@ -531,3 +531,28 @@ def test_prediction_drift(spark, sf001, apps):
     assert _close(r["mean_difference"], b.mean() - a.mean())
     assert _close(r["ks"], float(np.max(np.abs(fa - fb))))
     assert _close(r["wasserstein"], wasserstein)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_category_score_range(spark, data_root, folder):
+    from riskscope.plans import replay
+    d = os.path.join(data_root, folder)
+    raw = pd.read_parquet(os.path.join(d, "recent_demands.parquet")).drop_duplicates()
+    latest = raw.sort_values("ingested_at").groupby("contract_reference").tail(1)
+    latest = latest[latest["bureau_rating"].notna()].copy()
+    latest["category"] = [_declared(r, c) for r, c in zip(latest["preapproval_reason"], latest["score_category_declared"])]
+    s = pd.read_parquet(os.path.join(d, "model_scores.parquet"))
+    cur = (s[s["model_version"] == "V6"].sort_values(["scored_at", "score_id"])
+           .groupby("contract_reference").tail(1)[["contract_reference", "predict_prob"]])
+    j = latest.merge(cur, on="contract_reference", how="left")
+    j = j[j["category"].notna()]
+    got = {r["category_declared"]: r for r in replay.category_score_range(spark, d).collect()}
+    assert len(got) == j["category"].nunique()
+    for cat, g in j.groupby("category"):
+        r = got[cat]
+        old = g["preapproval_score_value"].dropna()
+        assert r["rows"] == len(g)
+        assert _close(r["min_old_score"], old.min() if len(old) else None)
+        assert _close(r["max_old_score"], old.max() if len(old) else None)
+        p = g["predict_prob"].dropna()
+        assert _close(r["mean_new_prob"], p.mean() if len(p) else None)
