@@ -556,3 +556,25 @@ def test_category_score_range(spark, data_root, folder):
         assert _close(r["max_old_score"], old.max() if len(old) else None)
         p = g["predict_prob"].dropna()
         assert _close(r["mean_new_prob"], p.mean() if len(p) else None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_contract_enrichment(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    apps_ = pd.read_parquet(os.path.join(d, "loan_applications.parquet"))
+    flags = pd.read_parquet(os.path.join(d, "contract_flags.parquet"))
+    partners = pd.read_parquet(os.path.join(d, "partners.parquet"))
+    got = applications.contract_enrichment(spark, d).toPandas()
+    per_app = flags.groupby("contract_reference").size()
+    want_rows = sum(max(1, int(per_app.get(c, 0))) for c in apps_["contract_reference"])
+    assert len(got) == want_rows
+    assert set(got["contract_reference"]) == set(apps_["contract_reference"])
+    known = set(partners["partner_code"])
+    named = got[got["partner_code"].isin(known)]
+    assert named["partner_name"].notna().all()
+    assert got[~got["partner_code"].isin(known)]["partner_name"].isna().all()
+    sources = got.groupby("contract_reference")["flag_source"].apply(lambda s: sorted(s.dropna()))
+    want_sources = flags.groupby("contract_reference")["flag_source"].apply(sorted)
+    for c, srcs in want_sources.items():
+        if c in sources.index:
+            assert sources[c] == srcs
