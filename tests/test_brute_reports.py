@@ -578,3 +578,17 @@ def test_contract_enrichment(spark, data_root, folder):
     for c, srcs in want_sources.items():
         if c in sources.index:
             assert sources[c] == srcs
+
+
+def test_approx_distinct_profile(spark, sf001):
+    got = {(r["table_name"], r["column_name"]): r for r in applications.approx_distinct_profile(spark, sf001).collect()}
+    seen = 0
+    for table in ("loan_applications", "model_scores", "recent_demands"):
+        frame = pd.read_parquet(os.path.join(sf001, f"{table}.parquet"))
+        for c in frame.columns:
+            r = got[(table, c)]
+            exact = frame[c].dropna().nunique()
+            assert r["null_count"] == int(frame[c].isna().sum())
+            assert abs(r["distinct_estimate"] - exact) <= max(1, 0.05 * exact), (table, c, r["distinct_estimate"], exact)
+            seen += 1
+    assert seen == len(got)
