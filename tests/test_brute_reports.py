@@ -592,3 +592,21 @@ def test_approx_distinct_profile(spark, sf001):
             assert abs(r["distinct_estimate"] - exact) <= max(1, 0.05 * exact), (table, c, r["distinct_estimate"], exact)
             seen += 1
     assert seen == len(got)
+
+
+def test_approx_quantile_profile(spark, sf001):
+    got = applications.approx_quantile_profile(spark, sf001).collect()
+    frames = {"loan_applications": pd.read_parquet(os.path.join(sf001, "loan_applications.parquet")),
+              "model_scores": pd.read_parquet(os.path.join(sf001, "model_scores.parquet")).drop_duplicates()}
+    assert got
+    for r in got:
+        v = np.sort(frames[r["table_name"]][r["column_name"]].dropna().to_numpy(dtype=float))
+        n = len(v)
+        if n == 0:
+            assert r["value"] is None
+            continue
+        target = math.ceil(r["q"] * n)
+        first = int(np.searchsorted(v, r["value"], side="left")) + 1
+        last = int(np.searchsorted(v, r["value"], side="right"))
+        assert last >= first, (r["column_name"], r["value"])
+        assert first - 0.01 * n <= target <= last + 0.01 * n, (r["column_name"], r["q"], first, last, target)
