@@ -291,6 +291,17 @@ SELECT category, count(*) FILTER (WHERE version = 'v5') AS v5,
 FROM long WHERE category IS NOT NULL GROUP BY category
 """
 
+# DuckDB statement of band_share_comparison.
+BAND_SHARE_COMPARISON_SQL = REPLAY_SET_SQL + """,
+long AS (
+  SELECT 'V5' AS version, category_declared AS category FROM replay
+  UNION ALL SELECT 'V5_iso_risk', v5_iso_risk FROM replay
+  UNION ALL SELECT 'V6', new_category FROM replay)
+SELECT version, category, count(*) AS rows,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY version) AS pct
+FROM long WHERE category IS NOT NULL GROUP BY version, category
+"""
+
 # DuckDB statement of band_migration_matrix.
 BAND_MIGRATION_MATRIX_SQL = REPLAY_SET_SQL + """,
 labels AS (SELECT unnest(['A1','A2','A3','A4','A5','A6','A7','Run-off','uwr_rejection']) AS l),
