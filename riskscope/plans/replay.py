@@ -302,6 +302,34 @@ SELECT version, category, count(*) AS rows,
 FROM long WHERE category IS NOT NULL GROUP BY version, category
 """
 
+# DuckDB statement of acceptance_migration.
+ACCEPTANCE_MIGRATION_SQL = REPLAY_SET_SQL + """,
+det AS (
+  SELECT *, CASE WHEN d0 = 'REJECTED' THEN 'Run-off' WHEN d0 = 'Uncategorized' THEN 'uwr_rejection'
+                 ELSE d0 END AS detailed
+  FROM (SELECT *, CASE WHEN preapproval_reason IN ('RejectionIneligibility', 'PricingIneligibility',
+                                                   'BureauIneligibility') THEN preapproval_reason
+                       ELSE score_category_declared END AS d0 FROM replay)),
+outcomes AS (
+  SELECT
+    CASE WHEN detailed IN ('A2', 'A3', 'A4', 'A5', 'A6', 'A7') THEN 'Pre-accepted'
+         WHEN detailed = 'Run-off' THEN 'PricingIneligibility' ELSE detailed END AS o,
+    CASE WHEN NOT coalesce(normalized_consistency_score = 10000, false) THEN 'inconsistent'
+         WHEN new_category IN ('A2', 'A3', 'A4', 'A5', 'A6', 'A7') THEN 'Pre-accepted'
+         WHEN new_category = 'Run-off' THEN 'PricingIneligibility' ELSE new_category END AS n
+  FROM det),
+labels AS (SELECT unnest(['PricingIneligibility', 'BureauIneligibility', 'uwr_rejection', 'Pre-accepted',
+                          'inconsistent']) AS l),
+kept AS (SELECT o, n FROM outcomes WHERE o IN (SELECT l FROM labels) AND n IN (SELECT l FROM labels)),
+grid AS (
+  SELECT a.l AS old_outcome, b.l AS new_outcome,
+         (SELECT count(*) FROM kept WHERE o = a.l AND n = b.l) AS rows
+  FROM labels a, labels b)
+SELECT old_outcome, new_outcome, rows,
+       CASE WHEN sum(rows) OVER () > 0 THEN rows / sum(rows) OVER () ELSE 0.0 END AS share
+FROM grid
+"""
+
 # DuckDB statement of band_migration_matrix.
 BAND_MIGRATION_MATRIX_SQL = REPLAY_SET_SQL + """,
 labels AS (SELECT unnest(['A1','A2','A3','A4','A5','A6','A7','Run-off','uwr_rejection']) AS l),
