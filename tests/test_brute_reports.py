@@ -610,3 +610,21 @@ def test_approx_quantile_profile(spark, sf001):
         last = int(np.searchsorted(v, r["value"], side="right"))
         assert last >= first, (r["column_name"], r["value"])
         assert first - 0.01 * n <= target <= last + 0.01 * n, (r["column_name"], r["q"], first, last, target)
+
+
+def test_indicator_score_long(spark, sf001, apps):
+    from riskscope.plans import scores
+    s = pd.read_parquet(os.path.join(sf001, "model_scores.parquet"))
+    got = {(r["contract_reference"], r["indicator"], r["score_type"]): r
+           for r in scores.indicator_score_long(spark, sf001).collect()}
+    assert len(got) == 4 * len(apps)
+    for version in ("V5", "V6"):
+        cur = (s[s["model_version"] == version].sort_values(["scored_at", "score_id"])
+               .groupby("contract_reference").tail(1).set_index("contract_reference"))
+        for row in apps.itertuples():
+            for ind in ("dn3_12", "dn2_6"):
+                r = got[(row.contract_reference, ind, version)]
+                obs = getattr(row, ind)
+                assert r["observed"] == (None if pd.isna(obs) else int(obs))
+                p = cur["predict_prob"].get(row.contract_reference)
+                assert _close(r["predict_prob"], None if p is None or pd.isna(p) else float(p))
