@@ -1,0 +1,16 @@
+"""Bounded in-memory samples as tables that MLlib can learn from."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+
+
+def labelled_vectors(spark: SparkSession, labels: np.ndarray, rows: np.ndarray) -> DataFrame:
+    """A table of label and x (a vector) from a matrix with one row per example."""
+    ends = np.arange(0, rows.size + 1, rows.shape[1], dtype="int32")
+    table = pa.table({"label": labels.astype("float64"),
+                      "x": pa.ListArray.from_arrays(ends, rows.astype("float64").ravel())})
+    return spark.createDataFrame(table).select("label", array_to_vector("x").alias("x"))
