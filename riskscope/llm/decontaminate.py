@@ -32,6 +32,7 @@ INDEX_WORDS = 2_000_000
 _ITEM_BLOCK = 8
 
 _SEPARATORS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+_SEPARATOR_PATTERN = r"[\x00-/:-@\[-`{-\x7f]+"
 _SENTENCE_END = re.compile(r"[.!?:]\s+")
 
 
@@ -116,8 +117,8 @@ class ItemIndex:
 
 def item_weights(benchmark: DataFrame) -> DataFrame:
     """BM25 weight of each word of each item, as a share of the item's own score."""
-    split = F.pandas_udf(lambda texts: texts.map(lambda t: [w.decode("utf-8", "replace") for w in words_of(t)]), "array<string>")
-    items = benchmark.where("text is not null").select("item_id", "text").distinct().withColumn("words", split("text")) \
+    words = F.filter(F.split(F.lower("text"), _SEPARATOR_PATTERN), lambda word: word != "")  # as in words_of
+    items = benchmark.where("text is not null").select("item_id", "text").distinct().withColumn("words", words) \
         .withColumn("length", F.size("words")).where(F.col("length") >= MIN_WORDS)
     size = items.agg(F.count("*").alias("items"), F.avg("length").alias("mean")).first()
     words = items.select("item_id", "text", "length", F.explode("words").alias("word")) \
@@ -173,6 +174,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     return leaks
 
 
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text contains a benchmark item."""
+    for index in _indexes(item_weights(benchmark)):
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+
+        def clean(texts: pd.Series, shared=shared) -> pd.Series:
+            return texts.map(lambda t: not shared.value.search(words_of(t or "")), na_action=None).astype(bool)
+
+        docs = docs.where(F.pandas_udf(clean, "boolean")(F.col(text_col)))
+    return docs
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with that item."""
     return find_leaks(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
