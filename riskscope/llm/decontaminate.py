@@ -16,7 +16,8 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,13 +178,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text contains a benchmark item."""
     for index in _indexes(item_weights(benchmark)):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+        docs = docs.where(_without_items(docs.sparkSession.sparkContext.broadcast(index), F.col(text_col)))
+    return docs
 
-        def clean(texts: pd.Series, shared=shared) -> pd.Series:
-            return texts.map(lambda t: not shared.value.search(words_of(t or "")), na_action=None).astype(bool)
 
-        docs = docs.where(F.pandas_udf(clean, "boolean")(F.col(text_col)))
-    return docs
+def _without_items(shared: Broadcast, text: Column) -> Column:
+    """Whether a text contains no item of an index."""
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: not shared.value.search(words_of(t or "")), na_action=None).astype(bool)
+
+    return clean(text)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
