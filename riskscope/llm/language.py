@@ -134,7 +134,7 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> Languag
     rows_of = {lang: n for lang, n in known.groupBy("lang").count().toPandas().itertuples(index=False)}
     rows = known.sampleBy("lang", {lang: min(1.0, sample / n) for lang, n in rows_of.items()}, seed=7).toPandas() \
         if rows_of else pd.DataFrame({"lang": [], "text": []}, dtype="object")
-    rows = rows[rows.text.map(lambda t: bool(_LETTER.search(t)))]
+    rows = rows[rows.text.map(lambda t: bool(_LETTER.search(t))).astype(bool)]
     profiles = {lang: np.stack([trigram_profile(t) for t in part]) for lang, part in rows.groupby("lang").text}
     families = language_families({lang: x.mean(0) for lang, x in profiles.items()})
     groups = [[profiles[lang] for lang in family] for family in families]

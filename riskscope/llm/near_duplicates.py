@@ -38,7 +38,7 @@ BUCKET_SHINGLES = 500_000
 #: Documents whose shingles travel together.
 BATCH = 8192
 #: Rounds in which the sets that meet are compared with one of them.
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2
 #: Rows without an id get one from here on, made from their text.
 _NO_ID = 2**62
 
@@ -163,7 +163,6 @@ def _set_components(sets: DataFrame) -> DataFrame:
     sets = cut_lineage(_prefixes(sets))
     meetings = cut_lineage(sets.select("node", "size", "own", F.posexplode("first").alias("place", "shingle"))
                            .withColumn("left", F.col("size") * (1 - F.col("own")) - F.col("place")))
-    links = sets.sparkSession.createDataFrame([], "a long, b long")
     groups = sets.sparkSession.createDataFrame([], "node long, component long")
     for turn in range(HUB_ROUNDS + 1):
         placed = meetings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -182,8 +181,9 @@ def _set_components(sets: DataFrame) -> DataFrame:
                 .where(F.least("left", "left_b") >= enough - 1e-6) \
                 .select(F.col("node").alias("a"), F.col("node_b").alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = cut_lineage(links.union(_linked(pairs, sets)))
-        groups = components(links)
+        links = cut_lineage(_linked(pairs, sets))
+        if not links.isEmpty():
+            groups = cut_lineage(components(_star_links(groups).union(links)))
     return groups
 
 
@@ -195,8 +195,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     union.  Returns id, content (a hash of the text), n_shingles and
     component_id, the smallest id reachable over links.  Documents without a
     word are linked with nothing.  ``id_col`` is a whole number below 2**62;
-    rows with equal ids count as one document, and rows without an id are told
-    apart by their text.
+    different texts under one id are different documents, and so are different
+    texts without an id.
     """
     rows = _keyed(docs, id_col, text_col).select("id", "content", F.coalesce(F.col("row")[text_col], F.lit("")).alias("text"))
     profiles = cut_lineage(_profiles(rows))
@@ -204,12 +204,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("shared > 0 or counted <= size / 4").select("id", "content").distinct()
     sets = cut_lineage(_with_shingles(rows.join(hopeful, ["id", "content"], "left_semi"))
                        .withColumn("mark", F.struct(F.xxhash64("shingles"), F.xxhash64(F.lit(1), "shingles"))))
-    alike = sets.groupBy("mark").agg(F.min("id").alias("node"), F.first("shingles").alias("shingles"))
-    alike = cut_lineage(alike)
-    same = sets.select("id", "content", "mark").join(alike.select("mark", "node"), "mark")
-    again = same.where("id != node").select(F.col("id").alias("a"), F.col("node").alias("b"))
-    groups = components(_star_links(_set_components(alike)).union(again))
-    found = profiles.join(groups, F.col("id") == F.col("node"), "left")
+    alike = cut_lineage(sets.groupBy("mark").agg(F.min("id").alias("node"), F.first("shingles").alias("shingles")))
+    groups = alike.select("mark", "node").join(_set_components(alike), "node", "left") \
+        .select("mark", F.coalesce("component", "node").alias("component"))
+    members = sets.select("id", "content", "mark").distinct().join(groups, "mark").drop("mark")
+    found = profiles.join(members, ["id", "content"], "left")
     component = F.when(F.col("size") > 0, F.coalesce("component", "id")).otherwise(F.col("id"))
     return found.select("id", "content", F.col("size").alias("n_shingles"), component.alias("component_id"))
 
