@@ -45,10 +45,15 @@ def cohort_start(ts: Column, period: str) -> Column:
     raise ValueError(f"unknown cohort period {period!r}")
 
 
+def trim_blanks(text: Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+
+
 def parse_birth_date(text: Column) -> Column:
     """Birth date typed as YYYY-MM-DD or DD/MM/YYYY (after trimming), as a UTC
     midnight timestamp; empty, malformed or impossible dates give null."""
-    t = F.trim(text)
+    t = trim_blanks(text)
     iso = F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
     eu = F.when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(t, "dd/MM/yyyy"))
     d = F.coalesce(iso, eu)

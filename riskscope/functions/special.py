@@ -8,61 +8,45 @@ stays inside Spark tasks.
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPS = 1e-15
-_TINY = 1e-300
-
-
 def normal_two_sided_p(z: float) -> float:
     """Two-sided p-value of a standard normal statistic."""
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
-def _gamma_series(a: float, x: float) -> float:
-    total = term = 1.0 / a
-    ap = a
-    for _ in range(10_000):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_cont_fraction(a: float, x: float) -> float:
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
+def _fraction(part: Callable[[int], float]) -> float:
+    """1 / (1 + part(1) / (1 + part(2) / (1 + ...))).
+
+    Evaluated from the inside out, twice as deep each time until it settles.
+    """
+    depth, last = 16, math.inf
+    while depth < 1 << 22:
+        value = 1.0
+        for k in range(depth, 0, -1):
+            value = 1.0 + part(k) / value
+        if abs(value - last) <= 1e-15 * abs(value):
             break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+        depth, last = 2 * depth, value
+    return 1.0 / value
 
 
 def gamma_upper_regularized(a: float, x: float) -> float:
-    """Q(a, x) = Gamma(a, x) / Gamma(a)."""
+    """Q(a, x) = Gamma(a, x) / Gamma(a), by NIST DLMF 8.7.1 for small x and 8.9.2 else."""
     if x <= 0:
         return 1.0
-    if x < a + 1.0:
-        return 1.0 - _gamma_series(a, x)
-    return _gamma_cont_fraction(a, x)
+    scale = math.exp(a * math.log(x) - x - math.lgamma(a))
+    if x >= a + 1.0:
+        return scale / x * _fraction(lambda k: (k / 2 if k % 2 == 0 else (k + 1) / 2 - a) / x)
+    powers = itertools.accumulate(itertools.count(1), lambda term, k: term * x / (a + k), initial=1.0 / a)
+    return 1.0 - scale * math.fsum(itertools.takewhile(lambda term: term > 1e-18 / a, powers))
 
 
 def chi2_sf(stat: float, dof: float) -> float:
@@ -72,47 +56,20 @@ def chi2_sf(stat: float, dof: float) -> float:
     return gamma_upper_regularized(dof / 2.0, stat / 2.0)
 
 
-def _beta_cont_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 200_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-14:
-            break
-    return h
-
-
 def beta_regularized(a: float, b: float, x: float) -> float:
-    """I_x(a, b), the regularized incomplete beta function."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cont_fraction(a, b, x) / a
-    return 1.0 - front * _beta_cont_fraction(b, a, 1.0 - x) / b
+    """I_x(a, b), the regularized incomplete beta function, by NIST DLMF 8.17.22."""
+    if x <= 0.0 or x >= 1.0:
+        return float(x >= 1.0)
+    if x > (a + 1.0) / (a + b + 2.0):
+        return 1.0 - beta_regularized(b, a, 1.0 - x)  # the fraction settles fast on this side only
+
+    def part(k: int) -> float:
+        m = k // 2
+        top = -(a + m) * (a + b + m) if k % 2 else m * (b - m)
+        return top * x / ((a + k - 1) * (a + k))
+
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    return math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) / a * _fraction(part)
 
 
 def beta_quantile(q: float, a: float, b: float) -> float:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import trim_blanks
 from ..functions.sampling import uniform
 from ..operators.ordered import running_totals
 from ..sources.tables import LEAD_AREA_FIGURES, LEAD_FLAGS, read_table
@@ -35,12 +36,12 @@ def check_column_names(df: DataFrame) -> None:
 
 
 def hours_is_valid(col) -> F.Column:
-    return col.isNull() | F.trim(col).rlike(DECIMAL_NUMBER)
+    return col.isNull() | trim_blanks(col).rlike(DECIMAL_NUMBER)
 
 
 def parse_hours(col) -> F.Column:
     """Opening hours as a double; text that is not a decimal number is null."""
-    t = F.trim(col)
+    t = trim_blanks(col)
     return F.when(t.rlike(DECIMAL_NUMBER), t.cast("double"))
 
 

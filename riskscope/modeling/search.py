@@ -16,6 +16,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -56,10 +57,6 @@ def grid_points() -> list[tuple[str, str, dict]]:
     return [(fam, ",".join(f"{k}={v}" for k, v in p.items()), p) for fam, p in pts]
 
 
-# Folds below this many rows are cached whole, so boosting needs no lineage checkpoints.
-CHECKPOINT_MIN_ROWS = 1_000_000
-
-
 def make_classifier(family: str, p: dict, n_train: int, features: str = "features",
                     label: str = ld.TARGET, weight_col: str | None = None):
     """MLlib classifier for a grid point.
@@ -79,7 +76,7 @@ def make_classifier(family: str, p: dict, n_train: int, features: str = "feature
     elif family == "boosted":
         est = GBTClassifier(featuresCol=features, labelCol=label, stepSize=p["rate"], maxIter=p["rounds"],
                             maxDepth=p["depth"], subsamplingRate=p["subsample"], seed=0,
-                            checkpointInterval=10 if n_train >= CHECKPOINT_MIN_ROWS else -1)
+                            checkpointInterval=10)
     else:
         raise ValueError(f"unknown model family {family!r}")
     if weight_col:
@@ -283,11 +280,11 @@ def load_search(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Pipeline
     root = model_root(spark, data_dir)
     try:
         results = spark.read.parquet(f"{root}/search_results")
-        model = PipelineModel.load(f"{root}/best_pipeline")
-        return results, model
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         results = run_search(spark, data_dir)
-        return results, PipelineModel.load(f"{root}/best_pipeline")
+    return results, PipelineModel.load(f"{root}/best_pipeline")
 
 
 def point_params(params_text: str) -> dict:
@@ -301,7 +298,3 @@ def point_params(params_text: str) -> dict:
         else:
             out[k] = int(v)
     return out
-
-
-def isfinite(x) -> bool:
-    return x is not None and math.isfinite(x)

@@ -306,8 +306,8 @@ def coefficient_table(spark: SparkSession, model, xs: DataFrame, names: list[str
     se = np.sqrt(np.clip(np.diag(np.linalg.pinv(info)), 0, None))
     rows = []
     for f, c, e in zip(names, coef, se[:k]):
-        z = float(c / e) if e > 0 else None
-        rows.append((f, float(c), float(e), z, normal_two_sided_p(z) if z is not None else None))
+        z = float(c / e) if e > 0 else 0.0  # an input that never varies says nothing
+        rows.append((f, float(c), float(e), z, normal_two_sided_p(z)))
     rows.sort(key=lambda r: -r[1])
     s0 = float(se[-1]) if include_intercept else None
     z0 = b0 / s0 if s0 else None

@@ -1,11 +1,15 @@
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskscope.functions import bands
 from riskscope.functions.dates import age_band, age_years, cohort_start, parse_birth_date
-from riskscope.functions.special import beta_quantile, binomial_quantile, chi2_sf
+from riskscope.functions.special import (beta_quantile, beta_regularized, binomial_cdf, binomial_quantile,
+                                         chi2_sf, gamma_upper_regularized)
+from riskscope.modeling.lead_data import parse_hours
+from riskscope.plans.applications import approx_quantile_profile, out_of_time_split
 
 
 def test_rating_from_probability(spark):
@@ -89,3 +93,39 @@ def test_special_functions():
             break
         k += 1
     assert binomial_quantile(0.975, n, p) == k
+
+
+@pytest.mark.parametrize("stat, dof, tail", [(18.307, 10, 0.05), (43.773, 30, 0.05), (10.828, 1, 0.001), (0.710723, 4, 0.95)])
+def test_chi_square_table(stat, dof, tail):
+    assert chi2_sf(stat, dof) == pytest.approx(tail, abs=2e-5)
+
+
+def test_incomplete_beta_and_gamma_against_closed_forms():
+    assert beta_regularized(2, 3, 0.5) == pytest.approx(11 / 16, abs=1e-14)
+    assert beta_regularized(1, 7, 0.2) == pytest.approx(1 - 0.8 ** 7, abs=1e-14)
+    assert binomial_cdf(3, 10, 0.5) == pytest.approx(0.171875, abs=1e-14)
+    assert binomial_cdf(500_000, 1_000_000, 0.5) == pytest.approx(0.5004, abs=1e-5)
+    for x in (0.1, 2.9, 3.1, 40.0):  # Q(3, x) is a Poisson sum
+        assert gamma_upper_regularized(3, x) == pytest.approx(math.exp(-x) * (1 + x + x * x / 2), rel=1e-12)
+
+
+def test_split_cutoff_is_utc_in_any_session(spark, sf0001):
+    want = out_of_time_split(spark, sf0001).groupBy("part").count().collect()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        plan = out_of_time_split(spark, sf0001, cutoff="2022-07-01 00:00:00")
+        assert sorted(plan.groupBy("part").count().collect()) == sorted(want)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_tabs_are_trimmed_and_null_columns_keep_their_percentiles(spark, tmp_path, sf0001):
+    row = spark.createDataFrame([("\t1980-02-03 \n", "\t37.5 ")], "born string, hours string").select(
+        parse_birth_date(F.col("born")).cast("date").cast("string"), parse_hours(F.col("hours"))).first()
+    assert tuple(row) == ("1980-02-03", 37.5)
+    apps = spark.read.parquet(f"{sf0001}/loan_applications.parquet").withColumn("loan_amount", F.lit(None).cast("double"))
+    apps.write.parquet(f"{tmp_path}/loan_applications.parquet")
+    spark.read.parquet(f"{sf0001}/model_scores.parquet").write.parquet(f"{tmp_path}/model_scores.parquet")
+    found = approx_quantile_profile(spark, str(tmp_path)).where("column_name = 'loan_amount'").collect()
+    assert len(found) == 7 and all(r.value is None for r in found)
