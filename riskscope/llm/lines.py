@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskscope.session import cut_lineage
+
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 
@@ -44,11 +46,13 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documen
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.withColumn("content", F.xxhash64("text"))
 
+    # Written down, as hashing every line is most of the work and the hashes are needed twice.
     lines = rows.select("id", "content", F.posexplode(F.split("text", "\n")).alias("position", "line")) \
         .where(F.length("line") >= min_chars).withColumn("key", line_key(F.col("line"))) \
         .where(F.length("key") >= min_chars) \
         .select("id", "content", "position",
                 F.struct(F.xxhash64("key"), F.xxhash64(F.lit(1), "key")).alias("hash"))  # 128 bits
+    lines = cut_lineage(lines)
     shared = lines.groupBy("hash").agg(F.countDistinct("id").alias("documents"), F.max("id").alias("keeper")) \
         .where(F.col("documents") >= min_documents).select("hash", "keeper")
     dropped = lines.join(shared, "hash").where(F.col("id") != F.col("keeper")) \
