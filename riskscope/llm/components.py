@@ -16,13 +16,13 @@ def components(links: DataFrame) -> DataFrame:
     are.  Minima are taken before links are joined with them, so a node with
     very many links costs no task more than its share.  Returns node, component.
     """
-    stars = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    stars = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     before = None
     while True:
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
         hung = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")) \
-            .union(lowest.where("low < a").select("a", F.col("low").alias("b"))).distinct()
+            .union(lowest.where("low < a").select("a", F.col("low").alias("b")))
         least = hung.groupBy("a").agg(F.min("b").alias("low"))
         stars = cut_lineage(hung.join(least, "a").select(F.explode(F.array(
             F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("link"))
