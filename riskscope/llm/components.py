@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskscope.session import cut_lineage
+from riskscope.llm.storage import written
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -17,19 +17,24 @@ def components(links: DataFrame) -> DataFrame:
     very many links costs no task more than its share.  Returns node, component.
     """
     stars = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    before = None
     while True:
-        both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = stars.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        hung = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")) \
-            .union(lowest.where("low < a").select("a", F.col("low").alias("b")))
+        hung = both.join(lowest, "a").where("b > a or b = low") \
+            .select(F.greatest("a", "b").alias("a"), F.col("low").alias("b"))
         least = hung.groupBy("a").agg(F.min("b").alias("low"))
-        stars = cut_lineage(hung.join(least, "a").select(F.explode(F.array(
-            F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("link"))
-            .select("link.*").where("a != b").distinct())
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        stars = written(hung.join(least, "a").select(F.inline(F.array(
+            F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))))
+            .where("a != b").distinct(), "links")
+        if _are_stars(stars):
             break
-        before = now
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")) \
         .union(stars.select("b", "b").distinct())
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node either hangs under one other node or has nodes under it."""
+    ends = links.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("hangs")),
+                                         F.struct(F.col("b").alias("node"), F.lit(0).alias("hangs")))))
+    return ends.groupBy("node").agg(F.sum("hangs").alias("links"), F.min("hangs").alias("hangs")) \
+        .where("links > hangs").isEmpty()

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from riskscope.llm.components import components
 from riskscope.llm.shingles import shingle_set
-from riskscope.session import cut_lineage
+from riskscope.llm.storage import written
 
 #: Least similarity of linked documents, in percent of the union of their shingles.
 PERCENT = 75
@@ -160,9 +160,9 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _set_components(sets: DataFrame) -> DataFrame:
     """node and component of every set that is linked with another one."""
-    sets = cut_lineage(_prefixes(sets))
-    meetings = cut_lineage(sets.select("node", "size", "own", F.posexplode("first").alias("place", "shingle"))
-                           .withColumn("left", F.col("size") * (1 - F.col("own")) - F.col("place")))
+    sets = written(_prefixes(sets), "prefixes")
+    meetings = written(sets.select("node", "size", "own", F.posexplode("first").alias("place", "shingle"))
+                       .withColumn("left", F.col("size") * (1 - F.col("own")) - F.col("place")), "meetings")
     groups = sets.sparkSession.createDataFrame([], "node long, component long")
     for turn in range(HUB_ROUNDS + 1):
         placed = meetings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -181,9 +181,9 @@ def _set_components(sets: DataFrame) -> DataFrame:
                 .where(F.least("left", "left_b") >= enough - 1e-6) \
                 .select(F.col("node").alias("a"), F.col("node_b").alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = cut_lineage(_linked(pairs, sets))
+        links = written(_linked(pairs, sets), "pairs")
         if not links.isEmpty():
-            groups = cut_lineage(components(_star_links(groups).union(links)))
+            groups = components(_star_links(groups).union(links))
     return groups
 
 
@@ -199,12 +199,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts without an id.
     """
     rows = _keyed(docs, id_col, text_col).select("id", "content", F.coalesce(F.col("row")[text_col], F.lit("")).alias("text"))
-    profiles = cut_lineage(_profiles(rows))
+    profiles = written(_profiles(rows), "profiles")
     hopeful = profiles.where((F.col("size") > 0) & (F.col("counted") - F.col("shared") <= F.col("size") * (100 - PERCENT) / 100)) \
         .where("shared > 0 or counted <= size / 4").select("id", "content").distinct()
-    sets = cut_lineage(_with_shingles(rows.join(hopeful, ["id", "content"], "left_semi"))
-                       .withColumn("mark", F.struct(F.xxhash64("shingles"), F.xxhash64(F.lit(1), "shingles"))))
-    alike = cut_lineage(sets.groupBy("mark").agg(F.min("id").alias("node"), F.first("shingles").alias("shingles")))
+    sets = written(_with_shingles(rows.join(hopeful, ["id", "content"], "left_semi"))
+                   .withColumn("mark", F.struct(F.xxhash64("shingles"), F.xxhash64(F.lit(1), "shingles"))), "sets")
+    alike = written(sets.groupBy("mark").agg(F.min("id").alias("node"), F.first("shingles").alias("shingles")), "distinct-sets")
     groups = alike.select("mark", "node").join(_set_components(alike), "node", "left") \
         .select("mark", F.coalesce("component", "node").alias("component"))
     members = sets.select("id", "content", "mark").distinct().join(groups, "mark").drop("mark")
