@@ -132,10 +132,13 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> Languag
     """
     known = docs.where("lang is not null and text is not null").select("lang", "text")
     rows_of = {lang: n for lang, n in known.groupBy("lang").count().toPandas().itertuples(index=False)}
-    rows = known.sampleBy("lang", {lang: min(1.0, sample / n) for lang, n in rows_of.items()}, seed=7).toPandas() \
-        if rows_of else pd.DataFrame({"lang": [], "text": []}, dtype="object")
-    rows = rows[rows.text.map(lambda t: bool(_LETTER.search(t))).astype(bool)]
-    profiles = {lang: np.stack([trigram_profile(t) for t in part]) for lang, part in rows.groupby("lang").text}
+    if not rows_of:
+        return LanguageModel([], [], [])
+    profile = F.pandas_udf(lambda texts: texts.map(lambda t: trigram_profile(t) if _LETTER.search(t) else None), "array<double>")
+    rows = known.sampleBy("lang", {lang: min(1.0, sample / n) for lang, n in rows_of.items()}, seed=7) \
+        .select("lang", profile("text").alias("profile")).where("profile is not null").toArrow()
+    names, vectors = np.array(rows["lang"].to_pylist()), np.asarray(rows["profile"].combine_chunks().flatten()).reshape(-1, _BUCKETS)
+    profiles = {str(lang): vectors[names == lang] for lang in np.unique(names)}
     families = language_families({lang: x.mean(0) for lang, x in profiles.items()})
     groups = [[profiles[lang] for lang in family] for family in families]
     return LanguageModel(families, _separators([np.concatenate(g) for g in groups]),

@@ -13,12 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskscope.llm.surface import FEATURES, surface_features
-from riskscope.llm.vectors import labelled_vectors
 
 #: Labelled documents learned from at most; those with the lowest hash of their id.
 SAMPLE_ROWS = 20_000
@@ -45,6 +43,32 @@ class QualityModel:
         return scored(text)
 
 
+def preference_weights(gaps: np.ndarray, penalty: float = 1e-4) -> np.ndarray:
+    """Weights with the least logistic loss on ``gaps``, the features of preferred documents less those of the others.
+
+    Newton's method, with steps halved until they lower the loss.  The penalty
+    holds for features brought to the same scale.
+    """
+    scale = np.sqrt((gaps ** 2).mean(0))
+    scale[scale == 0] = 1.0
+    gaps = gaps / scale
+    weights = np.zeros(gaps.shape[1])
+
+    def loss(at: np.ndarray) -> float:
+        return np.logaddexp(0, -(gaps @ at)).mean() + penalty / 2 * (at @ at)
+
+    while True:
+        wrong = np.exp(-np.logaddexp(0, gaps @ weights))  # chance of the opposite order
+        slope = penalty * weights - wrong @ gaps / len(gaps)
+        curve = (gaps.T * (wrong * (1 - wrong))) @ gaps / len(gaps) + penalty * np.eye(len(weights))
+        step = np.linalg.solve(curve, slope)
+        if slope @ step < 1e-10:
+            return weights / scale
+        while loss(weights - step) > loss(weights) - 1e-4 * (slope @ step):
+            step = step / 2
+        weights = weights - step
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Learn from ``labels`` (doc_id, quality 0 or 1) over ``docs`` (doc_id, text).
 
@@ -52,24 +76,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     part.  Where the labels don't hold both classes nothing can be ranked, and
     the model scores every text alike, above the cut.
     """
-    spark = docs.sparkSession
     chosen = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality") \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     features = F.pandas_udf(lambda texts: texts.map(lambda t: surface_features(t or "")), "array<double>")
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id") \
-        .select("doc_id", "quality", features("text").alias("x")).toPandas()  # bounded by sample_rows
-    good, bad = (np.stack(part) if len(part := known.loc[known.quality == q].sort_values("doc_id").x)
-                 else np.zeros((0, FEATURES)) for q in (1, 0))
+        .select("doc_id", "quality", features("text").alias("x")).toArrow().sort_by("doc_id")  # bounded by sample_rows
+    rows = np.asarray(known["x"].combine_chunks().flatten()).reshape(-1, FEATURES)
+    good, bad = (rows[np.asarray(known["quality"]) == q] for q in (1, 0))
     if not len(good) or not len(bad):
         return QualityModel(np.zeros(FEATURES), -1.0)
 
-    draw = np.random.default_rng(0)
     pairs = max(len(good), len(bad))  # each good document meets one bad one
-    better, worse = np.resize(np.arange(len(good)), pairs), draw.integers(0, len(bad), pairs)
-    sign = np.where(np.arange(pairs) % 2, 1.0, -1.0)  # every other pair is turned round
-    gaps = (good[better] - bad[worse]) * sign[:, None]
-    weights = LogisticRegression(featuresCol="x", fitIntercept=False, regParam=1e-4, maxIter=500) \
-        .fit(labelled_vectors(spark, sign > 0, gaps)).coefficients.toArray()
+    drawn = np.random.default_rng(0).integers(0, len(bad), pairs)
+    weights = preference_weights(good[np.resize(np.arange(len(good)), pairs)] - bad[drawn])
     scores = np.concatenate([good, bad]) @ weights
     return QualityModel(weights, float(np.quantile(scores, len(bad) / len(scores))))
 
