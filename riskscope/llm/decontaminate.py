@@ -5,7 +5,7 @@ item gives itself.  Every passage of every document is a query: block maxima
 bound what a block of items can score, so only blocks that can reach the
 threshold are scored, and a passage without a word that some item can't do
 without is skipped at once.  Items found are verified by the word sequences
-that question and answer share with the passage.
+that question and answer share with the passage; short items must recur whole.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ K1, B = 1.2, 0.75
 MIN_SCORE = 0.7
 #: Share of the question's and of the answer's word sequences that must recur.
 MIN_OVERLAP = 0.6
-#: Words per sequence, and words that an item needs to be told from ordinary text.
+#: Words per sequence, and words from which on a share of its sequences tells an item from ordinary text.
 SEQUENCE, MIN_WORDS = 3, 8
 #: Words of benchmark items that one index holds; larger benchmarks are searched index by index.
 INDEX_WORDS = 2_000_000
@@ -58,6 +58,11 @@ def _sequences(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[i:] for i in range(SEQUENCE))))
 
 
+def _line(words: list[bytes]) -> bytes:
+    """The words in one line, which holds the lines of all their runs."""
+    return b" ".join([b"", *words, b""])
+
+
 class ItemIndex:
     """An inverted index of benchmark items with block maxima.
 
@@ -70,7 +75,10 @@ class ItemIndex:
         self.ids = [item_id for item_id, _, _ in items]
         self.weights = [weights for _, _, weights in items]
         self.parts = [tuple(_sequences(words_of(p)) for p in question_and_answer(text)) for _, text, _ in items]
-        self.stride = max(len(words_of(text)) for _, text, _ in items)
+        words = [words_of(text) for _, text, _ in items]
+        self.stride = max(map(len, words))
+        #: Short items, which only their whole word sequence verifies.
+        self.short = {number: _line(found) for number, found in enumerate(words) if len(found) < MIN_WORDS}
         #: Per block, the least sum of needed words with which one of its items can reach the threshold.
         self.least: dict[int, float] = {}
         self.postings: dict[bytes, dict[int, list[tuple[int, float]]]] = defaultdict(dict)
@@ -92,9 +100,13 @@ class ItemIndex:
         for start in range(0, len(words), self.stride):
             passage = words[start:start + 2 * self.stride]
             hits = self.needed.intersection(passage)
-            for number, score in self._scored(hits, passage) if hits else ():
-                there = _sequences(passage)
-                question, answer = (len(part & there) / len(part) if part else 1.0 for part in self.parts[number])
+            scored = list(self._scored(hits, passage)) if hits else []
+            there, line = (_sequences(passage), _line(passage)) if scored else (set(), b"")
+            for number, score in scored:
+                if number in self.short:
+                    question = answer = float(self.short[number] in line)
+                else:
+                    question, answer = (len(part & there) / len(part) if part else 1.0 for part in self.parts[number])
                 if min(question, answer) >= MIN_OVERLAP:
                     found[number] = max(found.get(number, (0.0, 0.0, 0.0)), (score, question, answer))
         return [(number, *figures) for number, figures in sorted(found.items())]
@@ -120,7 +132,7 @@ def item_weights(benchmark: DataFrame) -> DataFrame:
     """BM25 weight of each word of each item, as a share of the item's own score."""
     words = F.filter(F.split(F.lower("text"), _SEPARATOR_PATTERN), lambda word: word != "")  # as in words_of
     items = benchmark.where("text is not null").select("item_id", "text").distinct().withColumn("words", words) \
-        .withColumn("length", F.size("words")).where(F.col("length") >= MIN_WORDS)
+        .withColumn("length", F.size("words")).where("length > 0")
     size = items.agg(F.count("*").alias("items"), F.avg("length").alias("mean")).first()
     words = items.select("item_id", "text", "length", F.explode("words").alias("word")) \
         .groupBy("item_id", "text", "length", "word").agg(F.count("*").alias("times"))
@@ -151,8 +163,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     ``benchmark`` has item_id (a whole number) and text.  Returns ``id_col``,
     item_id, score, question_overlap and answer_overlap, one row for each item
-    in each row of ``docs``.  Null or empty texts contain nothing; items with
-    fewer than ``MIN_WORDS`` words are not searched for, repeated ones once.
+    in each row of ``docs``.  Null or empty texts contain nothing.  Items with
+    fewer than ``MIN_WORDS`` words are found where all their words recur in
+    order, with nothing between them; repeated items are searched for once.
     """
     spark = docs.sparkSession
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("item_id", T.LongType())] + [

@@ -197,6 +197,16 @@ def test_leaks_are_found_and_clean_documents_left(spark, odd_docs, no_docs):
     assert decontaminate.find_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    items = ["Capital of Peru? Lima.", "Who wrote Emma?", "7 * 8 = 56", "Osmosis", "?!", " ".join(prose(1, 25))]  # made up
+    texts = ["so: capital of Peru?\n-- LIMA!", "Lima is the capital of Peru", "who wrote emma", "Emma wrote: who?", "7 8 56", "7 8 560",
+             " ".join(prose(2, 44)) + " osmosis " + " ".join(prose(3, 44)), "osmosiss", "?!", None]
+    docs, benchmark = docs_of(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert found == {(0, 0), (2, 1), (4, 2), (6, 3)}
+    assert {r.doc_id for r in decontaminate.drop_leaks(docs, benchmark).collect()} == {1, 3, 5, 7, 8, 9}
+
+
 def test_queries_on_tables(spark, sf001):
     """The digest columns agree with plain Python on whole tables."""
     docs = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
