@@ -41,6 +41,8 @@ BATCH = 8192
 HUB_ROUNDS = 2
 #: Rows without an id get one from here on, made from their text.
 _NO_ID = 2**62
+#: What tells documents apart, and stands for a set of shingles or a component: the first document that has it.
+_DOCUMENT = "struct<id: long, content: long>"
 
 
 def _profiles(rows: DataFrame) -> DataFrame:
@@ -131,9 +133,9 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     Takes node, shingles; adds size, own (share of shingles in no other set)
     and first, second, third: prefixes without the shingles of no other set.
     """
-    postings = sets.select("node", "mark", F.explode("shingles").alias("shingle"))
+    postings = sets.select("node", F.explode("shingles").alias("shingle"))
     spread = postings.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    shared = postings.join(spread, "shingle").groupBy("node", "mark").agg(F.collect_list(F.struct("sets", "shingle")).alias("shared"))
+    shared = postings.join(spread, "shingle").groupBy("node").agg(F.collect_list(F.struct("sets", "shingle")).alias("shared"))
     size, rest = F.size("shingles"), F.size("shingles") - F.size("shared")
     length = (size - F.ceil(size * PERCENT / 100) + 1 - rest).cast("int")
 
@@ -142,8 +144,8 @@ def _prefixes(sets: DataFrame) -> DataFrame:
             s["sets"], F.xxhash64(s["shingle"], F.lit(seed)).alias("order"), s["shingle"])))
         return F.slice(F.transform(ordered, lambda s: s["shingle"]), F.lit(1), F.greatest(length, F.lit(0)))
 
-    return sets.join(shared, ["node", "mark"]).where(length > 0).select(
-        "node", "mark", "shingles", size.alias("size"), (rest / size).alias("own"),
+    return sets.join(shared, "node").where(length > 0).select(
+        "node", "shingles", size.alias("size"), (rest / size).alias("own"),
         *[prefix(seed).alias(name) for seed, name in enumerate(("first", "second", "third"))])
 
 
@@ -163,7 +165,7 @@ def _set_components(sets: DataFrame) -> DataFrame:
     sets = written(_prefixes(sets), "prefixes")
     meetings = written(sets.select("node", "size", "own", F.posexplode("first").alias("place", "shingle"))
                        .withColumn("left", F.col("size") * (1 - F.col("own")) - F.col("place")), "meetings")
-    groups = sets.sparkSession.createDataFrame([], "node long, component long")
+    groups = sets.sparkSession.createDataFrame([], f"node {_DOCUMENT}, component {_DOCUMENT}")
     for turn in range(HUB_ROUNDS + 1):
         placed = meetings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         # The first hub is the most typical set, which has the fewest shingles of its own; later ones are drawn.
@@ -192,11 +194,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Two documents are linked if their sets of five-word shingles (A-Z
     lower-cased, a shorter text being one shingle) share at least 75% of their
-    union.  Returns id, content (a hash of the text), n_shingles and
-    component_id, the smallest id reachable over links.  Documents without a
-    word are linked with nothing.  ``id_col`` is a whole number below 2**62;
-    different texts under one id are different documents, and so are different
-    texts without an id.
+    union.  Returns id, content (a hash of the text), n_shingles, component_id,
+    the smallest id reachable over links, and component_content, the content of
+    one document with that id.  Documents without a word are linked with
+    nothing.  ``id_col`` is a whole number below 2**62; different texts under
+    one id are different documents, and so are different texts without an id.
+    Components that share their smallest id differ in component_content.
     """
     rows = _keyed(docs, id_col, text_col).select("id", "content", F.coalesce(F.col("row")[text_col], F.lit("")).alias("text"))
     profiles = written(_profiles(rows), "profiles")
@@ -204,13 +207,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("shared > 0 or counted <= size / 4").select("id", "content").distinct()
     sets = written(_with_shingles(rows.join(hopeful, ["id", "content"], "left_semi"))
                    .withColumn("mark", F.struct(F.xxhash64("shingles"), F.xxhash64(F.lit(1), "shingles"))), "sets")
-    alike = written(sets.groupBy("mark").agg(F.min("id").alias("node"), F.first("shingles").alias("shingles")), "distinct-sets")
+    alike = written(sets.groupBy("mark").agg(F.min(F.struct("id", "content")).alias("node"), F.first("shingles").alias("shingles")), "distinct-sets")
     groups = alike.select("mark", "node").join(_set_components(alike), "node", "left") \
         .select("mark", F.coalesce("component", "node").alias("component"))
     members = sets.select("id", "content", "mark").distinct().join(groups, "mark").drop("mark")
     found = profiles.join(members, ["id", "content"], "left")
-    component = F.when(F.col("size") > 0, F.coalesce("component", "id")).otherwise(F.col("id"))
-    return found.select("id", "content", F.col("size").alias("n_shingles"), component.alias("component_id"))
+    component = F.coalesce("component", F.struct("id", "content"))
+    return found.select("id", "content", F.col("size").alias("n_shingles"), component["id"].alias("component_id"),
+                        component["content"].alias("component_content"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -218,7 +222,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Identical rows stay once; documents without a word all stay.
     """
-    first = near_duplicates(docs, id_col, text_col).where("id = component_id").select("id", "content").distinct()
+    first = near_duplicates(docs, id_col, text_col).where("id = component_id and content = component_content") \
+        .select("id", "content").distinct()
     return _keyed(docs, id_col, text_col).join(first, ["id", "content"], "left_semi") \
         .dropDuplicates(["id", "content"]).select("row.*")
 

@@ -133,6 +133,20 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs, no_docs):
     assert near_duplicates.drop_near_duplicates(no_docs).count() == 0
 
 
+def test_texts_that_share_an_id_stay_apart(spark):
+    def near(words):
+        return " ".join([*words[:-1], "changed"])
+
+    a, x, y, z = (prose(seed, 60) for seed in range(20, 24))
+    rows = [(3, " ".join(a)), (5, near(a)), (5, " ".join(y)), (9, near(y)), (5, " ".join(x)), (8, near(x)), (7, " ".join(z)), (7, near(z))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((r.id, r.component_id) for r in found) == [(3, 3), (5, 3), (5, 5), (5, 5), (7, 7), (7, 7), (8, 5), (9, 5)]
+    assert len({(r.component_id, r.component_content) for r in found}) == 4
+    kept = [(r.doc_id, r.text) for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 4 and {rows[0], rows[2], rows[4]} < set(kept) and len(set(kept) & set(rows[6:])) == 1
+
+
 def test_neighbours_reach_their_recall(spark):
     vectors = np.random.default_rng(2).normal(size=(4000, 16))
     vectors[50:60] = vectors[50]
