@@ -30,7 +30,7 @@ CLOSED_BY = {
     "tr": {"tr"}, "option": {"option"}, "head": {"body"},
 }
 #: Elements that never hold main text.
-NOT_TEXT = set("aside button dialog embed footer form head iframe menu nav noscript object script select style svg "
+NOT_TEXT = set("aside button dialog embed footer head iframe input menu nav noscript object script select style svg "
                "template textarea".split())
 #: Words in a class, id or role that mark menus, notices, adverts and reader comments.
 NOT_TEXT_NAMES = set("ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
@@ -96,6 +96,19 @@ class _Page(HTMLParser):
         self.pieces.append((self._open[-1], data))
 
 
+def _drop_side_forms(page: _Page, gone: list[bool], in_link: list[bool], holds_main: list[bool]) -> None:
+    """Mark forms as gone, except those around the article or most of the page's text outside links."""
+    chars = [0] * len(gone)
+    for node, text in page.pieces:
+        if not gone[node] and not in_link[node]:
+            chars[node] += len(text.strip())
+    for node in range(len(gone) - 1, 0, -1):
+        chars[page.parents[node]] += chars[node]
+    for node in range(1, len(gone)):
+        gone[node] |= gone[page.parents[node]] or (
+            page.tags[node] == "form" and not holds_main[node] and 2 * chars[node] <= chars[0])
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page with single spaces between words; empty if there is none."""
     if not html:
@@ -113,6 +126,8 @@ def main_text(html: str | None) -> str:
         in_link[node] = in_link[up] or tag == "a"
         gone[node] = (gone[up] or tag in NOT_TEXT or page.named[node] and not holds_main[node]
                       or tag == "header" and not in_main[node])
+    if "form" in tags:
+        _drop_side_forms(page, gone, in_link, holds_main)
 
     chars, link_chars = [0] * count, [0] * count
     inner, link_tags = [0] * count, [0] * count

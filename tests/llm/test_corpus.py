@@ -193,6 +193,9 @@ def test_languages_of_held_out_documents(spark, odd_docs, no_docs):
      + "<p>a &amp; <b>b</b>c</div><div><p>" + "more text " * 40 + "</p></div></div><div class=comments><p>" + "nice " * 90
      + "</p></div><footer>end</footer>", "Head " + "long text " * 40 + "a & bc " + "more text " * 39 + "more text"),
     ("<article><header><h1>T</h1></header><p>one<br>two</p><form>name <input></form><p>three", "T one two three"),
+    ("<body><form action=page.aspx><input type=hidden value=x><div class=menu><a href=/>Menu</a></div><div><p>" + "long text " * 40
+     + "</p><p>end</p></div><select><option>one</select><button>Send</button></form><form>Search <input></form>", "long text " * 40 + "end"),
+    ("<form><main><h1>T</h1><p>one</main></form><div>" + "<a href=/>more</a> " * 9 + "</div>", "T one"),
     ("plain", "plain"), ("<script>x</script>", ""), ("<![odd[ <p>x", "x"), (None, ""), ("", ""), ("<div>" * 5000 + "deep", "deep"),
 ])
 def test_main_text_of_pages(html, text):
