@@ -598,7 +598,7 @@ def _binned(fitted, df: DataFrame, keep: list[str]) -> DataFrame:
     return df.select(*keep, *[bn.bin_index_expr(vb, F.col(v)).alias(v) for v, vb in fitted.items()])
 
 
-def _segment_tree(spark: SparkSession, data_dir: str, max_depth: int = 4):
+def _segment_tree(spark: SparkSession, data_dir: str, max_depth: int | None = None):
     from ..modeling import segment_tree as st
     train = ld.model_split(spark, data_dir).where(F.col("part") == "train")
     fitted = bn.fit_supervised_bins(train, ld.FEATURES, [], ld.TARGET)
@@ -607,7 +607,7 @@ def _segment_tree(spark: SparkSession, data_dir: str, max_depth: int = 4):
     return tree, fitted, binned
 
 
-def lead_segment_tree(spark: SparkSession, data_dir: str, max_depth: int = 4) -> DataFrame:
+def lead_segment_tree(spark: SparkSession, data_dir: str, max_depth: int | None = None) -> DataFrame:
     """Leaves of a significance-test tree on the supervised bins of the
     training leads: rule, rows, events, majority class and error."""
     from ..modeling import segment_tree as st
