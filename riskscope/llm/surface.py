@@ -18,6 +18,24 @@ _CLASS[128:] = 7
 #: Pair shares of the whole text, the same for its least usual window, and five word figures.
 FEATURES = 2 * CLASSES * CLASSES + 5
 _WINDOW = 256
+_WORD_WINDOW = 200
+
+
+def _least_distinct(words: list[str]) -> float:
+    """Smallest share of distinct words in any ``_WORD_WINDOW`` words in a row; of all words in a shorter text."""
+    count = len(words)
+    if count <= _WORD_WINDOW:
+        return len(set(words)) / count
+    numbers: dict[str, int] = {}
+    codes = np.array([numbers.setdefault(word, len(numbers)) for word in words])
+    order = np.argsort(codes, kind="stable")
+    again = np.full(count, count)  # where each word occurs next
+    same = codes[order][1:] == codes[order][:-1]
+    again[order[:-1][same]] = order[1:][same]
+    # A word counts in the windows that end before it occurs again or they have moved past it.
+    left = np.bincount(np.minimum(again, np.arange(count) + _WORD_WINDOW), minlength=count)[:count]
+    distinct = np.arange(1, count + 1) - np.cumsum(left)
+    return distinct[_WORD_WINDOW - 1:].min() / _WORD_WINDOW
 
 
 def surface_features(text: str) -> np.ndarray:
@@ -30,11 +48,11 @@ def surface_features(text: str) -> np.ndarray:
     size = CLASSES * CLASSES
     out[:size] = np.bincount(pairs, minlength=size) / max(1, len(pairs))
     # The window with the fewest lower-case runs shows junk that a long clean text would dilute.
-    plain = np.add.reduceat((pairs == 0) | (pairs >= 7 * CLASSES), np.arange(0, max(1, len(pairs)), _WINDOW)) \
-        if len(pairs) else np.zeros(1)
-    whole = len(pairs) // _WINDOW
-    if whole:
-        worst = int(np.argmin(plain[:whole])) * _WINDOW
+    last = len(pairs) - _WINDOW
+    if last >= 0:
+        plain = np.concatenate([[0], np.cumsum((pairs == 0) | (pairs >= 7 * CLASSES))])
+        starts = np.append(np.arange(0, last, _WINDOW), last)
+        worst = starts[np.argmin(plain[starts + _WINDOW] - plain[starts])]
         out[size:2 * size] = np.bincount(pairs[worst:worst + _WINDOW], minlength=size) / _WINDOW
     else:
         out[size:2 * size] = out[:size]
@@ -45,5 +63,5 @@ def surface_features(text: str) -> np.ndarray:
         out[2 * size + 1] = sum(map(str.__eq__, words, words[1:])) / count
         out[2 * size + 2] = min(1.0, len(text) / count / 20)
         out[2 * size + 3] = 1 / (1 + count / 50)
-        out[2 * size + 4] = len(set(words[:200])) / min(count, 200)
+        out[2 * size + 4] = _least_distinct(words)
     return out

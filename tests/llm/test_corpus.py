@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskscope.llm import (decontaminate, language, lines, near_duplicates, neighbours, packing, pages, quality,
-                           secrets, sharding)
+                           secrets, sharding, surface)
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "ru") for b in ("ten", "sol", "var", "dim") for c in ("a", "o", "us", "it")]
 
@@ -176,6 +176,16 @@ def test_quality_ranks_held_out_documents(spark, odd_docs, no_docs):
     assert docs.where(unlearned.score(F.col("text")) < quality.KEEP_FROM).count() == 0
 
 
+def test_surface_features_read_the_whole_text():
+    words = [f"w{i}" for i in range(500)] + ["again", "and"] * 60 + [f"v{i}" for i in range(150)]
+    least = min(len(set(words[i:i + 200])) for i in range(len(words) - 199)) / 200
+    assert surface.surface_features(" ".join(words))[-1] == least < 0.5
+    assert surface.surface_features("a b a b")[-1] == 0.5
+    late = surface.surface_features("a" * 600 + "$" * 200)  # the junk lies behind the last whole window
+    size = surface.CLASSES ** 2
+    assert late[size + 6 * surface.CLASSES + 6] == 199 / 256
+
+
 def test_languages_of_held_out_documents(spark, odd_docs, no_docs):
     endings = {"aa": "sch", "ab": "scht", "ba": "ção", "bb": "çaõ"}  # made-up languages in two families
     rows = [(" ".join(w + end for w in prose(i, 12)), lang) for i in range(60) for lang, end in endings.items()]
