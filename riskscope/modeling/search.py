@@ -1,33 +1,35 @@
-"""Cross-validated model search for the lead study on MLlib.
-
-Per fold the weight-of-evidence binning is fitted once on the fold's
-training rows and shared by all grid points; the 80 classifiers of a fold
-are fitted concurrently (a thread pool submitting Spark jobs), and the fold
-metrics of every grid point come from one grouped aggregation over the
-union of their predictions.  Only metric rows and fitted parameters reach
-the driver.
+"""Cross-validated model search for the lead study.
+
+Per fold the weight-of-evidence binning is fitted once on the fold's training
+rows and shared by all grid points.  The models of all points and folds are
+then fitted together (``fitting``), predict every row in one pass, and are
+measured by one grouped aggregation.  Only metric rows and fitted parameters
+reach the driver.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import math
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
-from pyspark import StorageLevel
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.binning import WoeBinning
+from ..operators import optimal_binning as ob
+from ..operators.binning import WoeBinning, WoeBinningModel
 from ..operators.ranking import auc_by_group
 from ..session import checkpoint_root, cut_lineage
 from . import lead_data as ld
+from .blocks import Block
+from .fitting import Classifier, Fit, fit_all
+from .trees import Trees
 
 FAMILIES = ("logistic", "forest", "boosted")
 METRICS = ["accuracy", "precision", "recall", "f1", "auc", "brier", "train_auc"]
@@ -57,47 +59,52 @@ def grid_points() -> list[tuple[str, str, dict]]:
     return [(fam, ",".join(f"{k}={v}" for k, v in p.items()), p) for fam, p in pts]
 
 
-def make_classifier(family: str, p: dict, n_train: int, features: str = "features",
-                    label: str = ld.TARGET, weight_col: str | None = None):
-    """MLlib classifier for a grid point.
+def _penalty(p: dict) -> dict:
+    """C * sum(loss) + penalty, divided by C."""
+    return {"l1": (p["penalty"] == "l1") / p["C"], "l2": (p["penalty"] == "l2") / p["C"]}
+
 
-    Logistic: the penalty C * sum(loss) + penalty is rescaled to MLlib's
-    mean(loss) + regParam * penalty, so regParam = 1 / (C * n).  MLlib's
-    forest has no minimum split size; the minimum leaf size is applied."""
+def _base(family: str, p: dict) -> dict:
+    """What must be fitted for a grid point; points that share it differ only in size (see ``trees``)."""
     if family == "logistic":
-        est = LogisticRegression(featuresCol=features, labelCol=label, maxIter=100, tol=1e-6,
-                                 regParam=1.0 / (p["C"] * max(n_train, 1)),
-                                 elasticNetParam=1.0 if p["penalty"] == "l1" else 0.0,
-                                 standardization=False)
-    elif family == "forest":
-        est = RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=p["trees"],
-                                     maxDepth=p["depth"], minInstancesPerNode=p["min_leaf"],
-                                     featureSubsetStrategy="sqrt", seed=0)
-    elif family == "boosted":
-        est = GBTClassifier(featuresCol=features, labelCol=label, stepSize=p["rate"], maxIter=p["rounds"],
-                            maxDepth=p["depth"], subsamplingRate=p["subsample"], seed=0,
-                            checkpointInterval=10)
-    else:
-        raise ValueError(f"unknown model family {family!r}")
-    if weight_col:
-        est.setWeightCol(weight_col)
-    return est
+        return _penalty(p)
+    return {k: v for k, v in p.items() if k not in (("trees", "depth") if family == "forest" else ("rounds",))}
+
+
+def _fitted_points(rows: DataFrame, points: list[tuple[str, dict, int]], cuts: dict[int, list]) -> list:
+    """The model of each (family, params, view), from as few fits as the points need."""
+    sizes = {"forest": ("trees", "depth"), "boosted": ("rounds",), "logistic": ()}
+    bases: dict[tuple, dict] = {}
+    keys = []
+    for family, p, view in points:
+        base = _base(family, p)
+        keys.append((view, family, *sorted(base.items())))
+        widest = bases.setdefault(keys[-1], dict(base))
+        for size in sizes[family]:
+            widest[size] = max(widest.get(size, 0), p[size])
+    most = max([b["rounds"] for b in bases.values() if "rounds" in b], default=0)
+    fits = [Fit(key[0], key[1], base | ({"rounds": most} if "rounds" in base else {}), cuts[key[0]]) for key, base in bases.items()]
+    models = dict(zip(bases, fit_all(rows, fits)))
+    return [models[key] if family == "logistic" else models[key].smaller(p.get("trees", p.get("rounds")), p["depth"])
+            for key, (family, p, _) in zip(keys, points)]
 
 
-def _estimator_key(family: str, p: dict) -> tuple:
-    """Parameters that reach MLlib (the forest has no minimum split size)."""
-    kept = {k: v for k, v in p.items() if not (family == "forest" and k == "min_split")}
-    return (family, tuple(sorted(kept.items())))
+def fit_binning(data: DataFrame) -> WoeBinningModel:
+    return WoeBinning(inputCols=ld.FEATURES, labelCol=ld.TARGET, outputSuffix="_woe").fit(data)
 
 
-def feature_stages(features: list[str] = ld.FEATURES, label: str = ld.TARGET):
-    binner = WoeBinning(inputCols=features, labelCol=label, outputSuffix="_woe")
-    assembler = VectorAssembler(inputCols=[f"{c}_woe" for c in features], outputCol="features")
-    return [binner, assembler]
+def woe_cuts(binning: WoeBinningModel) -> list[np.ndarray]:
+    """Per feature the middles between neighbouring weights of evidence (0 if missing)."""
+    values = [np.unique([0.0, *ob.woe_values(vb)]) for vb in binning.bins().values()]
+    return [(v[1:] + v[:-1]) / 2 for v in values]
 
 
-def probability_col(df: DataFrame) -> F.Column:
-    return vector_to_array(F.col("probability")).getItem(1)
+def training_rows(data: DataFrame, binning: WoeBinningModel, view: int = 0, weight: F.Column | None = None) -> DataFrame:
+    """Rows for ``fitting.fit_all``, features encoded by ``binning``."""
+    return binning.transform(data).select(
+        F.lit(view).alias("view"), F.xxhash64("lead_id").alias("id"), F.col(ld.TARGET).alias("y"),
+        (F.lit(1.0) if weight is None else weight).cast("double").alias("weight"),
+        F.array(*binning.output_cols()).alias("x"))
 
 
 def classification_metrics(pred: DataFrame, group_cols: list[str], label: str = "y",
@@ -122,85 +129,50 @@ def classification_metrics(pred: DataFrame, group_cols: list[str], label: str =
     return out.join(auc, group_cols)
 
 
-def _sized(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """Repartition a fold to a partition count that follows its size: many
-    partitions for large folds, one for a tiny fold, so iterative fits do
-    not pay for empty tasks."""
-    n = df.count()
-    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism * 4,
-                       math.ceil(n / rows_per_partition)))
-    return df.repartition(parts) if parts > 1 else df.coalesce(1)
+def _together(jobs: list) -> list:
+    """Results of small Spark jobs that don't depend on each other, run side by side."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return [done.result() for done in [pool.submit(job) for job in jobs]]
 
 
-def _predictions(model, data: DataFrame, grid_id: int, fold: int) -> DataFrame:
-    return model.transform(data).select(F.lit(grid_id).alias("grid_id"), F.lit(fold).alias("fold"),
-                                        F.col(ld.TARGET).alias("y"), probability_col(data).alias("p"))
+def cross_validate(train80: DataFrame, points: list[tuple[str, str, dict]], k: int = 3, seed: int = 42) -> DataFrame:
+    """Fold mean and population std of every metric per grid point.
 
-
-def cross_validate(train80: DataFrame, points: list[tuple[str, str, dict]], k: int = 3, seed: int = 42,
-                   parallelism: int = 4) -> DataFrame:
-    """Fold mean and population std of every metric per grid point."""
+    Each fold is a view of all rows, encoded by the binning of the other
+    folds; its own rows have no weight and are only predicted."""
     spark = train80.sparkSession
-    folded = ld.fold_assign(train80, "lead_id", k, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    fold_metrics = []
-    try:
-        for f in range(k):
-            tr = folded.where(F.col("fold") != f)
-            va = folded.where(F.col("fold") == f)
-            prep = Pipeline(stages=feature_stages()).fit(tr)
-            tr_x = _sized(prep.transform(tr).select("lead_id", ld.TARGET, "features")).persist(
-                StorageLevel.MEMORY_AND_DISK)
-            va_x = _sized(prep.transform(va).select("lead_id", ld.TARGET, "features")).persist(
-                StorageLevel.MEMORY_AND_DISK)
-            n_train = tr_x.count()
-
-            # grid points that map to the same MLlib estimator are fitted once; each
-            # fitted model writes its predictions through a checkpoint and is released,
-            # so the driver never holds a fold's models or a plan over all of them
-            keys = [_estimator_key(fam, p) for fam, _, p in points]
-            unique = list(dict.fromkeys(keys))
-
-            def fit_predict(key):
-                first = keys.index(key)
-                model = make_classifier(points[first][0], points[first][2], n_train).fit(tr_x)
-                ids = [i for i, kk in enumerate(keys) if kk == key]
-                outs = []
-                for data in (va_x, tr_x):
-                    pred = _predictions(model, data, ids[0], f)
-                    if len(ids) > 1:
-                        pred = pred.drop("grid_id").crossJoin(F.broadcast(
-                            spark.createDataFrame([(i,) for i in ids], "grid_id int")))
-                    outs.append(cut_lineage(pred.select("grid_id", "fold", "y", "p")))
-                return outs
-
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                done = list(pool.map(fit_predict, unique))
-            val_pred = _union([d[0] for d in done])
-            tr_pred = _union([d[1] for d in done])
-            m_val = classification_metrics(val_pred, ["grid_id", "fold"])
-            m_tr = auc_by_group(tr_pred, ["grid_id", "fold"], "p", "y").select(
-                "grid_id", "fold", F.col("auc").alias("train_auc"))
-            fold_metrics.append(spark.createDataFrame(m_val.join(m_tr, ["grid_id", "fold"]).collect()))
-            tr_x.unpersist()
-            va_x.unpersist()
-    finally:
-        folded.unpersist()
-    per_fold = _union(fold_metrics)
+    folded = cut_lineage(ld.fold_assign(train80, "lead_id", k, seed))
+    binnings = _together([partial(fit_binning, folded.where(F.col("fold") != f)) for f in range(k)])
+    rows = cut_lineage(reduce(DataFrame.unionByName, [
+        training_rows(folded, b, f, F.col("fold") != f) for f, b in enumerate(binnings)]))
+    models = _fitted_points(rows, [(family, p, f) for f in range(k) for family, _, p in points],
+                            {f: woe_cuts(b) for f, b in enumerate(binnings)})
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            view, x = batch.column("view").to_numpy(), Block.of(batch).x
+            p = np.zeros((len(view), len(points)))
+            for f in np.unique(view):
+                for i, model in enumerate(models[f * len(points):(f + 1) * len(points)]):
+                    p[view == f, i] = probability(model, x[view == f])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("view", "y", "weight")), pa.array(list(p), pa.list_(pa.float64()))],
+                                             ["fold", "y", "weight", "p"])
+
+    predicted = cut_lineage(rows.mapInArrow(predict, "fold int, y int, weight double, p array<double>").select(
+        "fold", "y", "weight", F.posexplode("p").alias("grid_id", "p")))
+    held, learned = predicted.where("weight = 0"), predicted.where("weight > 0")
+    train_auc = auc_by_group(learned, ["grid_id", "fold"], "p", "y").select("grid_id", "fold", F.col("auc").alias("train_auc"))
+    per_fold = classification_metrics(held, ["grid_id", "fold"]).join(train_auc, ["grid_id", "fold"])
     agg = per_fold.groupBy("grid_id").agg(
         *[F.avg(m).alias(m) for m in METRICS], *[F.stddev_pop(m).alias(f"{m}_std") for m in METRICS])
     names = spark.createDataFrame([(i, fam, txt) for i, (fam, txt, _) in enumerate(points)],
                                   "grid_id int, model_family string, params string")
     return names.join(agg, "grid_id").select(
-        "grid_id", "model_family", "params",
-        *[c for m in ["accuracy", "precision", "recall", "f1", "auc", "brier", "train_auc"]
-          for c in (m, f"{m}_std")])
+        "grid_id", "model_family", "params", *[c for m in METRICS for c in (m, f"{m}_std")])
 
 
-def _union(dfs: list[DataFrame]) -> DataFrame:
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d)
-    return out
+def probability(model: Trees | np.ndarray, x: np.ndarray) -> np.ndarray:
+    return model.probability(x) if isinstance(model, Trees) else 1 / (1 + np.exp(-(x @ model[:-1] + model[-1])))
 
 
 def leaderboard(results: DataFrame) -> DataFrame:
@@ -217,13 +189,22 @@ def best_point(results: DataFrame, family: str | None = None) -> tuple[int, str,
     return row["grid_id"], row["model_family"], row["params"]
 
 
-def fit_pipeline(data: DataFrame, family: str, p: dict, weight_col: str | None = None) -> PipelineModel:
-    """Binning, assembly and the classifier fitted together on ``data``.
+def fit_pipelines(data: list[DataFrame], points: list[tuple[str, dict, int]], weight_col: str | None = None) -> list[PipelineModel]:
+    """Binning and classifier for each (family, params, number of its data set), all fitted together.
 
-    With ``weight_col`` the weights reach the classifier only, not the binning."""
-    n = data.count()
-    stages = [*feature_stages(), make_classifier(family, p, n, weight_col=weight_col)]
-    return Pipeline(stages=stages).fit(data)
+    ``weight_col`` reaches the classifiers only, not the binning."""
+    data = [cut_lineage(d) for d in data]
+    binnings = _together([partial(fit_binning, d) for d in data])
+    weight = F.col(weight_col) if weight_col else None
+    rows = cut_lineage(reduce(DataFrame.unionByName, [
+        training_rows(d, b, view, weight) for view, (d, b) in enumerate(zip(data, binnings))]))
+    models = _fitted_points(rows, points, {view: woe_cuts(b) for view, b in enumerate(binnings)})
+    return [PipelineModel([binnings[view], Classifier.of(model, binnings[view].output_cols())])
+            for model, (_, _, view) in zip(models, points)]
+
+
+def fit_pipeline(data: DataFrame, family: str, p: dict, weight_col: str | None = None) -> PipelineModel:
+    return fit_pipelines([data], [(family, p, 0)], weight_col)[0]
 
 
 def _fingerprint(spark: SparkSession, path: str) -> str:
@@ -241,37 +222,29 @@ def _fingerprint(spark: SparkSession, path: str) -> str:
     return ";".join(sorted(parts))
 
 
-def model_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the saved lead models for one data set, under the shared
-    checkpoint folder, keyed by the data path and a fingerprint of the lead
-    table, so a changed table never reuses an older search."""
-    from ..sources.tables import table_path
-    ident = data_dir.rstrip("/") + "|" + _fingerprint(spark, table_path(data_dir, "leads"))
-    key = hashlib.sha1(ident.encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/riskscope-lead-models/{key}"
+def model_root(spark: SparkSession, data_dir: str, points: list[tuple[str, str, dict]] | None = None,
+               seed: int = 42, k: int = 3) -> str:
+    """Folder of one saved search under the shared checkpoint folder.
 
-
-def run_search(spark: SparkSession, data_dir: str, seed: int = 42, parallelism: int = 4,
-               save: bool = True, points: list[tuple[str, str, dict]] | None = None) -> DataFrame:
-    """Search: split, cross-validate, refit the best point on the 80% part
-    and save it with the search results.  ``points`` defaults to the full
-    80-point grid."""
-    split = ld.model_split(spark, data_dir, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train80 = split.where(F.col("part") == "train")
-        points = points or grid_points()
-        results = cross_validate(train80, points, seed=seed, parallelism=parallelism)
-        results = spark.createDataFrame(results.collect(), results.schema)
-        gid, fam, _ = best_point(results)
-        best = fit_pipeline(train80, fam, points[gid][2])
-        if save:
-            root = model_root(spark, data_dir)
-            best.write().overwrite().save(f"{root}/best_pipeline")
-            results.coalesce(1).write.mode("overwrite").parquet(f"{root}/search_results")
-            spark.createDataFrame([(json.dumps({"grid_id": gid, "family": fam, "params": points[gid][2]}),)],
-                                  "value string").coalesce(1).write.mode("overwrite").text(f"{root}/best_point")
-    finally:
-        split.unpersist()
+    Its name stands for the data path, the files of the lead table, the grid,
+    the seed and the folds, so no other search is ever taken for this one."""
+    from ..sources.tables import table_path
+    ident = json.dumps([data_dir.rstrip("/"), _fingerprint(spark, table_path(data_dir, "leads")),
+                        [p[:2] for p in points or grid_points()], seed, k])
+    return f"{checkpoint_root(spark)}/riskscope-lead-models/{hashlib.sha1(ident.encode()).hexdigest()[:16]}"
+
+
+def run_search(spark: SparkSession, data_dir: str, seed: int = 42, k: int = 3,
+               points: list[tuple[str, str, dict]] | None = None) -> DataFrame:
+    """Split, cross-validate, refit the best point on the 80% part and save
+    it, then the results.  ``points`` defaults to the full 80-point grid."""
+    train80 = cut_lineage(ld.model_split(spark, data_dir, seed).where(F.col("part") == "train"))
+    points = points or grid_points()
+    results = cut_lineage(cross_validate(train80, points, k, seed).coalesce(1))
+    gid, fam, _ = best_point(results)
+    root = model_root(spark, data_dir, points, seed, k)
+    fit_pipeline(train80, fam, points[gid][2]).write().overwrite().save(f"{root}/best_pipeline")
+    results.write.mode("overwrite").parquet(f"{root}/search_results")
     return results
 
 

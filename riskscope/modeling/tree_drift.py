@@ -1,74 +1,60 @@
-"""Drift importance of a fitted MLlib forest.
+"""Drift importance of a fitted forest.
 
-Both populations are routed through every tree, level by level: rows are
-first reduced to distinct (encoded feature vector, population) counts, and
-each level is one join with the table of split nodes (trees x nodes, bounded
-by the forest size, read from the saved model's node data).  Per split node,
-with s1, s2 the shares of each population reaching it and l1, l2 the shares
-going left, node drift = |l1/s1 - l2/s2| * (s1 + s2) / 2.
+Both populations are routed through every tree in one pass; each batch of rows
+sends on only how many of them reach each node.  Per split node, with s1, s2
+the shares of each population reaching it and l1, l2 the shares going left,
+node drift = |l1/s1 - l2/s2| * (s1 + s2) / 2.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from ..session import remove_scratch, scratch_path, spread_for_expansion
-
-
-def forest_nodes(spark: SparkSession, forest_model) -> DataFrame:
-    """(tree, node, left, right, feature, threshold) of every node of a saved
-    forest; leaves have left = -1.  Continuous splits send x <= threshold left."""
-    path = scratch_path(spark, "forest-nodes")
-    forest_model.write().overwrite().save(path)
-    data = spark.read.parquet(f"{path}/data")
-    rows = data.select(F.col("treeID").alias("tree"), F.col("nodeData.id").alias("node"),
-                       F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"),
-                       F.col("nodeData.split.featureIndex").alias("feature"),
-                       F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold"))
-    # the node table is sized by the forest: hold it in the session and drop the saved copy
-    nodes = spark.createDataFrame(rows.collect(), rows.schema)
-    remove_scratch(spark, path)
-    return nodes
-
-
-def node_flows(spark: SparkSession, forest_model, rows: DataFrame, features_col: str, pop_col: str,
-               max_depth: int) -> DataFrame:
-    """Rows reaching and going left at every split node, per population."""
-    nodes = forest_nodes(spark, forest_model).persist()
-    splits = nodes.where(F.col("left") >= 0)
-    trees = nodes.select("tree").distinct()
-    vecs = (rows.select(vector_to_array(features_col).alias("x"), F.col(pop_col).alias("pop"))
-            .groupBy("x", "pop").agg(F.count(F.lit(1)).alias("n")))
-    # every distinct vector starts at the root of every tree; the tree list is bounded by the forest size
-    vecs = spread_for_expansion(vecs, forest_model.getNumTrees * (max_depth + 1))
-    at = vecs.crossJoin(F.broadcast(trees)).withColumn("node", F.lit(0))
-    flows = []
-    for _ in range(max_depth + 1):
-        step = at.join(F.broadcast(splits), ["tree", "node"], "inner")
-        go_left = F.element_at("x", F.col("feature") + 1) <= F.col("threshold")
-        step = step.withColumn("go_left", go_left)
-        flows.append(step.groupBy("tree", "node", "feature", "pop").agg(
-            F.sum("n").alias("reach"), F.sum(F.when(F.col("go_left"), F.col("n")).otherwise(0)).alias("left_n")))
-        at = step.select("x", "pop", "n", "tree",
-                         F.when(F.col("go_left"), F.col("left")).otherwise(F.col("right")).alias("node"))
-    out = flows[0]
-    for f in flows[1:]:
-        out = out.unionByName(f)
-    nodes.unpersist()
-    return out
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def drift_importance(flows: DataFrame, totals: dict[int, int], n_trees: int, names: list[str]) -> DataFrame:
-    spark = flows.sparkSession
-    piv = flows.groupBy("tree", "node", "feature").agg(
-        *[F.sum(F.when(F.col("pop") == p, F.col(c)).otherwise(0)).alias(f"{c}{p}")
-          for p in (1, 2) for c in ("reach", "left_n")])
-    s1, s2 = F.col("reach1") / totals.get(1, 1), F.col("reach2") / totals.get(2, 1)
-    l1, l2 = F.col("left_n1") / totals.get(1, 1), F.col("left_n2") / totals.get(2, 1)
-    drift = F.when((s1 > 0) & (s2 > 0), F.abs(l1 / s1 - l2 / s2) * (s1 + s2) / 2).otherwise(F.lit(0.0))
-    per = piv.groupBy("feature").agg((F.sum(drift) / n_trees).alias("drift_importance"))
-    names_df = spark.createDataFrame(list(enumerate(names)), "feature int, name string")
-    return names_df.join(per, "feature", "left").select(
-        F.col("name").alias("feature"), F.coalesce("drift_importance", F.lit(0.0)).alias("drift_importance"))
+from .trees import Trees
+
+
+def _reached(trees: Trees, x: np.ndarray) -> np.ndarray:
+    """Rows that pass or end at each node, tree by node."""
+    tree_count, nodes = trees.feature.shape
+    ends = np.concatenate([trees.leaves(x[i:i + 2048]) for i in range(0, len(x), 2048)])
+    counts = np.bincount((np.arange(tree_count) * nodes + ends).ravel(), minlength=tree_count * nodes).reshape(tree_count, nodes)
+    for node in range(nodes - 1, 0, -1):
+        counts[:, (node - 1) // 2] += counts[:, node]
+    return counts
+
+
+def node_flows(trees: Trees, rows: DataFrame, features_col: str, pop_col: str) -> DataFrame:
+    """(pop, tree, node, n): rows of each population (1 or 2) reaching every node that any row reaches."""
+
+    def flow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pops, x = batch.column(0).to_numpy(), batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
+            for pop in np.unique(pops):
+                counts = _reached(trees, x[pops == pop])
+                tree, node = np.nonzero(counts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(tree), pop), pa.int32()), pa.array(tree), pa.array(node), pa.array(counts[tree, node])],
+                    ["pop", "tree", "node", "n"])
+
+    flows = rows.select(F.col(pop_col).cast("int").alias("pop"), features_col).mapInArrow(flow, "pop int, tree long, node long, n long")
+    return flows.groupBy("pop", "tree", "node").agg(F.sum("n").alias("n"))
+
+
+def drift_importance(trees: Trees, flows: DataFrame, names: list[str]) -> DataFrame:
+    """(feature, drift_importance): node drifts summed by split feature, per tree.  ``flows`` is as large as the forest."""
+    n = np.zeros((3, *trees.feature.shape))
+    for r in flows.collect():
+        n[r["pop"], r["tree"], r["node"]] = r["n"]
+    totals = np.maximum(n[:, 0, 0], 1)
+    drift = np.zeros(len(names))
+    for tree, node in zip(*np.nonzero(trees.feature >= 0)):
+        (s1, s2), (l1, l2) = (n[1:, tree, i] / totals[1:] for i in (node, 2 * node + 1))
+        if s1 > 0 and s2 > 0:
+            drift[trees.feature[tree, node]] += abs(l1 / s1 - l2 / s2) * (s1 + s2) / 2
+    return flows.sparkSession.createDataFrame(
+        [(name, float(d)) for name, d in zip(names, drift / len(trees.feature))], "feature string, drift_importance double")

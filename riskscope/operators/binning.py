@@ -195,6 +195,17 @@ def woe_expr(vb: ob.VariableBins, idx: Column) -> Column:
     return F.coalesce(m[idx], F.lit(0.0))
 
 
+def woe_of_column(vb: ob.VariableBins, column: str) -> Column:
+    """WoE of a numeric column under its fitted bins; null gives 0.
+
+    One SQL text per column: a large binning holds hundreds of literals, and
+    making each of them a Column takes longer than the plan itself."""
+    name = "`" + column.replace("`", "``") + "`"
+    woes = ob.woe_values(vb) or [0.0]
+    steps = "".join(f" WHEN {name} >= {float(e)!r}D THEN {float(w)!r}D" for e, w in reversed([*zip(vb.splits, woes[1:])]))
+    return F.expr(f"CASE WHEN {name} IS NULL THEN 0.0D{steps} ELSE {float(woes[0])!r}D END")
+
+
 # ------------------------------------------------------------ ML stages
 class _WoeParams(Params):
     inputCols = Param(Params._dummy(), "inputCols", "numeric features", TypeConverters.toListString)
@@ -258,5 +269,6 @@ class WoeBinningModel(Model, _WoeParams, DefaultParamsReadable, DefaultParamsWri
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         suffix = self.getOrDefault(self.outputSuffix)
-        cols = {f"{v}{suffix}": woe_expr(vb, bin_index_expr(vb, F.col(v))) for v, vb in self.bins().items()}
+        cols = {f"{v}{suffix}": woe_of_column(vb, v) if vb.dtype == "numerical" else woe_expr(vb, bin_index_expr(vb, F.col(v)))
+                for v, vb in self.bins().items()}
         return dataset.withColumns(cols)

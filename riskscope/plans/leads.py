@@ -4,23 +4,26 @@ curve, importances, coefficients, attributions and drift reweighting)."""
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.special import normal_two_sided_p
 from ..modeling import lead_data as ld
 from ..modeling import search
+from ..modeling.fitting import Classifier, Fit, fit_all
+from ..modeling.trees import Trees
 from ..operators import binning as bn
 from ..operators import ranking
 from ..operators.drift import numeric_drift
-from ..operators.ordered import exact_quantiles
+from ..operators.ordered import exact_quantiles, running_totals
+from ..session import cut_lineage
 from ..sources.sinks import write_csv
 from ..sources.tables import LEAD_FLAGS, read_table
 from .binning_reports import summary_rows
@@ -109,15 +112,11 @@ def lead_scorecard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ model search
-def lead_model_search(spark: SparkSession, data_dir: str, parallelism: int = 4,
-                      refresh: bool = False) -> DataFrame:
+def lead_model_search(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
     """Cross-validated metrics of the 80 grid points; the best point is
     refitted on the 80% part and saved with the results.  A search already
     saved for the same lead table is reused unless ``refresh``."""
-    if refresh:
-        res = search.run_search(spark, data_dir, parallelism=parallelism)
-    else:
-        res, _ = search.load_search(spark, data_dir)
+    res = search.run_search(spark, data_dir) if refresh else search.load_search(spark, data_dir)[0]
     return res.drop("grid_id")
 
 
@@ -127,7 +126,7 @@ def lead_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    return model.transform(df).withColumn("probability_1", search.probability_col(df))
+    return model.transform(df).withColumnRenamed("probability", "probability_1")
 
 
 def lead_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,34 +198,24 @@ def lead_learning_curve(spark: SparkSession, data_dir: str, seed: int = 42) -> D
     """Best grid point refitted on nested shares of the 80% part, scored on the 20% part."""
     results, _ = search.load_search(spark, data_dir)
     fam, params = _best(results)
-    split = ld.model_split(spark, data_dir, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    train = ld.ranked(split.where(F.col("part") == "train"), [], "lead_id", f"{seed}:curve")
+    split = cut_lineage(ld.model_split(spark, data_dir, seed))
+    train = cut_lineage(ld.ranked(split.where(F.col("part") == "train"), [], "lead_id", f"{seed}:curve"))
     test = split.where(F.col("part") == "test")
-    out = []
-    try:
-        n = train.select("group_rows").first()["group_rows"]
-        for i in range(1, 11):
-            share = i / 10
-            take = n if i == 10 else math.floor(share * n)
-            model = search.fit_pipeline(train.where(F.col("rank") <= take), fam, params)
-            pred = _score(model, test).select(F.lit(share).alias("share"), F.col(ld.TARGET).alias("y"),
-                                              F.col("probability_1").alias("p"))
-            m = search.classification_metrics(pred, ["share"])
-            per_class = pred.withColumn("hat", (F.col("p") > 0.5).cast("int"))
-            macro = per_class.agg(*[
-                F.count_if((F.col("hat") == c) & (F.col("y") == c)).alias(f"tp{c}") for c in (0, 1)],
-                *[F.count_if(F.col("hat") == c).alias(f"pp{c}") for c in (0, 1)],
-                *[F.count_if(F.col("y") == c).alias(f"s{c}") for c in (0, 1)]).first()
-            f1s = []
-            for c in (0, 1):
-                p = macro[f"tp{c}"] / macro[f"pp{c}"] if macro[f"pp{c}"] else 0.0
-                r = macro[f"tp{c}"] / macro[f"s{c}"] if macro[f"s{c}"] else 0.0
-                f1s.append(2 * p * r / (p + r) if p + r else 0.0)
-            row = m.first()
-            out.append((share, int(take), row["auc"], row["accuracy"], sum(f1s) / 2))
-    finally:
-        split.unpersist()
-    return spark.createDataFrame(out, "share double, train_rows long, auc double, accuracy double, macro_f1 double")
+    n = train.count()
+    takes = [i * n // 10 for i in range(1, 11)]
+    models = search.fit_pipelines([train.where(F.col("rank") <= take) for take in takes], [(fam, params, i) for i in range(10)])
+    scored = cut_lineage(reduce(DataFrame.unionByName, [
+        _score(m, test).select(F.lit(i).alias("i"), F.col(ld.TARGET).alias("y"), F.col("probability_1").alias("p"))
+        for i, m in enumerate(models)]))
+    hat = (F.col("p") > 0.5).cast("int")
+
+    def f1(c: int) -> F.Column:  # 2 * hits / (predicted + actual) is 0 without hits
+        return F.coalesce(2 * F.count_if((hat == c) & (F.col("y") == c)) / F.nullif(F.count_if(hat == c) + F.count_if(F.col("y") == c), F.lit(0)), F.lit(0.0))
+
+    macro = scored.groupBy("i").agg(((f1(0) + f1(1)) / 2).alias("macro_f1"))
+    shares = spark.createDataFrame([(i, (i + 1) / 10, take) for i, take in enumerate(takes)], "i int, share double, train_rows long")
+    return (shares.join(search.classification_metrics(scored, ["i"]), "i").join(macro, "i")
+            .select("share", "train_rows", "auc", "accuracy", "macro_f1"))
 
 
 def lead_feature_importance(spark: SparkSession, data_dir: str, top_k: int | None = None) -> DataFrame:
@@ -234,13 +223,10 @@ def lead_feature_importance(spark: SparkSession, data_dir: str, top_k: int | Non
     refitted on the 80% part, normalised to sum 1 per family."""
     results, _ = search.load_search(spark, data_dir)
     train = ld.model_split(spark, data_dir).where(F.col("part") == "train")
-    rows = []
-    for family, label in (("forest", "forest"), ("boosted", "boosted")):
-        fam, params = _best(results, family)
-        model = search.fit_pipeline(train, fam, params)
-        imp = model.stages[-1].featureImportances.toArray()
-        total = float(imp.sum()) or 1.0
-        rows += [(label, f, float(v) / total) for f, v in zip(ld.FEATURES, imp)]
+    families = ["forest", "boosted"]
+    models = search.fit_pipelines([train], [(*_best(results, family), 0) for family in families])
+    rows = [(family, f, float(v)) for family, m in zip(families, models)
+            for f, v in zip(ld.FEATURES, m.stages[-1].model().importance(len(ld.FEATURES)))]
     df = spark.createDataFrame(rows, "model_family string, feature string, importance double")
     w = Window.partitionBy("model_family").orderBy(F.col("importance").desc(), F.col("feature"))
     out = df.withColumn("rank", F.row_number().over(w))
@@ -248,24 +234,16 @@ def lead_feature_importance(spark: SparkSession, data_dir: str, top_k: int | Non
 
 
 # ------------------------------------------------------------ coefficients and attributions
-def _woe_parts(spark: SparkSession, data_dir: str):
-    """WoE-encoded training and test parts with the binning fitted on training."""
-    split = ld.model_split(spark, data_dir)
-    train = split.where(F.col("part") == "train")
-    test = split.where(F.col("part") == "test")
-    stages = search.feature_stages()
-    binner = stages[0].fit(train)
-    asm = stages[1]
-    return asm.transform(binner.transform(train)), asm.transform(binner.transform(test))
-
-
-def fit_lead_logistic(spark: SparkSession, data_dir: str, C: float = 1.0):
-    train_x, test_x = _woe_parts(spark, data_dir)
-    train_x = train_x.persist(StorageLevel.MEMORY_AND_DISK)
-    n = train_x.count()
-    model = LogisticRegression(featuresCol="features", labelCol=ld.TARGET, regParam=1.0 / (C * n),
-                               elasticNetParam=0.0, standardization=False, maxIter=100).fit(train_x)
-    return model, train_x, test_x
+def fit_lead_logistic(spark: SparkSession, data_dir: str, C: float = 1.0) -> tuple[np.ndarray, DataFrame, DataFrame]:
+    """Coefficients (intercept last) of an L2 logistic model on the encoded
+    training part, and both parts as (lead_id, x) encoded by its binning."""
+    split = cut_lineage(ld.model_split(spark, data_dir))
+    train, test = (split.where(F.col("part") == part) for part in ("train", "test"))
+    binning = search.fit_binning(train)
+    coefficients, = fit_all(search.training_rows(train, binning),
+                            [Fit(0, "logistic", {"l1": 0.0, "l2": 1 / C}, search.woe_cuts(binning))])
+    parts = [binning.transform(part).select("lead_id", F.array(*binning.output_cols()).alias("x")) for part in (train, test)]
+    return coefficients, *parts
 
 
 def gram_matrix(df: DataFrame, x_col: str, weight: F.Column, k: int) -> np.ndarray:
@@ -282,16 +260,16 @@ def gram_matrix(df: DataFrame, x_col: str, weight: F.Column, k: int) -> np.ndarr
     return g
 
 
-def coefficient_table(spark: SparkSession, model, xs: DataFrame, names: list[str],
+def coefficient_table(spark: SparkSession, coefficients: np.ndarray, xs: DataFrame, names: list[str],
                       include_intercept: bool = False) -> DataFrame:
     """Coefficient, standard error, z and two-sided p-value per input of a
     fitted logistic model, by descending coefficient, then the intercept.
+    ``coefficients`` has the intercept last.
 
     ``xs`` holds the training inputs as an array column ``x``.  Information
     is sum x x' / (2 (1 + cosh margin)) over the inputs (plus the intercept
     column when asked); the penalty is ignored in the errors."""
-    coef = model.coefficients.toArray()
-    b0 = float(model.intercept)
+    coef, b0 = coefficients[:-1], float(coefficients[-1])
     k = len(coef)
     weights = [float(c) for c in coef]
     if include_intercept:
@@ -318,13 +296,8 @@ def coefficient_table(spark: SparkSession, model, xs: DataFrame, names: list[str
 def lead_logistic_scorecard(spark: SparkSession, data_dir: str, C: float = 1.0,
                             include_intercept: bool = False) -> DataFrame:
     """Coefficient table of an L2 logistic model on the WoE-encoded training part."""
-    from pyspark.ml.functions import vector_to_array
-    model, train_x, _ = fit_lead_logistic(spark, data_dir, C)
-    xs = train_x.select(vector_to_array("features").alias("x"))
-    out = spark.createDataFrame(coefficient_table(spark, model, xs, ld.FEATURES, include_intercept).collect(),
-                                "feature string, coef double, std_error double, z double, p_value double")
-    train_x.unpersist()
-    return out
+    coefficients, train_x, _ = fit_lead_logistic(spark, data_dir, C)
+    return coefficient_table(spark, coefficients, train_x, ld.FEATURES, include_intercept)
 
 
 def stacked_scorecard(spark: SparkSession, data_dir: str, C: float = 1.0, k: int = 3,
@@ -334,58 +307,36 @@ def stacked_scorecard(spark: SparkSession, data_dir: str, C: float = 1.0, k: int
     points on the 80% part (each base pipeline refitted per fold)."""
     results, _ = search.load_search(spark, data_dir)
     train = ld.model_split(spark, data_dir, seed).where(F.col("part") == "train")
-    folded = ld.fold_assign(train, "lead_id", k, f"{seed}:stack").persist(StorageLevel.MEMORY_AND_DISK)
+    folded = cut_lineage(ld.fold_assign(train, "lead_id", k, f"{seed}:stack"))
     families = list(search.FAMILIES)
-    oof = None
-    for fam in families:
-        fam_, params = _best(results, fam)
-        parts = []
-        for f in range(k):
-            model = search.fit_pipeline(folded.where(F.col("fold") != f), fam_, params)
-            parts.append(_score(model, folded.where(F.col("fold") == f))
-                         .select("lead_id", F.col("probability_1").alias(f"p_{fam}")))
-        col = parts[0]
-        for p in parts[1:]:
-            col = col.unionByName(p)
-        oof = col if oof is None else oof.join(col, "lead_id")
-    data = oof.join(folded.select("lead_id", ld.TARGET), "lead_id")
-    data = VectorAssembler(inputCols=[f"p_{f}" for f in families], outputCol="features").transform(data)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    n = data.count()
-    meta = LogisticRegression(featuresCol="features", labelCol=ld.TARGET, regParam=1.0 / (C * n),
-                              elasticNetParam=0.0, standardization=False, maxIter=100).fit(data)
-    from pyspark.ml.functions import vector_to_array
-    xs = data.select(vector_to_array("features").alias("x"))
-    out = spark.createDataFrame(coefficient_table(spark, meta, xs, [f"p_{f}" for f in families]).collect(),
-                                "feature string, coef double, std_error double, z double, p_value double")
-    data.unpersist()
-    folded.unpersist()
-    return out
-
-
-def _attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(lead_id, feature, value, attribution) for the test part."""
-    from pyspark.ml.functions import vector_to_array
-    model, train_x, test_x = fit_lead_logistic(spark, data_dir)
-    coef = model.coefficients.toArray()
-    means = train_x.select(vector_to_array("features").alias("x")).agg(
-        *[F.avg(F.col("x")[i]).alias(f"m{i}") for i in range(len(coef))]).first()
-    train_x.unpersist()
-    xs = test_x.select("lead_id", vector_to_array("features").alias("x"))
-    structs = [F.struct(F.lit(f).alias("feature"), F.col("x")[i].alias("value"),
-                        (F.lit(float(coef[i])) * (F.col("x")[i] - F.lit(float(means[f"m{i}"])))).alias("attribution"))
-               for i, f in enumerate(ld.FEATURES)]
-    return xs.select("lead_id", F.inline(F.array(*structs)))
+    points = [(*_best(results, family), f) for f in range(k) for family in families]
+    models = search.fit_pipelines([folded.where(F.col("fold") != f) for f in range(k)], points)
+    parts = []
+    for f in range(k):
+        data = folded.where(F.col("fold") == f)
+        for family, model in zip(families, models[f * len(families):]):
+            data = _score(model, data).withColumnRenamed("probability_1", f"p_{family}").select(*data.columns, f"p_{family}")
+        parts.append(data)
+    rows = cut_lineage(reduce(DataFrame.unionByName, parts).select(
+        F.lit(0).alias("view"), F.xxhash64("lead_id").alias("id"), F.col(ld.TARGET).alias("y"), F.lit(1.0).alias("weight"),
+        F.array(*[f"p_{f}" for f in families]).alias("x")))
+    coefficients, = fit_all(rows, [Fit(0, "logistic", {"l1": 0.0, "l2": 1 / C}, [np.zeros(0)] * len(families))])
+    return coefficient_table(spark, coefficients, rows, [f"p_{f}" for f in families])
 
 
 def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per test lead and feature: coef * (encoded value - training mean), in log-odds."""
-    return _attributions(spark, data_dir)
+    coefficients, train_x, test_x = fit_lead_logistic(spark, data_dir)
+    means = train_x.agg(*[F.avg(F.col("x")[i]) for i in range(len(ld.FEATURES))]).first()
+    structs = [F.struct(F.lit(f).alias("feature"), F.col("x")[i].alias("value"),
+                        (F.lit(float(coefficients[i])) * (F.col("x")[i] - F.lit(means[i]))).alias("attribution"))
+               for i, f in enumerate(ld.FEATURES)]
+    return test_x.select("lead_id", F.inline(F.array(*structs)))
 
 
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear attributions of the test leads, ranked by mean absolute value."""
-    return summarize_attributions(_attributions(spark, data_dir))
+    return summarize_attributions(linear_attribution(spark, data_dir))
 
 
 def summarize_attributions(att: DataFrame) -> DataFrame:
@@ -404,7 +355,7 @@ def summarize_attributions(att: DataFrame) -> DataFrame:
 def attribution_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribution against quartile bins of each feature's encoded value, and
     the other feature whose value correlates most with it within bins."""
-    att = _attributions(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    att = linear_attribution(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     edges = {r["feature"]: [] for r in att.select("feature").distinct().collect()}
     q = exact_quantiles(att, ["feature"], "value", [0.25, 0.5, 0.75]).collect()
     tmp: dict[str, list] = {}
@@ -436,16 +387,19 @@ def attribution_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
         "feature", "bin_index", "rows", "mean_value", "mean_attribution", "interacting_feature")
 
 
-def _boosted_parts(spark: SparkSession, data_dir: str, seed: int = 42):
+def _boosted_parts(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[Trees, DataFrame]:
     """The best boosted grid point refitted on the 80% part, and the encoded
     test part (lead_id, features)."""
     results, _ = search.load_search(spark, data_dir)
-    fam, params = _best(results, "boosted")
-    split = ld.model_split(spark, data_dir, seed)
-    model = search.fit_pipeline(split.where(F.col("part") == "train"), fam, params)
-    prep = PipelineModel(stages=model.stages[:-1])
-    rows = prep.transform(split.where(F.col("part") == "test")).select("lead_id", "features")
-    return model, rows
+    split = cut_lineage(ld.model_split(spark, data_dir, seed))
+    model = search.fit_pipeline(split.where(F.col("part") == "train"), *_best(results, "boosted"))
+    return model.stages[-1].model(), _encoded(model, split.where(F.col("part") == "test")).select("lead_id", "features")
+
+
+def _encoded(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """``df`` with the inputs of the pipeline's classifier as an array ``features``."""
+    binning, classifier = model.stages
+    return binning.transform(df).withColumn("features", classifier.features())
 
 
 def tree_attribution(spark: SparkSession, data_dir: str, method: str = "exact") -> DataFrame:
@@ -454,8 +408,8 @@ def tree_attribution(spark: SparkSession, data_dir: str, method: str = "exact")
     each path (``method="path"``: change in node mean at each split on the
     lead's path).  Attributions plus the expected margin equal the margin."""
     from ..modeling import attribution
-    model, rows = _boosted_parts(spark, data_dir)
-    return attribution.tree_shapley(spark, model.stages[-1], rows, "lead_id", "features", ld.FEATURES, method)
+    trees, rows = _boosted_parts(spark, data_dir)
+    return attribution.tree_shapley(spark, trees, rows, "lead_id", "features", ld.FEATURES, method)
 
 
 def forest_attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -464,11 +418,9 @@ def forest_attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     summarised per feature (mean absolute value, spread, rank)."""
     from ..modeling import attribution
     results, _ = search.load_search(spark, data_dir)
-    fam, params = _best(results, "forest")
-    train = ld.model_split(spark, data_dir).where(F.col("part") == "train")
-    model = search.fit_pipeline(train, fam, params)
-    rows = PipelineModel(stages=model.stages[:-1]).transform(train).select("lead_id", "features")
-    att = attribution.tree_shapley(spark, model.stages[-1], rows, "lead_id", "features", ld.FEATURES)
+    train = cut_lineage(ld.model_split(spark, data_dir).where(F.col("part") == "train"))
+    model = search.fit_pipeline(train, *_best(results, "forest"))
+    att = attribution.tree_shapley(spark, model.stages[-1].model(), _encoded(model, train), "lead_id", "features", ld.FEATURES)
     return summarize_attributions(att)
 
 
@@ -520,22 +472,23 @@ def lead_drift_reweighting(spark: SparkSession, data_dir: str, max_ratio: float
     total = both.count()
     balance = counts.select("is_ref", (F.lit(total) / (2.0 * F.col("n"))).alias("w"))
     both = ld.fold_assign(both.join(F.broadcast(balance), "is_ref"), "lead_id", k, seed)
-    both = both.persist(StorageLevel.MEMORY_AND_DISK)
-    imputed = [f"{c}__imp" for c in feats]
-    outs = []
-    for f in range(k):
-        tr = both.where(F.col("fold") != f)
-        te = both.where((F.col("fold") == f) & (F.col("is_ref") == 0))
-        imp = Imputer(inputCols=feats, outputCols=imputed, strategy="mean").fit(tr)
-        asm = VectorAssembler(inputCols=imputed, outputCol="features")
-        lr = LogisticRegression(featuresCol="features", labelCol="is_ref", weightCol="w",
-                                regParam=1e-4, standardization=True, maxIter=100)
-        model = lr.fit(asm.transform(imp.transform(tr)))
-        pred = model.transform(asm.transform(imp.transform(te)))
-        outs.append(pred.select("lead_id", search.probability_col(pred).alias("p")))
-    scored = outs[0]
-    for o in outs[1:]:
-        scored = scored.unionByName(o)
+    both = cut_lineage(both)
+    views = []
+    for f in range(k):  # a missing value sits at the mean, 0
+        m = both.where(F.col("fold") != f).agg(*[g(c) for c in feats for g in (F.avg, F.stddev_pop)]).first()
+        scaled = [F.coalesce((F.col(c) - F.lit(m[2 * i])) / F.lit(m[2 * i + 1] or None), F.lit(0.0)) for i, c in enumerate(feats)]
+        views.append(both.select("lead_id", "is_ref", "fold", F.lit(f).alias("view"), F.xxhash64("lead_id").alias("id"),
+                                 F.col("is_ref").alias("y"), F.when(F.col("fold") != f, F.col("w")).otherwise(0.0).alias("weight"),
+                                 F.array(*scaled).alias("x")))
+    rows = cut_lineage(reduce(DataFrame.unionByName, views))
+    penalty = {"l1": 0.0, "l2": 1e-4 * total * (k - 1) / k}
+    fits = fit_all(rows, [Fit(f, "logistic", penalty, [np.zeros(0)] * len(feats)) for f in range(k)])
+    columns = [f"x{i}" for i in range(len(feats))]
+    own = rows.where((F.col("is_ref") == 0) & (F.col("fold") == F.col("view"))).select(
+        "lead_id", "view", *[F.col("x")[i].alias(c) for i, c in enumerate(columns)])
+    scored = reduce(DataFrame.unionByName, [
+        Classifier.of(fit, columns).transform(own.where(F.col("view") == f)).select("lead_id", F.col("probability").alias("p"))
+        for f, fit in enumerate(fits)])
     odds = F.col("p") / (1 - F.col("p"))
     clipped = scored.select("lead_id", F.least(F.greatest(odds, F.lit(1.0 / max_ratio)), F.lit(max_ratio)).alias("r"))
     mean = clipped.agg(F.avg("r").alias("m"))
@@ -548,25 +501,26 @@ def lead_reweighting_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     leads, unweighted and weighted, and validation AUC / Brier of the best
     point refitted with and without the weights (weights reach the model only)."""
     results, model = search.load_search(spark, data_dir)
-    fam, params = _best(results)
-    weights = lead_drift_reweighting(spark, data_dir)
+    weights = cut_lineage(lead_drift_reweighting(spark, data_dir))
     leads = ld.distinct_leads(spark, data_dir)
-    split = ld.model_split(spark, data_dir)
-    train = split.where(F.col("part") == "train").join(weights, "lead_id", "left").fillna({"sample_weight": 1.0})
+    split = cut_lineage(ld.model_split(spark, data_dir))
+    train = split.where(F.col("part") == "train").join(weights, "lead_id")
     test = split.where(F.col("part") == "test")
-    rows = []
     src = _score(model, train).select(F.lit(1).alias("population"), F.col("probability_1").alias("p"),
                                       "sample_weight")
     ref = _score(model, leads.where(F.col("b_was_contacted") == 0)).select(
         F.lit(2).alias("population"), F.col("probability_1").alias("p"), F.lit(1.0).alias("sample_weight"))
-    pops = src.unionByName(ref)
+    pops = cut_lineage(src.unionByName(ref))
+    rows = []
     for label, wcol in (("unweighted", None), ("weighted", "sample_weight")):
         d = numeric_drift(pops, [], "p", "population", wcol).first()
         rows += [(label, "prediction_" + s, d[s]) for s in ("mean_difference", "wasserstein", "ks")]
-    for label, wcol in (("unweighted", None), ("weighted", "sample_weight")):
-        m = search.fit_pipeline(train, fam, params, weight_col=wcol)
-        pred = _score(m, test).select(F.lit(0).alias("g"), F.col(ld.TARGET).alias("y"), F.col("probability_1").alias("p"))
-        met = search.classification_metrics(pred, ["g"]).first()
+    fam, params = _best(results)
+    models = search.fit_pipelines([train.withColumn("sample_weight", F.lit(1.0)), train], [(fam, params, 0), (fam, params, 1)], "sample_weight")
+    scored = reduce(DataFrame.unionByName, [
+        _score(m, test).select(F.lit(i).alias("g"), F.col(ld.TARGET).alias("y"), F.col("probability_1").alias("p")) for i, m in enumerate(models)])
+    for met in search.classification_metrics(cut_lineage(scored), ["g"]).collect():
+        label = ("unweighted", "weighted")[met["g"]]
         rows += [(label, "validation_auc", met["auc"]), (label, "validation_brier", met["brier"])]
     return spark.createDataFrame(rows, "variant string, measure string, value double")
 
@@ -576,19 +530,13 @@ def drift_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     non-contacted leads divide at the best forest's splits."""
     from ..modeling import tree_drift
     results, _ = search.load_search(spark, data_dir)
-    fam, params = _best(results, "forest")
-    split = ld.model_split(spark, data_dir)
-    train = split.where(F.col("part") == "train")
-    model = search.fit_pipeline(train, fam, params)
-    prep = PipelineModel(stages=model.stages[:-1])
-    forest = model.stages[-1]
-    pop1 = prep.transform(train.select(*ld.FEATURES, ld.TARGET)).select("features", F.lit(1).alias("pop"))
+    train = cut_lineage(ld.model_split(spark, data_dir).where(F.col("part") == "train"))
+    model = search.fit_pipeline(train, *_best(results, "forest"))
     others = ld.distinct_leads(spark, data_dir).where(F.col("b_was_contacted") == 0)
-    pop2 = prep.transform(others).select("features", F.lit(2).alias("pop"))
-    rows = pop1.unionByName(pop2)
-    totals = {r["pop"]: r["n"] for r in rows.groupBy("pop").agg(F.count(F.lit(1)).alias("n")).collect()}
-    flows = tree_drift.node_flows(spark, forest, rows, "features", "pop", int(params["depth"]))
-    imp = tree_drift.drift_importance(flows, totals, forest.getNumTrees, ld.FEATURES)
+    rows = reduce(DataFrame.unionByName, [_encoded(model, df).select("features", F.lit(pop).alias("pop"))
+                                          for pop, df in ((1, train), (2, others))])
+    trees = model.stages[-1].model()
+    imp = tree_drift.drift_importance(trees, tree_drift.node_flows(trees, rows, "features", "pop"), ld.FEATURES)
     w = Window.orderBy(F.col("drift_importance").desc(), F.col("feature"))
     return imp.withColumn("rank", F.row_number().over(w))
 
@@ -617,33 +565,126 @@ def lead_segment_tree(spark: SparkSession, data_dir: str, max_depth: int | None
 
 def lead_pseudo_labeling(spark: SparkSession, data_dir: str, max_error: float = 0.2,
                          min_rows: int = 10) -> DataFrame:
-    """Label non-contacted leads in low-error segments with the segment's
-    majority class, add them to the training part, refit the best grid point
-    and compare validation AUC and Brier with the refit on labelled rows only."""
+    """Non-contacted leads that fall in a segment of the training leads with
+    an error of at most ``max_error`` over at least ``min_rows`` rows, labelled
+    with the segment's majority class."""
     from ..modeling import segment_tree as st
     tree, fitted, binned = _segment_tree(spark, data_dir)
     leaves = st.leaf_table(tree, tree.route(binned), ld.TARGET)
     good = leaves.where((F.col("error") <= max_error) & (F.col("rows") >= min_rows)).select(
-        F.col("leaf_id").alias("node"), F.col("majority_class").alias("pseudo"))
+        F.col("leaf_id").alias("node"), F.col("majority_class").cast("int").alias(ld.TARGET), "error")
     others = ld.distinct_leads(spark, data_dir).where(F.col("b_was_contacted") == 0)
     routed = tree.route(_binned(fitted, others, ["lead_id"]))
-    labels = routed.join(F.broadcast(good), "node").select("lead_id", "pseudo")
-    pseudo = (others.join(labels, "lead_id").withColumn(ld.TARGET, F.col("pseudo").cast("int"))
-              .drop("pseudo"))
-    split = ld.model_split(spark, data_dir)
-    train = split.where(F.col("part") == "train").drop("part")
-    test = split.where(F.col("part") == "test")
+    return routed.join(F.broadcast(good), "node").select(  # one row for each leaf
+        "lead_id", ld.TARGET, F.col("node").alias("leaf_id"), F.col("error").alias("leaf_error"))
+
+
+# ------------------------------------------------------------ strategies, early stopping and calls
+STRATEGIES = ["baseline", "reweighted", "pseudo_labelled"]
+
+
+def lead_transfer_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best grid point refitted as it is, with drift weights, and with
+    pseudo-labels, all judged on the same validation part.
+
+    The pipeline with the highest AUC (then the lowest Brier score, then the
+    order of ``STRATEGIES``) is saved for ``score_with_transfer_model``."""
     results, _ = search.load_search(spark, data_dir)
+    split = cut_lineage(ld.model_split(spark, data_dir))
+    test = split.where(F.col("part") == "test")
+    train = split.where(F.col("part") == "train").drop("part").withColumn("sample_weight", F.lit(1.0))
+    reweighted = train.drop("sample_weight").join(lead_drift_reweighting(spark, data_dir), "lead_id")
+    pseudo = ld.distinct_leads(spark, data_dir).drop(ld.TARGET).join(
+        lead_pseudo_labeling(spark, data_dir).select("lead_id", ld.TARGET), "lead_id").withColumn("sample_weight", F.lit(1.0))
+    data = [cut_lineage(d) for d in (train, reweighted, train.unionByName(pseudo))]
     fam, params = _best(results)
-    rows = []
-    for label, data in (("labelled_only", train), ("with_pseudo_labels", train.unionByName(
-            pseudo.select(*train.columns)))):
-        m = search.fit_pipeline(data, fam, params)
-        pred = _score(m, test).select(F.lit(0).alias("g"), F.col(ld.TARGET).alias("y"),
-                                      F.col("probability_1").alias("p"))
-        met = search.classification_metrics(pred, ["g"]).first()
-        rows += [(label, "validation_auc", met["auc"]), (label, "validation_brier", met["brier"])]
-    counts = pseudo.agg(F.count(F.lit(1)).alias("n"), F.sum(ld.TARGET).alias("pos")).first()
-    rows += [("with_pseudo_labels", "pseudo_labelled_rows", float(counts["n"])),
-             ("with_pseudo_labels", "pseudo_labelled_events", float(counts["pos"] or 0))]
-    return spark.createDataFrame(rows, "variant string, measure string, value double")
+    models = search.fit_pipelines(data, [(fam, params, i) for i in range(3)], "sample_weight")
+    scored = cut_lineage(reduce(DataFrame.unionByName, [
+        _score(m, test).select(F.lit(i).alias("i"), F.col(ld.TARGET).alias("y"), F.col("probability_1").alias("p"))
+        for i, m in enumerate(models)]))
+    auc = {r["i"]: r["auc"] for r in ranking.auc_by_group(scored, ["i"], "p", "y").collect()}
+    brier = {r["i"]: r["b"] for r in scored.groupBy("i").agg(F.avg((F.col("p") - F.col("y")) ** 2).alias("b")).collect()}
+
+    def quality(i: int) -> tuple:
+        return -1.0 if auc.get(i) is None else auc[i], -brier.get(i, 1.0), -i
+
+    best = max(range(3), key=quality)
+    models[best].write().overwrite().save(f"{search.model_root(spark, data_dir)}/transfer_pipeline")
+    gains = [None if auc.get(i) is None else auc[i] - auc[0] for i in range(3)]
+    return spark.createDataFrame(
+        [(name, data[i].count(), auc.get(i), brier.get(i), gains[i], i == best) for i, name in enumerate(STRATEGIES)],
+        "strategy string, train_rows long, auc double, brier double, auc_gain double, chosen boolean")
+
+
+def score_with_transfer_model(spark: SparkSession, data_dir: str, leads: DataFrame) -> DataFrame:
+    """``leads`` with the probability that the pipeline chosen by ``lead_transfer_study`` gives them."""
+    return PipelineModel.load(f"{search.model_root(spark, data_dir)}/transfer_pipeline").transform(leads)
+
+
+def _round_losses(trees: Trees, rows: DataFrame) -> DataFrame:
+    """(part, round, log_loss, auc) of a boosted model after each of its rounds; ``rows`` has part, y and features."""
+    rounds = len(trees.feature)
+
+    def margins(x: pa.Array) -> pa.Array:
+        values = x.flatten().to_numpy(zero_copy_only=False).reshape(len(x), -1) if len(x) else np.zeros((0, 1))
+        running = [trees.outputs(values[i:i + 2048]).cumsum(1) for i in range(0, len(values), 2048)]
+        flat = np.concatenate(running).ravel() if running else np.zeros(0)
+        return pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype="int32") * rounds, flat)
+
+    scored = cut_lineage(rows.select("part", "y", F.posexplode(F.arrow_udf(margins, "array<double>")("features")).alias("round", "m"))
+                         .select("part", "y", (F.col("round") + 1).alias("round"), (1 / (1 + F.exp(-F.col("m")))).alias("p")))
+    sure = F.least(F.greatest(F.when(F.col("y") == 1, F.col("p")).otherwise(1 - F.col("p")), F.lit(1e-15)), F.lit(1 - 1e-15))
+    losses = scored.groupBy("part", "round").agg(F.avg(-F.log(sure)).alias("log_loss"))
+    return losses.join(ranking.auc_by_group(scored, ["part", "round"], "p", "y").select("part", "round", "auc"), ["part", "round"], "left")
+
+
+def stopping_round(losses: list[float], patience: int) -> tuple[int, int]:
+    """(best round, last round), from 1: training ends when ``patience`` rounds in a row bring no new lowest loss."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best == patience:
+            return best + 1, i + 1
+    return best + 1, len(losses)
+
+
+def lead_boosting_early_stop(spark: SparkSession, data_dir: str, patience: int = 20) -> DataFrame:
+    """Quality of the best boosted grid point after each round, up to the round
+    at which training stops.
+
+    A round never depends on later ones, so all are grown in one fit and
+    scored in one pass from each row's running margin, and those after the
+    stop are dropped.  The model of the best round is saved."""
+    results, _ = search.load_search(spark, data_dir)
+    split = cut_lineage(ld.model_split(spark, data_dir))
+    model = search.fit_pipeline(split.where(F.col("part") == "train"), *_best(results, "boosted"))
+    trees = model.stages[-1].model()
+    rows = _encoded(model, split).select("part", F.col(ld.TARGET).alias("y"), "features")
+    found = {(r["part"], r["round"]): r for r in _round_losses(trees, rows).collect()}
+    best, last = stopping_round([found["test", i]["log_loss"] for i in range(1, len(trees.feature) + 1)], patience)
+    binning, classifier = model.stages
+    PipelineModel([binning, Classifier.of(trees.smaller(best), classifier.getOrDefault("inputCols"))]).write().overwrite().save(
+        f"{search.model_root(spark, data_dir)}/early_stopped_pipeline")
+    return spark.createDataFrame(
+        [(i, found["train", i]["auc"], found["test", i]["auc"], found["test", i]["log_loss"], i == best) for i in range(1, last + 1)],
+        "round int, train_auc double, auc double, log_loss double, is_best boolean")
+
+
+def lead_call_list(spark: SparkSession, data_dir: str, cost: float = 5.0, gain: float = 10.0,
+                   budget: int | None = None) -> DataFrame:
+    """Non-contacted leads whose probability reaches the most profitable
+    threshold of the validation leads, most promising first."""
+    threshold = lead_contact_decision(spark, data_dir, cost, gain).where("best").first()["threshold"]
+    _, model = search.load_search(spark, data_dir)
+    leads = ld.distinct_leads(spark, data_dir).where(F.col("b_was_contacted") == 0)
+    worth = _score(model, leads).where(F.col("probability_1") >= threshold).select(
+        "lead_id", F.col("probability_1").alias("probability"), (-F.col("probability_1")).alias("order"), F.lit(1).alias("one"))
+    ranked = running_totals(worth, [], "order", ["one"], tie_cols=["lead_id"]).select(
+        "lead_id", "probability", (gain * F.col("probability") - cost).alias("expected_net_gain"),
+        F.col("cum_one").cast("long").alias("call_rank"))
+    return ranked if budget is None else ranked.where(F.col("call_rank") <= budget)
+
+
+def write_call_list(spark: SparkSession, data_dir: str, out_dir: str, budget: int | None = None) -> None:
+    write_csv(lead_call_list(spark, data_dir, budget=budget), out_dir, single_file=False)

@@ -1,15 +1,12 @@
-"""Lead study jobs on the sf0.01 leads, with a reduced search (one logistic,
-one forest and one short boosted point) so the dependent reports can be
-checked."""
+"""Lead study jobs on the sf0.01 leads, with the full model search."""
 
 import os
 import shutil
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pyspark.ml.functions import vector_to_array
-
 from riskscope.modeling import attribution
 from riskscope.modeling import lead_data as ld
 from riskscope.modeling import search
@@ -18,27 +15,15 @@ from riskscope.plans import leads
 
 @pytest.fixture(scope="module")
 def lead_dir(sf001, tmp_path_factory):
-    """A private copy of the lead table, so the saved reduced search is keyed
-    apart from any search saved for the shared data."""
+    """A private copy of the lead table, so no earlier search is reused."""
     d = tmp_path_factory.mktemp("leads")
     shutil.copy(os.path.join(sf001, "leads.parquet"), d / "leads.parquet")
     return str(d)
 
 
-def _point(family, params):
-    """A grid point outside the search grid: fewer boosting rounds keep the
-    dependent reports quick to check."""
-    return family, ",".join(f"{k}={v}" for k, v in params.items()), params
-
-
 @pytest.fixture(scope="module")
 def searched(spark, lead_dir):
-    pts = search.grid_points()
-    small = [p for p in pts if p[0] == "logistic" and p[2]["penalty"] == "l2" and 1 < p[2]["C"] < 2] + \
-            [p for p in pts if p[0] == "forest" and p[2] == {"trees": 100, "depth": 2, "min_split": 2, "min_leaf": 1}] + \
-            [_point("boosted", {"rate": 0.1, "rounds": 20, "depth": 1, "subsample": 1.0})]
-    assert len(small) == 3
-    return search.run_search(spark, lead_dir, points=small)
+    return leads.lead_model_search(spark, lead_dir)
 
 
 def test_splits_keep_class_shares(spark, sf001):
@@ -65,7 +50,7 @@ def test_balanced_sample_and_standardisation(spark, sf001):
 
 
 def test_search_and_dependent_reports(spark, lead_dir, searched):
-    assert searched.count() == 3
+    assert searched.count() == 80 and searched.select("model_family", "params").distinct().count() == 80
     for r in searched.collect():
         for m in search.METRICS:
             assert 0.0 <= r[m] <= 1.0 and r[f"{m}_std"] >= 0.0
@@ -97,13 +82,12 @@ def test_segment_tree_partitions_the_rows(spark, sf001):
 
 
 def test_tree_attributions_add_up_to_the_margin(spark, lead_dir, searched):
-    model, rows = leads._boosted_parts(spark, lead_dir)
-    boosted = model.stages[-1]
-    att = attribution.tree_shapley(spark, boosted, rows, "lead_id", "features", ld.FEATURES)
-    base = attribution.expected_margin(attribution.tree_tables(
-        attribution.ensemble_node_rows(spark, boosted), list(boosted.treeWeights)))
+    trees, rows = leads._boosted_parts(spark, lead_dir)
+    att = attribution.tree_shapley(spark, trees, rows, "lead_id", "features", ld.FEATURES)
+    base = attribution.expected_margin(attribution.ensemble_tables(spark, trees))
     sums = att.groupBy("lead_id").agg(F.sum("attribution").alias("s"), F.count(F.lit(1)).alias("n"))
-    margins = boosted.transform(rows).select("lead_id", vector_to_array("rawPrediction").getItem(1).alias("m"))
+    margins = spark.createDataFrame([(r["lead_id"], float(trees.outputs(np.array([r["features"]])).sum())) for r in rows.collect()],
+                                    "lead_id long, m double")
     checked = sums.join(margins, "lead_id").collect()
     assert len(checked) == rows.count() > 0
     for r in checked:
@@ -177,6 +161,53 @@ def test_reweighting_and_pseudo_labels(spark, lead_dir, searched):
     for v in ("unweighted", "weighted"):
         assert 0.0 <= effect[(v, "validation_auc")] <= 1.0
         assert effect[(v, "prediction_ks")] >= 0.0
-    pseudo = {(r["variant"], r["measure"]): r["value"] for r in leads.lead_pseudo_labeling(spark, lead_dir).collect()}
-    assert pseudo[("with_pseudo_labels", "pseudo_labelled_rows")] >= pseudo[("with_pseudo_labels", "pseudo_labelled_events")] >= 0
-    assert 0.0 <= pseudo[("labelled_only", "validation_auc")] <= 1.0
+
+
+def test_pseudo_labels_come_from_sure_segments(spark, lead_dir):
+    leaves = {r["leaf_id"]: r for r in leads.lead_segment_tree(spark, lead_dir).collect()}
+    pseudo = leads.lead_pseudo_labeling(spark, lead_dir, max_error=0.5).collect()
+    contacted = {r["lead_id"]: r["b_was_contacted"] for r in ld.distinct_leads(spark, lead_dir).collect()}
+    assert pseudo and len({r["lead_id"] for r in pseudo}) == len(pseudo)
+    for r in pseudo:
+        leaf = leaves[r["leaf_id"]]
+        assert contacted[r["lead_id"]] == 0 and leaf["rows"] >= 10
+        assert (r[ld.TARGET], r["leaf_error"]) == (leaf["majority_class"], leaf["error"])
+
+
+def test_strategies_share_one_validation_part(spark, lead_dir, searched):
+    rows = leads.lead_transfer_study(spark, lead_dir).collect()
+    assert [r["strategy"] for r in rows] == leads.STRATEGIES and sum(r["chosen"] for r in rows) == 1
+    n = ld.model_split(spark, lead_dir).where(F.col("part") == "train").count()
+    assert [r["train_rows"] for r in rows] == [n, n, n + leads.lead_pseudo_labeling(spark, lead_dir).count()]
+    assert rows[0]["auc_gain"] == 0 and all(r["auc_gain"] == pytest.approx(r["auc"] - rows[0]["auc"]) for r in rows)
+    chosen = max(rows, key=lambda r: r["auc"])
+    assert [r["auc"] for r in rows if r["chosen"]] == [chosen["auc"]]
+    test = ld.model_split(spark, lead_dir).where(F.col("part") == "test")
+    p = [(r["probability"], r[ld.TARGET]) for r in leads.score_with_transfer_model(spark, lead_dir, test).collect()]
+    assert np.mean([(a - y) ** 2 for a, y in p]) == pytest.approx(chosen["brier"])
+
+
+def test_boosting_stops_early(spark, lead_dir, searched):
+    assert leads.stopping_round([3, 2, 2, 1, 1, 1, 0], 3) == (7, 7)
+    assert leads.stopping_round([3, 2, 2, 1, 1, 1, 1, 0], 3) == (4, 7)
+    assert leads.stopping_round([1, 2], 3) == (1, 2)
+    rows = sorted(leads.lead_boosting_early_stop(spark, lead_dir, patience=5).collect(), key=lambda r: r["round"])
+    assert [r["round"] for r in rows] == list(range(1, len(rows) + 1))
+    best, = (r["round"] for r in rows if r["is_best"])
+    assert rows[best - 1]["log_loss"] == min(r["log_loss"] for r in rows) and len(rows) in (best + 5, 100, 200)
+    trees, encoded = leads._boosted_parts(spark, lead_dir)
+    y = {r["lead_id"]: r[ld.TARGET] for r in ld.labelled_leads(spark, lead_dir).collect()}
+    data = encoded.collect()
+    p = trees.smaller(best).probability(np.array([r["features"] for r in data]))
+    assert rows[best - 1]["log_loss"] == pytest.approx(np.mean([-np.log(q if y[r["lead_id"]] else 1 - q) for q, r in zip(p, data)]))
+
+
+def test_call_list_holds_the_leads_worth_a_call(spark, lead_dir, searched):
+    threshold = leads.lead_contact_decision(spark, lead_dir).where("best").first()["threshold"]
+    contacted = {r["lead_id"]: r["b_was_contacted"] for r in ld.distinct_leads(spark, lead_dir).collect()}
+    scores = {r["lead_id"]: r["probability"] for r in leads.lead_batch_score(spark, lead_dir).collect()}
+    want = sorted((i for i, p in scores.items() if p >= threshold and not contacted[i]), key=lambda i: (-scores[i], i))
+    calls = sorted(leads.lead_call_list(spark, lead_dir).collect(), key=lambda r: r["call_rank"])
+    assert [(r["lead_id"], r["call_rank"]) for r in calls] == [(i, n + 1) for n, i in enumerate(want)]
+    assert all(r["expected_net_gain"] == pytest.approx(10 * scores[r["lead_id"]] - 5) for r in calls)
+    assert leads.lead_call_list(spark, lead_dir, budget=3).count() == 3
