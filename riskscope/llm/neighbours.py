@@ -22,12 +22,12 @@ from riskscope.session import cut_lineage
 #: Vectors that the partitions are learned from at most.
 SAMPLE_ROWS = 5_000
 GRAPH_NEIGHBOURS = 10
-#: A part for about so many vectors, up to what the sample can teach.
-PART_ROWS, MAX_PARTS = 1500, 128
+#: Parts at every table size, so that a query sends on equally many candidates; a power of 2.
+PARTS = 32
 #: Share of a query's neighbours that the visited parts should hold.
-TARGET_RECALL = 0.96
-#: Vectors and queries of a part that meet in one task; larger parts are split into a grid.
-BLOCK_ROWS, BLOCK_QUERIES = 20_000, 5_000
+TARGET_RECALL = 0.94
+#: Bytes of vectors, and queries, of a part that meet in one task; larger parts are split into a grid.
+BLOCK_BYTES, BLOCK_QUERIES = 64 << 20, 5_000
 
 
 def _graph(vectors: np.ndarray, near: int, count: int) -> np.ndarray:
@@ -83,6 +83,12 @@ class Router:
         """Parts of each vector, most probable first."""
         return np.argsort(-(_with_one(vectors) @ self.weights), axis=1, kind="stable").astype("int32")
 
+    def visits(self, vectors: np.ndarray, sizes: np.ndarray, least: int) -> list[np.ndarray]:
+        """Parts that each vector visits: the usual number, or more until they hold ``least`` rows."""
+        order = self.order(vectors)
+        enough = (sizes[order].cumsum(1) < min(least, sizes.sum())).sum(1) + 1
+        return [parts[:count] for parts, count in zip(order, np.maximum(enough, self.visited))]
+
 
 def _with_one(vectors: np.ndarray) -> np.ndarray:
     return np.hstack([vectors, np.ones((len(vectors), 1))])
@@ -138,7 +144,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     Both tables have ``id_col``, a whole number, and ``vector_col``; each vector
     but that with the query's id is a candidate.  Null ids and vectors that are null, empty,
     zero, of an unusual length, or hold a null or non-finite number take no
-    part; identical rows count once.  Returns query_id, rank (from 1), id and
+    part.  An id counts once, with its smallest vector if it has several.  Returns query_id, rank (from 1), id and
     score; ties go to the smaller id.
     """
     spark = vectors.sparkSession
@@ -151,30 +157,31 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     width = usable(vectors).groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     if width is None:
         return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
-    rows, queries = (usable(t).where(F.size("vector") == width["width"]).distinct() for t in (vectors, queries))
+    rows, queries = (usable(t).where(F.size("vector") == width["width"]).groupBy("id").agg(F.min("vector").alias("vector"))
+                     for t in (vectors, queries))
     # Of equal vectors only those with the k + 1 smallest ids can be found.
     copies = Window.partitionBy("vector").orderBy("id")
     rows = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
 
-    count = width["count"]
     sample = np.array([r["vector"] for r in rows.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").collect()])
-    parts = 1 << max(0, min(int(math.log2(MAX_PARTS)), round(math.log2(max(1, count / PART_ROWS)))))
-    router = fit_router(sample, parts, k)
-
-    def route(how_many: int):
-        @F.pandas_udf("array<int>")
-        def routed(vectors: pd.Series) -> pd.Series:
-            return pd.Series(list(router.order(np.stack(vectors.to_list()))[:, :how_many]) if len(vectors) else [], dtype="object")
+    router = fit_router(sample, PARTS, k)
 
-        return routed("vector")
+    def routed(route):
+        return F.pandas_udf(lambda vectors: pd.Series(route(np.stack(vectors.to_list())) if len(vectors) else [], dtype="object"), "array<int>")
 
-    filed = cut_lineage(rows.withColumn("part", F.element_at(route(1), 1)))
-    asked = cut_lineage(queries.select("id", "vector", F.explode(route(router.visited)).alias("part")))
+    own = routed(lambda vectors: list(router.order(vectors)[:, :1]))
+    filed = cut_lineage(rows.withColumn("part", F.element_at(own("vector"), 1)))
+    sizes = np.zeros(PARTS, int)
+    for r in filed.groupBy("part").count().collect():
+        sizes[r["part"]] = r["count"]
+    visited = routed(lambda vectors: router.visits(vectors, sizes, k + 1))  # one row may be the query itself
+    asked = cut_lineage(queries.select("id", "vector", F.explode(visited("vector")).alias("part")))
 
     def blocks(table: DataFrame, size: int, name: str) -> DataFrame:
         return table.groupBy("part").agg(F.ceil(F.count("*") / size).alias(name))
 
-    grid = F.broadcast(blocks(filed, BLOCK_ROWS, "row_blocks").join(blocks(asked, BLOCK_QUERIES, "query_blocks"), "part"))  # one row per part
+    block_rows = max(1, BLOCK_BYTES // (8 * sample.shape[1]))
+    grid = F.broadcast(blocks(filed, block_rows, "row_blocks").join(blocks(asked, BLOCK_QUERIES, "query_blocks"), "part"))  # one row per part
 
     def dealt(table: DataFrame, own: str, other: str) -> DataFrame:
         """Each row once for every block of the other side; its own block is drawn by id."""

@@ -33,21 +33,20 @@ CLOSED_BY = {
 NOT_TEXT = set("aside button dialog embed footer head iframe input menu nav noscript object script select style svg "
                "template textarea".split())
 #: Words in a class, id or role that mark menus, notices, adverts and reader comments.
-NOT_TEXT_NAMES = set("ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
-                     "consent contentinfo cookie cookies dialog disqus footer masthead menu modal nav navbar "
-                     "navigation newsletter notice popup promo related search share sharing sidebar social sponsor "
-                     "sponsored subscribe toolbar".split())
+NOT_TEXT_NAMES = set("ad ads advert advertisement breadcrumb breadcrumbs comment comments consent contentinfo cookie "
+                     "cookies disqus footer masthead menu nav navbar navigation newsletter sponsor sponsored subscribe".split())
+#: Words that may also name the main text, which then holds most of a page without an article or heading.
+DOUBTFUL_NAMES = set("alert banner complementary dialog modal notice popup promo related search share sharing sidebar "
+                     "social toolbar".split())
 MAIN = {"article", "main"}
 
 
-def _named_aside(attrs: list[tuple[str, str | None]]) -> bool:
+def _named(attrs: list[tuple[str, str | None]], names: set[str]) -> bool:
     for name, value in attrs:
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
         if name in ("class", "id", "role"):
             for word in (value or "").lower().split():
                 parts = re.split(r"[-_]+", word)
-                if {parts[0], parts[-1]} & NOT_TEXT_NAMES and parts[0] not in ("has", "no", "with"):
+                if {parts[0], parts[-1]} & names and parts[0] not in ("has", "no", "with"):
                     return True
     return False
 
@@ -57,7 +56,7 @@ class _Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.named = ["body"], [0], [False]
+        self.tags, self.parents, self.named, self.doubtful = ["body"], [0], [False], [False]
         self.pieces: list[tuple[int, str]] = []
         self._open = [0]
         self.feed(html.replace("<![", "<!-["))  # marked sections are comments to a browser
@@ -77,7 +76,9 @@ class _Page(HTMLParser):
             return
         self.tags.append(tag)
         self.parents.append(self._open[-1])
-        self.named.append(_named_aside(attrs))
+        hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+        self.named.append(hidden or _named(attrs, NOT_TEXT_NAMES))
+        self.doubtful.append(_named(attrs, DOUBTFUL_NAMES))
         if tag not in VOID:
             self._open.append(len(self.tags) - 1)
 
@@ -96,8 +97,8 @@ class _Page(HTMLParser):
         self.pieces.append((self._open[-1], data))
 
 
-def _drop_side_forms(page: _Page, gone: list[bool], in_link: list[bool], holds_main: list[bool]) -> None:
-    """Mark forms as gone, except those around the article or most of the page's text outside links."""
+def _drop_doubtful(page: _Page, gone: list[bool], in_link: list[bool], doubtful: list[bool]) -> None:
+    """Mark doubtful elements as gone, except those that hold most of the text left outside links."""
     chars = [0] * len(gone)
     for node, text in page.pieces:
         if not gone[node] and not in_link[node]:
@@ -105,8 +106,7 @@ def _drop_side_forms(page: _Page, gone: list[bool], in_link: list[bool], holds_m
     for node in range(len(gone) - 1, 0, -1):
         chars[page.parents[node]] += chars[node]
     for node in range(1, len(gone)):
-        gone[node] |= gone[page.parents[node]] or (
-            page.tags[node] == "form" and not holds_main[node] and 2 * chars[node] <= chars[0])
+        gone[node] |= gone[page.parents[node]] or doubtful[node] and 2 * chars[node] <= chars[0]
 
 
 def main_text(html: str | None) -> str:
@@ -124,10 +124,12 @@ def main_text(html: str | None) -> str:
         up, tag = parents[node], tags[node]
         in_main[node] = in_main[up] or tag in MAIN
         in_link[node] = in_link[up] or tag == "a"
-        gone[node] = (gone[up] or tag in NOT_TEXT or page.named[node] and not holds_main[node]
+        named = page.named[node] or page.doubtful[node] and holds_main[0]
+        gone[node] = (gone[up] or tag in NOT_TEXT or named and not holds_main[node]
                       or tag == "header" and not in_main[node])
-    if "form" in tags:
-        _drop_side_forms(page, gone, in_link, holds_main)
+    doubtful = [(named or tag == "form") and not main for named, tag, main in zip(page.doubtful, tags, holds_main)]
+    if any(doubtful):
+        _drop_doubtful(page, gone, in_link, doubtful)
 
     chars, link_chars = [0] * count, [0] * count
     inner, link_tags = [0] * count, [0] * count

@@ -32,9 +32,11 @@ PATTERNS = {
 DISMISSAL_RATE = 0.05
 
 _DIGITS, _UPPER, _LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Encodings from the narrowest to the widest, as pattern and alphabet.  A run
-#: needs a digit and a letter: words, numbers and rulers aren't encoded keys.
-ENCODINGS = [("[0-9a-f]+", _DIGITS + _LOWER[:6]), ("[0-9A-F]+", _DIGITS + _UPPER[:6]),
+#: Vowels come first, so that the tests of neighbours see how words alternate.
+_LETTERS = "aeiouybcdfghjklmnpqrstvwxz"
+#: Encodings from the narrowest to the widest, as pattern and alphabet.
+ENCODINGS = [("[0-9]+", _DIGITS), ("[a-z]+", _LETTERS), ("[A-Z]+", _LETTERS.upper()), ("[A-Za-z]+", "".join(a + a.upper() for a in _LETTERS)),
+             ("[0-9a-f]+", _DIGITS + _LOWER[:6]), ("[0-9A-F]+", _DIGITS + _UPPER[:6]),
              ("[A-Z2-7=]+", _UPPER + "234567"), ("[0-9a-z]+", _DIGITS + _LOWER),
              ("[0-9A-Z]+", _DIGITS + _UPPER), ("[0-9A-Za-z]+", _DIGITS + _UPPER + _LOWER),
              ("[0-9A-Za-z+/=]+", _UPPER + _LOWER + _DIGITS + "+/"), (".+", _UPPER + _LOWER + _DIGITS + "-_")]
@@ -70,14 +72,16 @@ def _non_randomness(run: Column) -> Column:
         counts = (squares * m / n - n - (m - 1)) / F.sqrt(2.0 * (m - 1) * (n - 1) / n)
         steps = F.zip_with(F.slice(x, F.lit(1), n - 1), F.slice(x, F.lit(2), n - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
         middle = (m - 1) / 2
-        changes = F.size(F.filter(steps, lambda s: (s["a"] > middle) != (s["b"] > middle)))
-        runs = (changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
+        # Runs above and below the middle; in letters, runs of vowels and of consonants.
+        low = F.when(F.lower(alphabet).startswith("aeiouy"), 6).when(F.lower(alphabet).startswith("aaee"), 12).otherwise(m / 2)
+        change = 2 * low / m * (1 - low / m)
+        changes = F.size(F.filter(steps, lambda s: (s["a"] >= low) != (s["b"] >= low)))
+        runs = (changes - (n - 1) * change) / F.sqrt((n - 1) * change * (1 - change) + (n - 2) * (change - 2 * change * change))
         products = F.aggregate(steps, F.lit(0.0), lambda total, s: total + (s["a"] - middle) * (s["b"] - middle))
         serial = products / ((m * m - 1) / 12) / F.sqrt(n - 1.0)
         return F.greatest(F.greatest(*map(_surprise, (counts, runs, serial))) - math.log(3), F.lit(0.0))
 
-    encoded = run.rlike("[0-9]") & run.rlike("[A-Za-z]") & (n >= PATTERNS["random"][2])
-    return F.when(encoded, F.element_at(F.transform(F.array(symbols), tests), 1))
+    return F.when(n >= PATTERNS["random"][2], F.element_at(F.transform(F.array(symbols), tests), 1))
 
 
 def _dismiss_from(runs: DataFrame) -> float:

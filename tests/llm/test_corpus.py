@@ -109,6 +109,15 @@ def test_secrets_match_plain_patterns(spark, odd_docs, no_docs):
     assert secrets.find_secrets(no_docs).count() == 0
 
 
+def test_random_keys_of_any_alphabet_are_found(spark):
+    # All keys here are made up for the test.
+    draw, runs = random.Random(9), ["-" * 30, "=" * 25, "state-of-the-art-solutions", "internationalization"]
+    for alphabet in ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"):
+        runs += ["".join(draw.choice(alphabet) for _ in range(32)) for _ in range(5)]
+    found = {r.doc_id for r in secrets.find_secrets(docs_of(spark, [f"see {run} there" for run in runs])).collect() if r.spans}
+    assert found == set(range(4, len(runs)))
+
+
 def test_near_duplicates_match_all_pairs(spark, odd_docs, no_docs):
     draw, texts = random.Random(5), []
     for group in range(12):
@@ -164,6 +173,13 @@ def test_neighbours_reach_their_recall(spark):
     assert neighbours.nearest(table.where("false"), table).count() == 0
 
 
+def test_neighbours_of_few_vectors_and_repeated_ids(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 30)] + [(5, [100.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.where("vec_id in (2, 5)"), k=20).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(q, i) for q in (2, 5) for i in [i for i in range(29, 0, -1) if i != q][:20]]
+
+
 def test_quality_ranks_held_out_documents(spark, odd_docs, no_docs):
     texts = [" ".join(prose(i, 40)) + "." if i % 3 else " ".join(w.upper() + "$$" for w in prose(i, 40)) for i in range(300)]
     docs = docs_of(spark, texts)
@@ -206,6 +222,8 @@ def test_languages_of_held_out_documents(spark, odd_docs, no_docs):
     ("<body><form action=page.aspx><input type=hidden value=x><div class=menu><a href=/>Menu</a></div><div><p>" + "long text " * 40
      + "</p><p>end</p></div><select><option>one</select><button>Send</button></form><form>Search <input></form>", "long text " * 40 + "end"),
     ("<form><main><h1>T</h1><p>one</main></form><div>" + "<a href=/>more</a> " * 9 + "</div>", "T one"),
+    ("<nav><a href=/>Home</a></nav><div id=search-results-page><p>" + "found text " * 40 + "</div><div class=share>x</div>", "found text " * 39 + "found text"),
+    ("<div class=comments><p>" + "nice " * 90 + "</div><div class=related>" + "more " * 90 + "</div><h1>T</h1><p>one", "T one"),
     ("plain", "plain"), ("<script>x</script>", ""), ("<![odd[ <p>x", "x"), (None, ""), ("", ""), ("<div>" * 5000 + "deep", "deep"),
 ])
 def test_main_text_of_pages(html, text):
