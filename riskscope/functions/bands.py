@@ -132,7 +132,3 @@ def policy_overrides(category: Column, rejection_flag: Column, provider: Column,
 def consistency_flag(score: Column) -> Column:
     """'consistent' iff the consistency score is exactly 10000 (null is inconsistent)."""
     return F.when(_eq(score, 10000), F.lit("consistent")).otherwise(F.lit("inconsistent"))
-
-
-def any_of(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, cols)

@@ -50,10 +50,11 @@ def trim_blanks(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
 
 
-def parse_birth_date(text: Column) -> Column:
-    """Birth date typed as YYYY-MM-DD or DD/MM/YYYY (after trimming), as a UTC
-    midnight timestamp; empty, malformed or impossible dates give null."""
-    t = trim_blanks(text)
+def parse_birth_date(text: Column, trim: bool = True) -> Column:
+    """Birth date typed as YYYY-MM-DD or DD/MM/YYYY, as a UTC midnight
+    timestamp; empty, malformed or impossible dates give null, as do dates
+    with white space around them unless ``trim``."""
+    t = trim_blanks(text) if trim else text
     iso = F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
     eu = F.when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(t, "dd/MM/yyyy"))
     d = F.coalesce(iso, eu)

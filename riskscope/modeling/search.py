@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ..operators import optimal_binning as ob
 from ..operators.binning import WoeBinning, WoeBinningModel
 from ..operators.ranking import auc_by_group
-from ..session import checkpoint_root, cut_lineage
+from ..session import checkpoint_root, cut_lineage, fingerprint
 from . import lead_data as ld
 from .blocks import Block
 from .fitting import Classifier, Fit, fit_all
@@ -207,21 +207,6 @@ def fit_pipeline(data: DataFrame, family: str, p: dict, weight_col: str | None =
     return fit_pipelines([data], [(family, p, 0)], weight_col)[0]
 
 
-def _fingerprint(spark: SparkSession, path: str) -> str:
-    """Length and modification time of every file under ``path``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return "missing"
-    it = fs.listFiles(p, True)
-    parts = []
-    while it.hasNext():
-        st = it.next()
-        parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
-    return ";".join(sorted(parts))
-
-
 def model_root(spark: SparkSession, data_dir: str, points: list[tuple[str, str, dict]] | None = None,
                seed: int = 42, k: int = 3) -> str:
     """Folder of one saved search under the shared checkpoint folder.
@@ -229,7 +214,7 @@ def model_root(spark: SparkSession, data_dir: str, points: list[tuple[str, str,
     Its name stands for the data path, the files of the lead table, the grid,
     the seed and the folds, so no other search is ever taken for this one."""
     from ..sources.tables import table_path
-    ident = json.dumps([data_dir.rstrip("/"), _fingerprint(spark, table_path(data_dir, "leads")),
+    ident = json.dumps([data_dir.rstrip("/"), fingerprint(spark, table_path(data_dir, "leads")),
                         [p[:2] for p in points or grid_points()], seed, k])
     return f"{checkpoint_root(spark)}/riskscope-lead-models/{hashlib.sha1(ident.encode()).hexdigest()[:16]}"
 

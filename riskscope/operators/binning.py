@@ -176,14 +176,15 @@ def binning_table(spark: SparkSession, fitted: dict[str, ob.VariableBins],
 
 def bin_index_expr(vb: ob.VariableBins, x: Column) -> Column:
     """Bin index of a value under fitted bins: left-closed intervals for
-    numbers, category groups for text; null and unseen categories give -1."""
+    numbers, where null gives -1; category groups for text, where null is the
+    category 'Missing' and an unseen category gives -1."""
     if vb.dtype == "numerical":
         return left_closed_index(x.cast("double"), vb.splits)
-    pairs = [(cat, i) for i, g in enumerate(vb.groups) for cat in g if cat != "Missing"]
+    pairs = [(cat, i) for i, g in enumerate(vb.groups) for cat in g]
     if not pairs:
         return F.lit(-1)
     m = F.create_map(*[v for cat, i in pairs for v in (F.lit(cat), F.lit(i))])
-    return F.coalesce(m[x.cast("string")], F.lit(-1)).cast("int")
+    return F.coalesce(m[F.coalesce(x.cast("string"), F.lit("Missing"))], F.lit(-1)).cast("int")
 
 
 def woe_expr(vb: ob.VariableBins, idx: Column) -> Column:

@@ -59,12 +59,12 @@ def descending_points(df: DataFrame, group_cols: list[str], score_col: str,
 def roc_points(df: DataFrame, group_cols: list[str], score_col: str,
                label_col: str) -> DataFrame:
     """ROC points per group: a start at (+inf, 0, 0), then one point per distinct
-    score descending; an inner point on the straight line between its
+    score descending; a point between the highest and the lowest score on the straight line between its
     neighbours (zero second difference of both fp and tp) is dropped."""
     pts = descending_points(df, group_cols, score_col, label_col)
     pts = pts.where((F.col("P") > 0) & (F.col("N") > 0))
     pts = with_next(pts, group_cols, "pos_idx", ["pos", "neg"])
-    keep = (F.col("pos_next").isNull()
+    keep = ((F.col("pos_idx") == 1) | F.col("pos_next").isNull()
             | (F.col("pos_next") != F.col("pos")) | (F.col("neg_next") != F.col("neg")))
     body = pts.where(keep).select(
         *group_cols, F.col("score").alias("threshold"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import cohort_start
 from ..operators import binning as bn
 from ..operators import optimal_binning as ob
+from ..operators.column_transformer import ColumnTransformer
 from ..sources.tables import APPLICATION_CODES, APPLICATION_NUMERIC, LOAN_APPLICATIONS, read_table
 
 WALD_Z_85 = 1.439531470938456  # two-sided 85% normal quantile
@@ -58,6 +59,23 @@ def frequent_value_bins(spark: SparkSession, data_dir: str, top_n: int = 4,
                     F.col("rows").cast("long"))
 
 
+def application_transformer() -> ColumnTransformer:
+    """Quartile buckets of numbers (num) and frequent values of codes (str)."""
+    return ColumnTransformer(transformers={"num": ["quantile", APPLICATION_NUMERIC], "str": ["frequent", APPLICATION_CODES]})
+
+
+def application_bucket_table(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The application history as one wide table of labelled buckets, other columns unchanged.
+
+    With ``model_path`` the fitted transformers are saved, to be applied to
+    later rows by ``ColumnTransformerModel.load(path).transform(rows)``."""
+    apps = read_table(spark, data_dir, "loan_applications")
+    model = application_transformer().fit(apps)
+    if model_path:
+        model.write().overwrite().save(model_path)
+    return model.transform(apps)
+
+
 # ------------------------------------------------------------ supervised
 def credit_training_population(spark: SparkSession, data_dir: str, target: str = "dn3_12") -> DataFrame:
     return (read_table(spark, data_dir, "loan_applications")

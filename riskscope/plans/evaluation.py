@@ -16,6 +16,7 @@ from ..functions.dates import cohort_start
 from ..operators import ranking
 from ..operators.ordered import exact_quantiles, quantile_arrays
 from ..sources.scores import current_scores, current_version_scores
+from ..sources.sinks import write_csv
 from ..sources.tables import read_table
 from .scores import INDICATORS, indicator_score_long
 
@@ -36,15 +37,20 @@ def scored_population(spark: SparkSession, data_dir: str, target: str = "dn3_12"
     return apps.join(p, "contract_reference", "inner")
 
 
-def model_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, events, rate, AUC, Gini and Brier per split and default indicator."""
+def model_performance_report(spark: SparkSession, data_dir: str, targets: list[str] | None = None) -> DataFrame:
+    """Rows, events, rate, AUC, Gini and Brier per split and default indicator.
+
+    ``targets`` are the indicators to report, by default all of them."""
+    targets = INDICATORS if targets is None else targets
+    if not targets:
+        raise ValueError("no target indicator named")
     apps = (read_table(spark, data_dir, "loan_applications")
             .where(F.col("dataframe") != "target_not_defined")
-            .select("contract_reference", F.col("dataframe").alias("split"), *INDICATORS))
+            .select("contract_reference", F.col("dataframe").alias("split"), *targets))
     p = (current_version_scores(read_table(spark, data_dir, "model_scores"), "V6")
          .where(F.col("predict_prob").isNotNull()))
     long = (apps.join(p, "contract_reference", "inner")
-            .unpivot(["split", "predict_prob"], INDICATORS, "indicator", "y")
+            .unpivot(["split", "predict_prob"], targets, "indicator", "y")
             .where(F.col("y").isNotNull()))
     auc = ranking.auc_by_group(long, ["split", "indicator"], "predict_prob", "y")
     brier = long.groupBy("split", "indicator").agg(
@@ -55,6 +61,12 @@ def model_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
                     (2 * F.col("auc") - 1).alias("gini"), "brier"))
 
 
+def write_model_performance(spark: SparkSession, data_dir: str, out_dir: str, n_bins: int = 10) -> None:
+    """Write the performance report and a calibration table of ``n_bins`` quantile bins per split as CSV."""
+    write_csv(model_performance_report(spark, data_dir), f"{out_dir}/performance")
+    write_csv(calibration_curve(spark, data_dir, n_bins), f"{out_dir}/calibration")
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     pop = scored_population(spark, data_dir)
     return ranking.roc_points(pop, ["split"], "p", "y")

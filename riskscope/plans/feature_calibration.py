@@ -114,7 +114,10 @@ def feature_calibration_report(spark: SparkSession, data_dir: str, pct: float =
     long = long.where(F.col("group_label").isNotNull())
     agg = long.groupBy("feature", "group_label").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("y").cast("long").alias("events"),
-        F.avg("y").alias("observed_rate"), F.avg("p").alias("mean_predicted"), F.first("k").alias("k"))
+        F.avg("y").alias("observed_rate"), F.avg("p").alias("mean_predicted"), F.first("k").alias("k"), F.first("cut").alias("cut"))
+    # equal percentiles leave fewer groups than a cut asked for
+    groups = F.count(F.lit(1)).over(Window.partitionBy("feature"))
+    agg = agg.withColumn("k", F.when(F.col("cut"), F.least(F.lit(float(n)), groups)).otherwise(F.col("k")))
     w = Window.partitionBy("feature").orderBy(F.col("rows").desc(), F.col("group_label").asc())
     top = agg.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= n)
     c_level = 1 - (1 - pct) / F.col("k")

@@ -9,6 +9,7 @@ small aggregate of that set.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import bands
 from ..sources.demands import REPLAY_POPULATION_COLUMNS, load_recent_demands
 from ..sources.scores import load_current_probability
+from ..sources.tables import read_table
 
 REPLAY_LABELS = [*bands.ACCEPTED_BANDS[:7], bands.RUN_OFF, bands.UWR_REJECTION]
 ACCEPTANCE_LABELS = ["PricingIneligibility", "BureauIneligibility", bands.UWR_REJECTION,
@@ -51,6 +53,29 @@ def _label_grid(spark: SparkSession, left: str, right: str, labels: list[str]) -
                                  f"{left} string, {right} string")
 
 
+HISTORY_CUTOFF = datetime(2023, 4, 1, tzinfo=timezone.utc)
+HISTORY_ONLY, RECENT_ONLY = ["dn3_12"], ["ingested_at", "score_category_declared"]
+DEMAND_COLUMNS = ["contract_reference", "application_date", "partner_code", "product_type", "business_provider_code", "bureau_rating",
+                  "main_net_monthly_income", "mortgage_amount", "loan_amount", "personal_age", "prop_time_in_overdraft",
+                  "verified_bank_code", "project_type_code", "marital_status_code"]
+
+
+def demand_history_union(spark: SparkSession, data_dir: str, cutoff: datetime = HISTORY_CUTOFF) -> DataFrame:
+    """Applications up to ``cutoff`` (included) and every delivered recent
+    demand, matched by column name, with the contract's current new-model
+    probability.  Nothing is de-duplicated; a column that one part lacks is null there."""
+    history = read_table(spark, data_dir, "loan_applications").where(F.col("application_date") <= F.lit(cutoff))
+    parts = [history.select(F.lit("history").alias("source"), *DEMAND_COLUMNS, *HISTORY_ONLY),
+             read_table(spark, data_dir, "recent_demands").select(F.lit("recent").alias("source"), *DEMAND_COLUMNS, *RECENT_ONLY)]
+    current = load_current_probability(spark, data_dir, "V6").select("contract_reference", F.col("predict_prob").alias("probability"))
+    rows = parts[0].unionByName(parts[1], allowMissingColumns=True)
+    return rows.join(current, "contract_reference", "left").select("source", *DEMAND_COLUMNS, *HISTORY_ONLY, *RECENT_ONLY, "probability")
+
+
+def write_demand_history(spark: SparkSession, data_dir: str, path: str) -> None:
+    demand_history_union(spark, data_dir).write.mode("overwrite").partitionBy("source").parquet(path)
+
+
 def recent_demands_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay population: one row per contract (latest ingestion), rating
     present, consistency flag and recoded old decisions."""
@@ -354,3 +379,23 @@ SELECT count(*) FILTER (WHERE new_category IS DISTINCT FROM 'Run-off') AS v6_not
          - count(*) FILTER (WHERE v5_iso_risk IS DISTINCT FROM 'Run-off') AS delta
 FROM replay
 """
+
+# Old applications and all recent demands, one row for each row of either table.
+DEMAND_HISTORY_UNION_SQL = """
+WITH current AS (
+  SELECT contract_reference, predict_prob AS probability FROM model_scores WHERE model_version = 'V6'
+  QUALIFY row_number() OVER (PARTITION BY contract_reference ORDER BY scored_at DESC, score_id DESC) = 1),
+demands AS (
+  SELECT 'history' AS source, contract_reference, application_date, partner_code, product_type, business_provider_code, bureau_rating,
+       main_net_monthly_income, mortgage_amount, loan_amount, personal_age, prop_time_in_overdraft,
+       verified_bank_code, project_type_code, marital_status_code,
+       dn3_12, NULL AS ingested_at, NULL AS score_category_declared
+  FROM loan_applications WHERE application_date <= TIMESTAMPTZ '2023-04-01 00:00:00+00'
+  UNION ALL
+  SELECT 'recent', contract_reference, application_date, partner_code, product_type, business_provider_code, bureau_rating,
+       main_net_monthly_income, mortgage_amount, loan_amount, personal_age, prop_time_in_overdraft,
+       verified_bank_code, project_type_code, marital_status_code,
+       NULL, ingested_at, score_category_declared
+  FROM recent_demands)
+SELECT demands.*, probability FROM demands LEFT JOIN current USING (contract_reference)
+"""

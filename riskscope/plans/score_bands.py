@@ -8,20 +8,22 @@ recent demands is a projection with literal edges: no join, no shuffle.
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import bands
 from ..operators import binning as bn
 from ..operators import optimal_binning as ob
-from ..session import scratch_path
+from ..session import checkpoint_root, cut_lineage, fingerprint, scratch_path
 from ..sources.demands import load_recent_demands
 from ..sources.scores import load_current_probability
 from ..sources.sinks import write_csv, write_dated_partition
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 from . import replay as rp
 
 
@@ -56,24 +58,31 @@ def band_stats(history: DataFrame, vb: ob.VariableBins, value_col: str = "p") ->
                       bands.rating_from_probability(F.col("mean_prob")).alias("band"))
 
 
-def score_band_table(spark: SparkSession, data_dir: str, save_path: str | None = None) -> DataFrame:
+ORIGINAL, RECALIBRATED = "original", "recalibrated"
+
+
+def band_store(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the bands saved for one state of the history, one version each below it."""
+    state = [data_dir.rstrip("/"), *[fingerprint(spark, table_path(data_dir, t)) for t in ("loan_applications", "model_scores")]]
+    return f"{checkpoint_root(spark)}/riskscope-score-bands/{hashlib.sha1(json.dumps(state).encode()).hexdigest()[:16]}"
+
+
+def score_band_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supervised probability bands on history, each rated by its mean probability.
 
-    With ``save_path`` the fitted edges and bands are saved as one JSON
-    document for the replay to reuse."""
-    history = band_history(spark, data_dir)
+    The fitted edges and bands are saved in the band store, which the replay
+    and the recalibration read."""
+    history = cut_lineage(band_history(spark, data_dir))
     vb = fit_probability_bands(history)
-    table = band_stats(history, vb)
-    if save_path:
-        save_bands(table, vb, save_path)
+    table = cut_lineage(band_stats(history, vb))
+    save_bands(spark, vb.splits, {r["bin_index"]: r["band"] for r in table.collect()}, f"{band_store(spark, data_dir)}/{ORIGINAL}")
     return table
 
 
-def save_bands(table: DataFrame, vb: ob.VariableBins, path: str) -> None:
-    rows = table.orderBy("bin_index").select("bin_index", "band").collect()
-    doc = json.dumps({"splits": vb.splits, "bands": {str(r["bin_index"]): r["band"] for r in rows}})
-    table.sparkSession.createDataFrame([(doc,)], "value string").coalesce(1).write.mode(
-        "overwrite").text(path)
+def save_bands(spark: SparkSession, splits: list[float], rated: dict[int, str], path: str) -> None:
+    """Save the inner edges of all bins, and the band of each bin, as one JSON document."""
+    doc = json.dumps({"splits": splits, "bands": {str(i): band for i, band in sorted(rated.items())}})
+    spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
 def load_bands(spark: SparkSession, path: str) -> tuple[list[float], dict[int, str]]:
@@ -81,8 +90,41 @@ def load_bands(spark: SparkSession, path: str) -> tuple[list[float], dict[int, s
     return doc["splits"], {int(k): v for k, v in doc["bands"].items()}
 
 
-def _fitted_band_map(table: DataFrame) -> dict[int, str]:
-    return {r["bin_index"]: r["band"] for r in table.select("bin_index", "band").collect()}
+def saved_bands(spark: SparkSession, data_dir: str, version: str = ORIGINAL) -> tuple[list[float], dict[int, str]]:
+    """Saved edges and bands of a version, fitted or recalibrated first if there are none."""
+    path = f"{band_store(spark, data_dir)}/{version}"
+    try:
+        return load_bands(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    {ORIGINAL: score_band_table, RECALIBRATED: score_band_recalibration}[version](spark, data_dir)
+    return load_bands(spark, path)
+
+
+def score_band_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per saved bin the band by mean probability and by observed default, and the recent demands that lie in it.
+
+    The bands by observed default are saved beside the original ones; a bin
+    without history keeps its band."""
+    splits, rated = saved_bands(spark, data_dir)
+    known = F.create_map(*[F.lit(v) for pair in sorted(rated.items()) for v in pair])
+    stats = band_history(spark, data_dir).groupBy(bn.left_closed_index(F.col("p"), splits).alias("bin_index")).agg(
+        F.count("*").alias("rows"), F.sum("y").cast("long").alias("events"), F.avg("p").alias("mean_prob"))
+    p = load_current_probability(spark, data_dir, "V6").where(F.col("predict_prob").isNotNull())
+    recent = (load_recent_demands(spark, data_dir).select("contract_reference").join(p, "contract_reference")
+              .groupBy(bn.left_closed_index(F.col("predict_prob"), splits).alias("bin_index")).agg(F.count("*").alias("recent")))
+    observed = F.col("events") / F.col("rows")
+    out = (_bounds(spark, splits).where(F.col("bin_index").isin(*rated)).join(stats, "bin_index", "left").join(recent, "bin_index", "left")
+           .select("bin_index", "lower", "upper", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+                   F.coalesce("events", F.lit(0)).cast("long").alias("events"), observed.alias("event_rate"), "mean_prob",
+                   known[F.col("bin_index")].alias("predicted_band"),
+                   F.when(observed.isNull(), known[F.col("bin_index")]).otherwise(bands.rating_from_probability(observed)).alias("observed_band"),
+                   F.coalesce("recent", F.lit(0)).cast("long").alias("recent_contracts"))
+           .withColumn("changed", F.col("predicted_band") != F.col("observed_band")))
+    out = cut_lineage(out)
+    save_bands(spark, splits, {r["bin_index"]: r["observed_band"] for r in out.collect()}, f"{band_store(spark, data_dir)}/{RECALIBRATED}")
+    return out
 
 
 # ------------------------------------------------------------ replay stats
@@ -127,16 +169,14 @@ def replay_scored_rows(spark: SparkSession, data_dir: str, max_bins: int = 20) -
 
 # ------------------------------------------------------------ daily replay
 def daily_replay_rows(spark: SparkSession, data_dir: str, run_date: str | None = None,
-                      partner: str = "PTN07") -> DataFrame:
+                      partner: str = "PTN07", version: str = ORIGINAL) -> DataFrame:
     """Recommended category of each recent demand of one partner, banded by
-    the bands learnt on history, with the policy overrides applied."""
-    history = band_history(spark, data_dir)
-    vb = fit_probability_bands(history)
-    band_of_bin = _fitted_band_map(band_stats(history, vb))
+    the saved bands of a version, with the policy overrides applied."""
+    splits, band_of_bin = saved_bands(spark, data_dir, version)
     recent = load_recent_demands(spark, data_dir).where(F.col("partner_code") == partner)
     p = load_current_probability(spark, data_dir, "V6").where(F.col("predict_prob").isNotNull())
     rs = recent.join(p, "contract_reference", "inner")
-    idx = bn.left_closed_index(F.col("predict_prob"), vb.splits)
+    idx = bn.left_closed_index(F.col("predict_prob"), splits)
     band_map = F.create_map(*[v for i, b in sorted(band_of_bin.items()) for v in (F.lit(i), F.lit(b))])
     rated = F.coalesce(band_map[idx], bands.rating_from_probability(F.col("predict_prob")))
     category = bands.policy_overrides(rated, F.col("is_rejected_by_uwrs"), F.col("business_provider_code"))
@@ -152,8 +192,8 @@ def daily_replay_rows(spark: SparkSession, data_dir: str, run_date: str | None =
 
 
 def daily_policy_replay(spark: SparkSession, data_dir: str, run_date: str | None = None,
-                        partner: str = "PTN07") -> DataFrame:
-    return daily_replay_rows(spark, data_dir, run_date, partner)
+                        partner: str = "PTN07", version: str = ORIGINAL) -> DataFrame:
+    return daily_replay_rows(spark, data_dir, run_date, partner, version)
 
 
 def publish_daily_replay(spark: SparkSession, data_dir: str, out_dir: str, run_date: str,

@@ -79,3 +79,18 @@ def spread_for_expansion(df: DataFrame, rows_per_input: int, rows_per_task: int
     cores = df.sparkSession.sparkContext.defaultParallelism
     parts = max(cores, -(-n * max(1, rows_per_input) // rows_per_task))
     return df.repartition(int(parts))
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Length and modification time of every file under ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return "missing"
+    it = fs.listFiles(p, True)
+    parts = []
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    return ";".join(sorted(parts))

@@ -18,11 +18,6 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
 
 
-def write_json_documents(report: DataFrame, key_col: str, doc_col: str, path: str) -> None:
-    """Write one JSON text line per key (for example per split)."""
-    (report.select(F.col(key_col), F.col(doc_col).alias("value"))
-     .write.mode("overwrite").partitionBy(key_col).text(path))
-
 
 def write_dated_partition(df: DataFrame, path: str, date_col: str = "run_date",
                           fmt: str = "parquet") -> None:
@@ -42,7 +37,3 @@ def write_dated_partition(df: DataFrame, path: str, date_col: str = "run_date",
             writer.format(fmt).save(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
-
-
-def empty_json_object() -> str:
-    return json.dumps({})
