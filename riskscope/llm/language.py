@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import itertools
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,11 +21,15 @@ from pyspark.sql import functions as F
 SAMPLE_PER_LANGUAGE = 500
 UNKNOWN = "und"
 _BUCKETS = 1024
-_LETTER = re.compile(r"[^\W\d_]")
 #: Digits and ASCII marks say little about the language: all count as a blank.
 _BYTES = np.array([b if chr(b).isalpha() or b >= 128 else 32 for b in range(256)], "uint32")
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; fractions, powers and numbers in circles are none."""
+    return any(map(str.isalpha, text))
+
+
 def trigram_profile(text: str) -> np.ndarray:
     """Square roots of the shares of hashed byte trigrams; a vector of length 1."""
     data = _BYTES[np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), "uint8")]
@@ -66,7 +69,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and a score from 0 to 1; ``und`` and 0 without a letter."""
-        if not text or not self.families or not _LETTER.search(text):
+        if not text or not self.families or not has_letter(text):
             return UNKNOWN, 0.0
         profile = trigram_profile(text)
         family, sure = _vote(self.between, len(self.families), profile)
@@ -134,7 +137,7 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> Languag
     rows_of = {lang: n for lang, n in known.groupBy("lang").count().toPandas().itertuples(index=False)}
     if not rows_of:
         return LanguageModel([], [], [])
-    profile = F.pandas_udf(lambda texts: texts.map(lambda t: trigram_profile(t) if _LETTER.search(t) else None), "array<double>")
+    profile = F.pandas_udf(lambda texts: texts.map(lambda t: trigram_profile(t) if has_letter(t) else None), "array<double>")
     rows = known.sampleBy("lang", {lang: min(1.0, sample / n) for lang, n in rows_of.items()}, seed=7) \
         .select("lang", profile("text").alias("profile")).where("profile is not null").toArrow()
     names, vectors = np.array(rows["lang"].to_pylist()), np.asarray(rows["profile"].combine_chunks().flatten()).reshape(-1, _BUCKETS)

@@ -62,9 +62,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documen
     left = F.when(F.col("gone").isNull(), F.col("text")).otherwise(
         F.array_join(F.filter(every, lambda line, i: ~F.array_contains("gone", i)), "\n"))
     return rows.join(dropped, ["id", "content"], "left").select(
-        "row.*", left.alias("_left"), F.size(every).cast("long").alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped")) \
-        .withColumn(text_col, F.col("_left")).drop("_left")
+        *[left.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in kept],
+        F.size(every).cast("long").alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"))
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

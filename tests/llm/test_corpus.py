@@ -87,6 +87,8 @@ def test_repeated_lines_stay_in_one_document(spark, odd_docs, no_docs):
     assert found[5].text == texts[5] and found[6].text == "short\nshort"
     assert [found[i].n_dropped for i in range(7)] == [1] * 5 + [0, 0]
     assert (found[12].text, found[12].n_lines) == ("", 1)
+    clashing = odd_docs.withColumnsRenamed({"shard": "_left", "size": "gone", "id": "content"})
+    assert lines.drop_repeated_lines(clashing).columns == [*clashing.columns, "n_lines", "n_dropped"]
     assert lines.drop_repeated_lines(odd_docs).count() == odd_docs.count()
     assert lines.drop_repeated_lines(no_docs).count() == 0
 
@@ -209,7 +211,7 @@ def test_languages_of_held_out_documents(spark, odd_docs, no_docs):
     model = language.fit_languages(docs.limit(160))
     assert model.families == [["aa", "ab"], ["ba", "bb"]]
     assert np.mean([model.predict(text)[0] == lang for text, lang in rows[160:]]) > 0.95
-    assert [model.predict(t) for t in (None, "", "12 !?")] == [("und", 0.0)] * 3
+    assert [model.predict(t) for t in (None, "", "12 !?", "½ ² ①")] == [("und", 0.0)] * 4
     assert odd_docs.select(model.column(F.col("text"))).count() == odd_docs.count()
     assert language.fit_languages(no_docs.select("text", F.lit(None).cast("string").alias("lang"))).predict("word") == ("und", 0.0)
 
