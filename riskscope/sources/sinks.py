@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from .tables import EXTRACT_FORMAT
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
@@ -18,6 +17,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
 
 
+def write_extract(df: DataFrame, path: str) -> None:
+    """Write rows as headed CSV files into a new folder, one file per partition.
+
+    ``tables.read_extract`` gives the same rows back."""
+    df.write.options(**EXTRACT_FORMAT).csv(path)
+
 
 def write_dated_partition(df: DataFrame, path: str, date_col: str = "run_date",
                           fmt: str = "parquet") -> None:

@@ -129,6 +129,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
+#: CSV that keeps every value: null apart from empty text, blanks, quotes, line breaks and microseconds.
+EXTRACT_FORMAT = {
+    "header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "nullValue": "", "emptyValue": '""', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
+def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read the CSV files of ``sinks.write_extract``.
+
+    A field with nothing in it is null, one with empty quotes is empty text.
+    Spark tells them apart only if the null mark it uses inside isn't empty."""
+    return spark.read.schema(schema).options(**EXTRACT_FORMAT | {"emptyValue": "", "nullValue": "\0null"}).csv(path)
+
+
 def sql_population(spark: SparkSession, sql_text: str, tables: dict[str, DataFrame],
                    args: dict | None = None) -> DataFrame:
     """Run a SQL text over named tables, with named parameters (``:name``)
