@@ -11,11 +11,19 @@ decide how the work is split.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add, or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, shuffle_partitions
 
+#: Percentile sketches are off by at most one row in this many.
+SKETCH_ACCURACY = 10_000
+#: Bracket tables of up to this many groups are broadcast; larger ones are joined by a shuffle.
+BROADCAST_GROUPS = 10_000
+
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -89,41 +97,62 @@ def with_next(df: DataFrame, group_cols: list[str], pos_col: str,
     return df.join(nxt, [*group_cols, pos_col], "left")
 
 
+def _value_brackets(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float]) -> DataFrame:
+    """``df`` without null values, each row with the lower and upper ends
+    (``__ends``, in pairs) of the ranges that hold its group's quantiles."""
+    slack = 3 / SKETCH_ACCURACY
+    sides = [p for q in probs for p in (max(0.0, q - slack), min(1.0, q + slack))]
+    values = df.select(*group_cols, value_col).where(F.col(value_col).isNotNull())
+    bounds = cut_lineage(values.groupBy(*group_cols).agg(
+        F.percentile_approx(value_col, sides, SKETCH_ACCURACY).alias("__ends")))
+    if not group_cols:
+        return values.crossJoin(F.broadcast(bounds))  # one row
+    few = bounds.count() <= BROADCAST_GROUPS
+    return values.join(F.broadcast(bounds) if few else bounds, group_cols)
+
+
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
                     probs: list[float]) -> DataFrame:
     """Exact quantiles with linear interpolation (position q*(n-1) in
     ascending order) of the non-null values per group.
 
     Returns ``group_cols + [q, value]``; a group with no values is absent.
-    Only distinct values are shuffled; the order statistics are found from
-    running counts, never by sorting a whole group in one task.
-    """
-    spark = df.sparkSession
-    ranks = value_ranks(df, group_cols, value_col)
-    sizes = ranks.groupBy(*group_cols).agg(F.sum("n").alias("__total"))
-    qs = spark.createDataFrame([(float(q),) for q in probs], "q double")
-    targets = (sizes.crossJoin(F.broadcast(qs))
-               .withColumn("__pos", F.col("q") * (F.col("__total") - 1))
-               .withColumn("__lo", F.floor("__pos").cast("long"))
-               .withColumn("__hi", F.least(F.col("__lo") + 1, F.col("__total") - 1))
-               .withColumn("__frac", F.col("__pos") - F.col("__lo")))
-    r = ranks.alias("r")
-    t = targets.alias("t")
-    lo_hit = (F.col("r.below") <= F.col("t.__lo")) & (F.col("t.__lo") < F.col("r.below") + F.col("r.n"))
-    hi_hit = (F.col("r.below") <= F.col("t.__hi")) & (F.col("t.__hi") < F.col("r.below") + F.col("r.n"))
-    on = [F.col(f"r.{g}") == F.col(f"t.{g}") for g in group_cols]
-    # targets hold a few rows per group; Spark broadcasts them when small
-    joined = (r.join(t, on, "inner") if on else r.crossJoin(t)).where(lo_hit | hi_hit)
-    picked = joined.select(
-        *[F.col(f"t.{g}").alias(g) for g in group_cols], F.col("t.q").alias("q"),
-        F.col("t.__frac").alias("__frac"),
-        F.when(lo_hit, F.col(f"r.{value_col}")).alias("__vlo"),
-        F.when(hi_hit, F.col(f"r.{value_col}")).alias("__vhi"))
-    agg = picked.groupBy(*group_cols, "q").agg(
-        F.max("__vlo").alias("__vlo"), F.max("__vhi").alias("__vhi"), F.max("__frac").alias("__frac"))
-    value = F.col("__vlo") + F.col("__frac") * (F.col("__vhi") - F.col("__vlo"))
-    return agg.select(*group_cols, "q",
-                      F.when(F.col("__frac") == 0, F.col("__vlo")).otherwise(value).alias("value"))
+    Approximate percentiles first bracket each quantile.  Rows outside the
+    brackets are only counted, so a second pass shuffles and ranks no more
+    than the distinct values near the quantiles.  A value outside its bracket
+    would raise an error, never give an approximate result."""
+    probs = [float(q) for q in dict.fromkeys(probs)]
+    v = F.col(value_col)
+    rows = _value_brackets(df, group_cols, value_col, probs)
+    ends = [F.col("__ends")[i] for i in range(2 * len(probs))]
+    # one number for each bracket end and for each gap between two of them
+    cell = reduce(add, [(e < v).cast("int") + (e <= v).cast("int") for e in ends])
+    near = reduce(or_, [(lo <= v) & (v <= hi) for lo, hi in zip(ends[::2], ends[1::2])])
+    runs = (rows.select(*group_cols, v.alias("__v"), cell.alias("__cell"), F.when(near, v).alias("__near"))
+            .groupBy(*group_cols, "__cell", "__near")
+            .agg(F.count("*").alias("__n"), F.min("__v").alias("__min"), F.max("__v").alias("__max")))
+    cells = runs.groupBy(*group_cols, "__cell").agg(F.sum("__n").alias("__rows"))
+    group = Window.partitionBy(*group_cols)  # a few cells for each quantile
+    cells = cells.select(*group_cols, "__cell", F.sum("__rows").over(group).alias("__total"),
+                         (F.sum("__rows").over(group.orderBy("__cell")) - F.col("__rows")).alias("__before"))
+    in_cell = Window.partitionBy(*group_cols, "__cell").orderBy("__near").rowsBetween(Window.unboundedPreceding, 0)
+    first = F.col("__before") + F.sum("__n").over(in_cell) - F.col("__n")
+    ranked = runs.join(cells, [*group_cols, "__cell"]).withColumn("__first", first)
+    targets = F.array(*[F.struct(F.lit(q).alias("q"), (F.lit(q) * (F.col("__total") - 1)).alias("pos")) for q in probs])
+    hits = ranked.select("*", F.inline(targets))
+    last = F.col("__first") + F.col("__n") - 1
+
+    def value_at(position):
+        inside = (F.col("__first") <= position) & (position <= last)
+        missed = F.raise_error(F.lit("a quantile lies outside its bracket")).cast(df.schema[value_col].dataType)
+        return F.when(inside, F.when(position == F.col("__first"), F.col("__min")).when(position == last, F.col("__max"))
+                      .when(F.col("__min") == F.col("__max"), F.col("__min")).otherwise(missed))
+
+    found = hits.groupBy(*group_cols, "q").agg(
+        F.max(value_at(F.floor("pos"))).alias("__lo"), F.max(value_at(F.ceil("pos"))).alias("__hi"),
+        F.max(F.col("pos") - F.floor("pos")).alias("__part"))
+    between = F.col("__lo") + F.col("__part") * (F.col("__hi") - F.col("__lo"))
+    return found.select(*group_cols, "q", F.when(F.col("__part") == 0, F.col("__lo")).otherwise(between).alias("value"))
 
 
 def quantile_arrays(df: DataFrame, group_cols: list[str], value_col: str,

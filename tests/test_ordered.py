@@ -40,6 +40,22 @@ def test_exact_quantiles_match_numpy(spark):
     assert [got[("y", p)] for p in (0.25, 0.5, 0.75)] == pytest.approx([1.75, 2.5, 4.75])
 
 
+@pytest.mark.parametrize("rows,distinct", [(1, 1), (2, 2), (7, 7), (9_999, 9_999), (60_000, 60_000), (60_000, 11), (60_001, 2)])
+def test_exact_quantiles_at_every_size(spark, rows, distinct):
+    df = spark.range(0, rows, 1, 5).select((F.pmod(F.col("id") * 7919, F.lit(distinct)) / 7).alias("v"))
+    xs = np.array([(i * 7919 % distinct) / 7 for i in range(rows)])
+    probs = [0.0, 0.001, 0.1, 0.25, 0.2501, 0.5, 0.75, 0.9999, 1.0]
+    got = {r["q"]: r["value"] for r in exact_quantiles(df, [], "v", probs).collect()}
+    assert [got[q] for q in probs] == pytest.approx(list(np.quantile(xs, probs)), rel=1e-12)
+
+
+def test_exact_quantiles_join_many_groups(spark, monkeypatch):
+    monkeypatch.setattr("riskscope.operators.ordered.BROADCAST_GROUPS", 3)
+    df = spark.range(1000).select((F.col("id") % 10).alias("g"), F.when(F.col("id") % 10 < 9, F.col("id")).alias("v"))
+    got = {r["g"]: r["value"] for r in exact_quantiles(df, ["g"], "v", [0.5]).collect()}
+    assert got == {g: 495.0 + g for g in range(9)}  # the tenth group has no values
+
+
 def test_value_ranks_and_next(spark):
     df = spark.createDataFrame([(1.0,), (1.0,), (2.0,), (5.0,), (None,)], "v double").withColumn("g", F.lit(0))
     r = {x["v"]: (x["pos"], x["below"], x["n"]) for x in value_ranks(df, ["g"], "v").collect()}
