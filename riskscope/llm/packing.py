@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskscope.llm.storage import written
 from riskscope.llm.tokens import load_bpe, token_ids
 
 SEQUENCE_TOKENS = 1024
 #: Pieces packed together: enough for padding well below 1%, small enough for any task.
 GROUP_PIECES = 8192
+#: Sequences that hold one full piece are numbered from here, above those of all groups.
+FIRST_FULL_SEQUENCE = 1 << 62
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -93,19 +96,24 @@ def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets
 
 
-def pack(pieces: DataFrame, expected: int, capacity: int = SEQUENCE_TOKENS,
-         length_col: str = "length", seed: int = 7) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length_col: str = "length", seed: int = 7) -> DataFrame:
     """Place every piece into a sequence of at most ``capacity`` tokens.
 
-    ``expected`` is the number of pieces to plan for; it sets the number of
-    random groups, each packed by one task.  Adds sequence_id (unique over all
-    groups) and offset (position of the piece in its sequence).  Input columns
-    of these names are replaced; all others pass through.
+    A piece of full length is a sequence by itself and isn't shuffled.  The
+    others, at most one for each document, are packed in random groups of about
+    ``GROUP_PIECES``, each by one task.  ``pieces`` is read three times, so pass
+    a stored table.  Adds sequence_id (unique over all groups) and offset
+    (position of the piece in its sequence).  Input columns of these names are
+    replaced; all others pass through.
     """
-    groups = max(1, math.ceil(expected / GROUP_PIECES))
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    dealt = pieces.select(F.struct(*kept).alias("piece"), F.col(length_col).alias("size"),
-                          F.floor(F.rand(seed) * groups).cast("long").alias("group"))
+    full = F.col(length_col) >= capacity
+    alone = pieces.where(full).select(
+        *kept, (F.lit(FIRST_FULL_SEQUENCE) + F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    parts = pieces.where(~full)
+    groups = max(1, math.ceil(parts.count() / GROUP_PIECES))
+    dealt = parts.select(F.struct(*kept).alias("piece"), F.col(length_col).alias("size"),
+                         F.floor(F.rand(seed) * groups).cast("long").alias("group"))
 
     def fill(key: tuple, table: pa.Table) -> pa.Table:
         bins, offsets = first_fit_decreasing(table.column("size").to_numpy(), capacity)
@@ -115,18 +123,17 @@ def pack(pieces: DataFrame, expected: int, capacity: int = SEQUENCE_TOKENS,
     schema = T.StructType([dealt.schema["piece"], T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
     packed = dealt.groupBy("group").applyInArrow(fill, schema)
-    return packed.select("piece.*", "sequence_id", "offset")
+    return packed.select("piece.*", "sequence_id", "offset").unionAll(alone)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of every document lies in the packed training sequences.
 
     The token ids are reduced to a CRC-32 before packing, so only piece
-    positions are shuffled.  ``tokenizer`` is a file of BPE ranks, by default
-    the byte-level BPE in the folder named by TOKENIZER_DIR.
+    positions are stored and shuffled.  ``tokenizer`` is a file of BPE ranks, by
+    default the byte-level BPE in the folder named by TOKENIZER_DIR.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    pieces = token_pieces(docs, tokenizer).select(
-        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens")
-    return pack(pieces, expected=2 * docs.count())
+    return pack(written(token_pieces(docs, tokenizer).select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens"), "pieces"))

@@ -48,9 +48,9 @@ def test_shards_are_contiguous_and_even(spark, odd_docs, no_docs):
 
 def test_pieces_give_back_every_token(spark, ranks, odd_docs, no_docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [r.text for r in odd_docs.collect()] + ["a  b \n c", "<|endoftext|> x", " it's ", None]
+    texts = [r.text for r in odd_docs.collect()] + ["a  b \n c", "<|endoftext|> x", " it's ", "one two " * 60_000, None]
     docs = docs_of(spark, texts)
-    placed = packing.pack(packing.token_pieces(docs, ranks), expected=len(texts)).collect()
+    placed = packing.pack(packing.token_pieces(docs, ranks)).collect()
     ids, bins = defaultdict(dict), defaultdict(list)
     for r in placed:
         ids[r.doc_id][r.start] = np.frombuffer(r.token_ids, "<u4").tolist()
@@ -64,7 +64,8 @@ def test_pieces_give_back_every_token(spark, ranks, odd_docs, no_docs):
             assert offset == ends
             ends += length
         assert ends <= packing.SEQUENCE_TOKENS
-    assert packing.pack(packing.token_pieces(no_docs, ranks), expected=0).count() == 0
+    assert max(map(len, ids.values())) > 100 and len(bins) <= sum(map(len, ids.values())) - len(texts) + 2
+    assert packing.pack(packing.token_pieces(no_docs, ranks)).count() == 0
 
 
 def test_first_fit_decreasing_matches_a_plain_search():
