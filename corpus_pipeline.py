@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskscope.llm import decontaminate, lines, near_duplicates, packing, quality
+from riskscope.llm.storage import written
 from riskscope.session import scratch_path
 
 
@@ -43,7 +44,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents, placed into training sequences."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE)
-    return packing.pack(packing.token_pieces(docs, ranks), expected=2 * docs.count())
+    return packing.pack(written(packing.token_pieces(docs, ranks), "pieces"))
 
 
 STAGES = [
