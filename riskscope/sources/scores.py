@@ -11,8 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from .tables import MODEL_SCORES, read_table
+
+BUCKET = T.StructField("bucket", T.IntegerType())
+CURRENT_SCORES = T.StructType([
+    *[MODEL_SCORES[c] for c in ("contract_reference", "model_version", "score_id", "predict_prob", "predict_score", "scored_at")],
+    T.StructField("n_runs", T.LongType()), BUCKET])
 
-from .tables import read_table
 
 def _latest():
     """The row with the latest scored_at, ties broken by the highest score_id."""
@@ -43,15 +50,30 @@ def load_current_probability(spark: SparkSession, data_dir: str,
     return current_version_scores(read_table(spark, data_dir, "model_scores"), version)
 
 
+#: Folders that a store of current scores is dealt over by contract.
+STORE_BUCKETS = 256
+
+
+def read_score_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The current-score table kept by ``merge_score_batch``."""
+    return spark.read.schema(CURRENT_SCORES).parquet(f"{store_path}/current").select(*CURRENT_SCORES.names[:-1])
+
+
 def merge_score_batch(spark: SparkSession, batch: DataFrame, store_path: str) -> DataFrame:
-    """Append a scoring-run batch to the run log under ``store_path`` and
+    """Merge a scoring-run batch into the store under ``store_path`` by key and
     return the current-score table.
 
-    The log keeps raw run rows; the current table is derived from it by key,
-    so applying a batch twice, or batches in another order, gives the same
-    table.  An append either commits whole or not at all, so a job stopped
-    mid-write can simply be rerun.
-    """
-    batch.select(*[f.name for f in batch.schema.fields]).write.mode("append").parquet(
-        f"{store_path}/runs")
-    return current_scores(spark.read.parquet(f"{store_path}/runs"))
+    The batch is first added to the run log.  Then the current scores of the
+    buckets that it touches are worked out from their part of the log and
+    replaced; all other buckets stay as they are.  Identical log rows count
+    once, so a batch may come twice, late, or again after a stop at any point.
+    One merge may run at a time."""
+    bucket = F.pmod(F.xxhash64("contract_reference"), F.lit(STORE_BUCKETS)).cast("int")
+    runs = batch.select(*MODEL_SCORES.names, bucket.alias("bucket"))
+    runs.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(f"{store_path}/runs")
+    touched = [r["bucket"] for r in runs.select("bucket").distinct().collect()]  # at most STORE_BUCKETS
+    log = spark.read.schema(T.StructType([*MODEL_SCORES.fields, BUCKET])).parquet(f"{store_path}/runs")
+    merged = current_scores(log.where(F.col("bucket").isin(touched))).withColumn("bucket", bucket)
+    (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(f"{store_path}/current"))
+    return read_score_store(spark, store_path)
