@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Iterator
+from copy import copy
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -52,6 +53,10 @@ class Held:
     def __init__(self, block: Block):
         self.block = block
 
+    def derived(self, step: Callable[[Block], Block]) -> "Held":
+        """The same rows in another form; these blocks stay as they are."""
+        return Held(step(self.block))
+
     def total(self, step: Callable[[Block], np.ndarray]) -> np.ndarray:
         return step(self.block)
 
@@ -60,9 +65,12 @@ class Held:
 
 
 class Spread:
-    """Blocks of many partitions, read by Spark jobs that the driver starts."""
+    """Blocks of many partitions, read by Spark jobs that the driver starts.
+
+    A fit may start a thousand short jobs, so the rows are dealt to no more
+    ``partitions`` than their number asks for."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, partitions: int):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
@@ -71,14 +79,23 @@ class Spread:
                         writer.write_batch(batch)
                     yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block"])
 
-        packed = rows.select("id", "y", "weight", "x").mapInArrow(pack, "block binary").rdd
+        self._partitions = partitions
+        packed = rows.select("id", "y", "weight", "x").repartition(partitions).mapInArrow(pack, "block binary").rdd
         self._rdd: RDD = packed.map(lambda r: Block.of(pa.ipc.open_stream(bytes(r[0])).read_all()).parts()).persist(
             StorageLevel.MEMORY_AND_DISK)
         self._last: RDD | None = None
         self._updates = 0
 
+    def derived(self, step: Callable[[Block], Block]) -> "Spread":
+        """The same rows in another form; these blocks stay as they are."""
+        other = copy(self)
+        other._rdd = self._rdd.map(lambda parts: step(Block(*parts)).parts()).persist(StorageLevel.MEMORY_AND_DISK)
+        other._last, other._updates = None, 0
+        return other
+
     def total(self, step: Callable[[Block], np.ndarray]) -> np.ndarray:
-        found = self._rdd.map(lambda parts: step(Block(*parts))).treeReduce(operator.add)
+        # few sums go straight to the driver, many are added up on the way
+        found = self._rdd.map(lambda parts: step(Block(*parts))).treeReduce(operator.add, 1 if self._partitions <= 32 else 2)
         if self._last is not None:  # the newer blocks are stored by now
             self._last.unpersist()
             self._last = None

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import pickle
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,10 +24,12 @@ from pyspark.sql import functions as F
 
 from .blocks import Block, Held, Spread
 from .newton import fit_logistic
-from .trees import Trees, fit_boosted, fit_forest
+from .trees import Trees, fit_boosted, fit_forests
 
 #: Rows of a view that one task may hold; larger views stay spread over all tasks.
 BLOCK_ROWS = 50_000
+#: Groups of spread fits whose jobs run side by side.
+SPREAD_AT_ONCE = 10
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,7 @@ def _fit(blocks: Held | Spread, fits: list[Fit]) -> list:
     if family == "boosted":
         return fit_boosted(blocks, [f.params for f in fits], cuts)
     if family == "forest":
-        return [fit_forest(blocks, f.params, cuts) for f in fits]
+        return fit_forests(blocks, [f.params for f in fits], cuts)
     return list(fit_logistic(blocks, len(cuts), [(f.params["l1"], f.params["l2"]) for f in fits]))
 
 
@@ -70,9 +73,13 @@ def fit_all(rows: DataFrame, fits: list[Fit], block_rows: int = BLOCK_ROWS) -> l
         together.setdefault((fit.view, fit.family, alone), []).append(i)
     groups = list(together.values())
     if largest > block_rows:
-        found = []
-        for group in groups:
-            found += _fit(Spread(rows.where(F.col("view") == fits[group[0]].view)), [fits[i] for i in group])
+        learned = rows.where("weight != 0")
+
+        def fit_spread(group: list[int]) -> list:
+            return _fit(Spread(learned.where(F.col("view") == fits[group[0]].view), -(-largest // block_rows)), [fits[i] for i in group])
+
+        with ThreadPoolExecutor(SPREAD_AT_ONCE) as pool:  # many short jobs, each waiting for the one before
+            found = [m for models in pool.map(fit_spread, groups) for m in models]
     else:
         def fit_group(key: tuple, table: pa.Table) -> pa.Table:
             group = key[0].as_py()

@@ -71,8 +71,9 @@ def _base(family: str, p: dict) -> dict:
     return {k: v for k, v in p.items() if k not in (("trees", "depth") if family == "forest" else ("rounds",))}
 
 
-def _fitted_points(rows: DataFrame, points: list[tuple[str, dict, int]], cuts: dict[int, list]) -> list:
-    """The model of each (family, params, view), from as few fits as the points need."""
+def _fitted_points(rows: DataFrame, points: list[tuple[str, dict, int]], cuts: dict[int, list]) -> tuple[list, list[tuple]]:
+    """As few models as the (family, params, view) of ``points`` need, and for
+    each point the number of its model and, for trees, the size it is cut to."""
     sizes = {"forest": ("trees", "depth"), "boosted": ("rounds",), "logistic": ()}
     bases: dict[tuple, dict] = {}
     keys = []
@@ -84,9 +85,9 @@ def _fitted_points(rows: DataFrame, points: list[tuple[str, dict, int]], cuts: d
             widest[size] = max(widest.get(size, 0), p[size])
     most = max([b["rounds"] for b in bases.values() if "rounds" in b], default=0)
     fits = [Fit(key[0], key[1], base | ({"rounds": most} if "rounds" in base else {}), cuts[key[0]]) for key, base in bases.items()]
-    models = dict(zip(bases, fit_all(rows, fits)))
-    return [models[key] if family == "logistic" else models[key].smaller(p.get("trees", p.get("rounds")), p["depth"])
-            for key, (family, p, _) in zip(keys, points)]
+    number = {key: i for i, key in enumerate(bases)}
+    return fit_all(rows, fits), [(number[key], None if family == "logistic" else (p.get("trees", p.get("rounds")), p["depth"]))
+                                 for key, (family, p, _) in zip(keys, points)]
 
 
 def fit_binning(data: DataFrame) -> WoeBinningModel:
@@ -145,21 +146,20 @@ def cross_validate(train80: DataFrame, points: list[tuple[str, str, dict]], k: i
     binnings = _together([partial(fit_binning, folded.where(F.col("fold") != f)) for f in range(k)])
     rows = cut_lineage(reduce(DataFrame.unionByName, [
         training_rows(folded, b, f, F.col("fold") != f) for f, b in enumerate(binnings)]))
-    models = _fitted_points(rows, [(family, p, f) for f in range(k) for family, _, p in points],
-                            {f: woe_cuts(b) for f, b in enumerate(binnings)})
+    models, places = _fitted_points(rows, [(family, p, f) for f in range(k) for family, _, p in points],
+                                    {f: woe_cuts(b) for f, b in enumerate(binnings)})
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             view, x = batch.column("view").to_numpy(), Block.of(batch).x
             p = np.zeros((len(view), len(points)))
             for f in np.unique(view):
-                for i, model in enumerate(models[f * len(points):(f + 1) * len(points)]):
-                    p[view == f, i] = probability(model, x[view == f])
+                p[view == f] = _probabilities(models, places[f * len(points):(f + 1) * len(points)], x[view == f])
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("view", "y", "weight")), pa.array(list(p), pa.list_(pa.float64()))],
                                              ["fold", "y", "weight", "p"])
 
-    predicted = cut_lineage(rows.mapInArrow(predict, "fold int, y int, weight double, p array<double>").select(
-        "fold", "y", "weight", F.posexplode("p").alias("grid_id", "p")))
+    predicted = cut_lineage(rows.mapInArrow(predict, "fold int, y int, weight double, p array<double>")).select(
+        "fold", "y", "weight", F.posexplode("p").alias("grid_id", "p"))
     held, learned = predicted.where("weight = 0"), predicted.where("weight > 0")
     train_auc = auc_by_group(learned, ["grid_id", "fold"], "p", "y").select("grid_id", "fold", F.col("auc").alias("train_auc"))
     per_fold = classification_metrics(held, ["grid_id", "fold"]).join(train_auc, ["grid_id", "fold"])
@@ -171,8 +171,16 @@ def cross_validate(train80: DataFrame, points: list[tuple[str, str, dict]], k: i
         "grid_id", "model_family", "params", *[c for m in METRICS for c in (m, f"{m}_std")])
 
 
-def probability(model: Trees | np.ndarray, x: np.ndarray) -> np.ndarray:
-    return model.probability(x) if isinstance(model, Trees) else 1 / (1 + np.exp(-(x @ model[:-1] + model[-1])))
+def _probabilities(models: list, places: list[tuple], x: np.ndarray) -> np.ndarray:
+    """The probability that each of ``places`` (see ``_fitted_points``, second axis) gives every row."""
+    out = np.zeros((len(x), len(places)))
+    for number in {n for n, _ in places}:
+        model, mine = models[number], [i for i, (n, _) in enumerate(places) if n == number]
+        if isinstance(model, Trees):
+            out[:, mine] = model.probabilities(x, [places[i][1] for i in mine])
+        else:
+            out[:, mine] = (1 / (1 + np.exp(-(x @ model[:-1] + model[-1]))))[:, None]
+    return out
 
 
 def leaderboard(results: DataFrame) -> DataFrame:
@@ -198,9 +206,9 @@ def fit_pipelines(data: list[DataFrame], points: list[tuple[str, dict, int]], we
     weight = F.col(weight_col) if weight_col else None
     rows = cut_lineage(reduce(DataFrame.unionByName, [
         training_rows(d, b, view, weight) for view, (d, b) in enumerate(zip(data, binnings))]))
-    models = _fitted_points(rows, points, {view: woe_cuts(b) for view, b in enumerate(binnings)})
-    return [PipelineModel([binnings[view], Classifier.of(model, binnings[view].output_cols())])
-            for model, (_, _, view) in zip(models, points)]
+    models, places = _fitted_points(rows, points, {view: woe_cuts(b) for view, b in enumerate(binnings)})
+    return [PipelineModel([binnings[view], Classifier.of(models[number].smaller(*size) if size else models[number], binnings[view].output_cols())])
+            for (number, size), (_, _, view) in zip(places, points)]
 
 
 def fit_pipeline(data: DataFrame, family: str, p: dict, weight_col: str | None = None) -> PipelineModel:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from riskscope.modeling import fitting, trees
-from riskscope.modeling.blocks import Block, Held, uniform
+from riskscope.modeling.blocks import Block, Held, Spread, uniform
 from riskscope.modeling.fitting import Classifier, Fit, fit_all
 
 draw = np.random.default_rng(11)
@@ -77,6 +77,27 @@ def test_forest_matches_a_plain_version():
     assert forest.importance(4).sum() == pytest.approx(1) and forest.importance(4)[:2].sum() > 0.5
 
 
+def test_features_counted_together_keep_their_own_sums(monkeypatch):
+    bins = [1, 5, 3, 5, 2]  # the first feature never varies
+    x = np.stack([draw.integers(0, b, 160) for b in bins], 1).astype(float)
+    cuts = [np.arange(b - 1) + 0.5 for b in bins]
+    points = [{"rate": 0.3, "rounds": 5, "depth": d, "subsample": 0.8} for d in (1, 3)]
+    assert trees._joined([0, 1, 2, 3, 4], bins) == [(0, 1, 2, 3, 4)]
+    together = trees.fit_boosted(Held(Block(IDS, Y, WEIGHT, x)), points, cuts)
+    monkeypatch.setattr(trees, "JOINT_BINS", 5)
+    assert trees._joined([0, 1, 2, 3, 4], bins) == [(0, 1), (2,), (3,), (4,)]
+    for one, other in zip(together, trees.fit_boosted(Held(Block(IDS, Y, WEIGHT, x)), points, cuts)):
+        assert np.array_equal(one.feature, other.feature) and np.allclose(one.value, other.value)
+    sizes = [(2, 3), (5, 2), (5, 3)]
+    for i, size in enumerate(sizes):
+        assert np.allclose(together[1].probabilities(x, sizes)[:, i], together[1].smaller(*size).probability(x))
+
+
+def test_spread_rows_lie_in_as_few_partitions_as_they_need(spark):
+    rows = spark.range(90).selectExpr("id", "0 AS y", "1.0D AS weight", "array(0.0D) AS x").repartition(30)
+    assert Spread(rows, 2)._rdd.getNumPartitions() == 2
+
+
 @pytest.mark.parametrize("l1, l2", [(0.0, 0.1), (0.0, 50.0), (3.0, 0.0), (0.1, 0.0), (1e4, 0.0)])
 def test_logistic_fits_meet_their_conditions(l1, l2):
     x = np.hstack([X, np.ones((160, 1)), X[:, :1]])  # a constant and a repeated feature
