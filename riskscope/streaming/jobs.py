@@ -160,7 +160,8 @@ def _append_new_runs(log_path: str):
         if _table_exists(spark, log_path):
             seen = spark.read.parquet(log_path).select("score_id")
             new = new.join(seen, "score_id", "left_anti")
-        new.write.mode("append").partitionBy("day").parquet(log_path)
+        # rows of a day meet first, so a day gets a file for its size and not one from every task
+        new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(log_path)
     return handle
 
 
