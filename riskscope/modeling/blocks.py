@@ -63,6 +63,9 @@ class Held:
     def update(self, step: Callable[[Block], Block]) -> None:
         self.block = step(self.block)
 
+    def release(self) -> None:
+        """Nothing to free: the block goes with its task."""
+
 
 class Spread:
     """Blocks of many partitions, read by Spark jobs that the driver starts.
@@ -101,6 +104,12 @@ class Spread:
             self._last = None
         return found
 
+    def release(self) -> None:
+        """Free the storage of these blocks, which aren't read again."""
+        for rdd in (self._rdd, self._last):
+            if rdd is not None:
+                rdd.unpersist()
+
     def update(self, step: Callable[[Block], Block]) -> None:
         self._updates += 1
         newer = self._rdd.map(lambda parts: step(Block(*parts)).parts()).persist(StorageLevel.MEMORY_AND_DISK)

@@ -76,7 +76,11 @@ def fit_all(rows: DataFrame, fits: list[Fit], block_rows: int = BLOCK_ROWS) -> l
         learned = rows.where("weight != 0")
 
         def fit_spread(group: list[int]) -> list:
-            return _fit(Spread(learned.where(F.col("view") == fits[group[0]].view), -(-largest // block_rows)), [fits[i] for i in group])
+            blocks = Spread(learned.where(F.col("view") == fits[group[0]].view), -(-largest // block_rows))
+            try:
+                return _fit(blocks, [fits[i] for i in group])
+            finally:
+                blocks.release()
 
         with ThreadPoolExecutor(SPREAD_AT_ONCE) as pool:  # many short jobs, each waiting for the one before
             found = [m for models in pool.map(fit_spread, groups) for m in models]

@@ -259,6 +259,7 @@ def fit_boosted(blocks: Held | Spread, points: list[dict], cuts: list[np.ndarray
         if turn < rounds - 1:
             blocks.update(partial(_add_round, feature=feature, cut=cut, value=value))
         grown.append((feature, _thresholds(feature, cut, cuts), value, totals[..., 2]))
+    blocks.release()
     return [Trees(*(np.stack([g[a][i] for g in grown]) for a in range(4)), int(depths.max()), True).smaller(rounds, int(depths[i]))
             for i in range(len(points))]
 
@@ -329,6 +330,7 @@ def fit_forests(blocks: Held | Spread, points: list[dict], cuts: list[np.ndarray
         for i, point in enumerate(points):
             own = owner == i
             parts[i].append((feature[own], _thresholds(feature, cut, cuts)[own], share[own] / point["trees"], totals[own, :, 0]))
+    blocks.release()
     deepest = max(p["depth"] for p in points)
     return [Trees(*(np.concatenate(p) for p in zip(*part)), deepest, False).smaller(point["trees"], point["depth"])
             for part, point in zip(parts, points)]

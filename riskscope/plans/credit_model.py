@@ -42,9 +42,9 @@ def fit_on_contracts(train: DataFrame, numeric: list[str], codes: list[str], C:
     is 0 over the training rows, and its mean product with each feature is
     that feature's coefficient / (C * rows)."""
     binning = bn.WoeBinning(inputCols=numeric, categoricalCols=codes, labelCol=TARGET, maxPvalue=0.05).fit(train)
-    rows = cut_lineage(binning.transform(train).select(
+    rows = binning.transform(train).select(
         F.lit(0).alias("view"), F.xxhash64("contract_reference").alias("id"), F.col(TARGET).alias("y"),
-        F.lit(1.0).alias("weight"), F.array(*binning.output_cols()).alias("x")))
+        F.lit(1.0).alias("weight"), F.array(*binning.output_cols()).alias("x"))
     fit = Fit(0, "logistic", {"l1": 0.0, "l2": 1 / C}, [np.zeros(0)] * len(binning.output_cols()))
     return PipelineModel([binning, Classifier.of(fit_all(rows, [fit])[0], binning.output_cols())])
 

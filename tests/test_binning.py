@@ -119,3 +119,12 @@ def test_woe_stage_round_trip(spark, tmp_path):
     a = model.transform(df).select("x_woe").collect()
     b = again.transform(df).select("x_woe").collect()
     assert a == b
+
+
+def test_cells_are_counted_within_the_tasks(spark):
+    rows = [(0, None, 1.0), (1, 1.0, 2.0), (1, float("nan"), None), (0, 2.5, 0.5), (None, 1.0, 1.0)] * 20
+    df = spark.createDataFrame(rows, "y int, a double, b double").coalesce(1)
+    counts = bn._cell_counts(df, ["a", "b"], {"a": [1.0, 2.0], "b": []}, F.col("y").cast("double"))
+    assert {tuple(r) for r in counts.collect()} == {
+        (0, -1, 0.0, 20.0), (0, 1, 20.0, 0.0), (0, 2, 20.0, 20.0), (1, -1, 20.0, 0.0), (1, 0, 20.0, 40.0)}
+    assert "Generate" not in counts._jdf.queryExecution().toString()  # no row for each value

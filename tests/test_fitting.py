@@ -125,3 +125,12 @@ def test_spread_rows_give_the_same_models(spark, tmp_path):
         got = [[r["probability"] for r in PipelineModel.load(f"{tmp_path}/{i}").transform(data).collect()]]
         got.append([r["probability"] for r in Classifier.of(other, ["a", "b", "c", "d"]).transform(data).collect()])
         assert np.allclose(*got) and np.std(got[0]) > 0.01
+
+
+def test_blocks_are_freed_after_a_spread_fit(spark):
+    rows = spark.createDataFrame([(0, int(i), int(y), 1.0, x.tolist()) for i, y, x in zip(IDS, Y, X)],
+                                 "view int, id long, y int, weight double, x array<double>")
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    fit_all(rows, [Fit(0, "logistic", {"l1": 0.0, "l2": 1.0}, CUTS), Fit(0, "forest", {"trees": 2, "depth": 1, "min_split": 2, "min_leaf": 1}, CUTS),
+                   Fit(0, "boosted", {"rate": 0.3, "rounds": 3, "depth": 1, "subsample": 1.0}, CUTS)], block_rows=100)
+    assert not set(spark.sparkContext._jsc.getPersistentRDDs()) - before
