@@ -147,9 +147,14 @@ def _level_sums(block: Block, statistics, bins: list[int], trees: np.ndarray, fe
     values; ``chosen`` has the candidates of all nodes, or of each node."""
     width, first, most = 2 ** level, 2 ** level - 1, max(bins)
     codes, of = block.x, statistics(block)
-    sums, joint, alike = None, {}, {}
+    sums, joint, alike, repeats, latest = None, {}, {}, [], None
     for t, (tree, wanted) in enumerate(zip(trees, chosen)):
-        rows, values = of(tree)
+        sample = of(tree)
+        if latest is not None and sample is latest[0] and all(map(np.array_equal, latest[2:], (feature[tree], cut[tree], wanted))):
+            repeats.append((t, latest[1]))  # so far the same tree, though later splits may differ
+            continue
+        latest = sample, t, feature[tree], cut[tree], wanted
+        rows, values = sample
         node = _places(codes, rows, feature[tree], cut[tree], level) - first
         if node.size and node.min() < 0:  # ended in a leaf above
             inside = np.flatnonzero(node >= 0)
@@ -171,6 +176,8 @@ def _level_sums(block: Block, statistics, bins: list[int], trees: np.ndarray, fe
         for axis, f in enumerate(group):
             others = tuple(3 + a for a in range(len(group)) if a != axis)
             sums[some, :, :, wanted.index(f), :bins[f]] = table.sum(others)
+    for t, same in repeats:
+        sums[t] = sums[same]
     return sums
 
 

@@ -77,6 +77,18 @@ def test_forest_matches_a_plain_version():
     assert forest.importance(4).sum() == pytest.approx(1) and forest.importance(4)[:2].sum() > 0.5
 
 
+def test_rows_are_counted_once_for_forests_whose_trees_are_still_alike(monkeypatch):
+    point = {"trees": 6, "depth": 3, "min_split": 2, "min_leaf": 1}
+    walks, places = [], trees._places
+    monkeypatch.setattr(trees, "_places", lambda *a: walks.append(1) or places(*a))
+    alone = [trees.fit_forest(Held(Block(IDS, Y, WEIGHT, X)), p, CUTS) for p in (point, point | {"min_leaf": 30})]
+    apart = len(walks)
+    together = trees.fit_forests(Held(Block(IDS, Y, WEIGHT, X)), [point, point, point | {"min_leaf": 30}], CUTS)
+    assert len(walks) - apart <= apart - 6  # the roots, at least, are shared
+    for one, other in zip((alone[0], alone[0], alone[1]), together):
+        assert np.array_equal(one.feature, other.feature) and np.allclose(one.value, other.value)
+
+
 def test_features_counted_together_keep_their_own_sums(monkeypatch):
     bins = [1, 5, 3, 5, 2]  # the first feature never varies
     x = np.stack([draw.integers(0, b, 160) for b in bins], 1).astype(float)
