@@ -8,6 +8,7 @@ for rows that fit in a single block.  A fit can't tell them apart.
 
 from __future__ import annotations
 
+import gc
 import operator
 from collections.abc import Callable, Iterator
 from copy import copy
@@ -67,6 +68,16 @@ class Held:
         """Nothing to free: the block goes with its task."""
 
 
+def _applied(step: Callable, parts: tuple):
+    """``step`` of the block in a worker process of Spark.
+
+    A worker collects garbage after each task.  That takes longer than a short
+    task if it looks through all loaded libraries, so those are set aside."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+    return step(Block(*parts))
+
+
 class Spread:
     """Blocks of many partitions, read by Spark jobs that the driver starts.
 
@@ -92,13 +103,13 @@ class Spread:
     def derived(self, step: Callable[[Block], Block]) -> "Spread":
         """The same rows in another form; these blocks stay as they are."""
         other = copy(self)
-        other._rdd = self._rdd.map(lambda parts: step(Block(*parts)).parts()).persist(StorageLevel.MEMORY_AND_DISK)
+        other._rdd = self._rdd.map(lambda parts: _applied(step, parts).parts()).persist(StorageLevel.MEMORY_AND_DISK)
         other._last, other._updates = None, 0
         return other
 
     def total(self, step: Callable[[Block], np.ndarray]) -> np.ndarray:
         # few sums go straight to the driver, many are added up on the way
-        found = self._rdd.map(lambda parts: step(Block(*parts))).treeReduce(operator.add, 1 if self._partitions <= 32 else 2)
+        found = self._rdd.map(lambda parts: _applied(step, parts)).treeReduce(operator.add, 1 if self._partitions <= 32 else 2)
         if self._last is not None:  # the newer blocks are stored by now
             self._last.unpersist()
             self._last = None
@@ -112,7 +123,7 @@ class Spread:
 
     def update(self, step: Callable[[Block], Block]) -> None:
         self._updates += 1
-        newer = self._rdd.map(lambda parts: step(Block(*parts)).parts()).persist(StorageLevel.MEMORY_AND_DISK)
+        newer = self._rdd.map(lambda parts: _applied(step, parts).parts()).persist(StorageLevel.MEMORY_AND_DISK)
         if self._updates % CHECKPOINT_EVERY == 0:
             newer.checkpoint()
             newer.count()

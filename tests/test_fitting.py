@@ -1,5 +1,7 @@
 """Trees and logistic fits against plain versions, in one task and spread over partitions."""
 
+import gc
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -110,6 +112,13 @@ def test_spread_rows_lie_in_as_few_partitions_as_they_need(spark):
     assert Spread(rows, 2)._rdd.getNumPartitions() == 2
 
 
+def test_workers_dont_look_through_loaded_libraries_after_each_task(spark):
+    rows = spark.range(90).selectExpr("id", "0 AS y", "1.0D AS weight", "array(0.0D) AS x")
+    blocks = Spread(rows, 2)
+    assert blocks.total(lambda block: np.array([float(gc.get_freeze_count() > 0)]))[0] >= 2
+    blocks.release()
+
+
 @pytest.mark.parametrize("l1, l2", [(0.0, 0.1), (0.0, 50.0), (3.0, 0.0), (0.1, 0.0), (1e4, 0.0)])
 def test_logistic_fits_meet_their_conditions(l1, l2):
     x = np.hstack([X, np.ones((160, 1)), X[:, :1]])  # a constant and a repeated feature
