@@ -74,9 +74,12 @@ def fit_all(rows: DataFrame, fits: list[Fit], block_rows: int = BLOCK_ROWS) -> l
     groups = list(together.values())
     if largest > block_rows:
         learned = rows.where("weight != 0")
+        # few fits leave cores idle unless their rows are dealt finer, though a short task isn't worth starting
+        free = min(rows.sparkSession.sparkContext.defaultParallelism // len(groups), 4 * largest // block_rows)
+        partitions = max(-(-largest // block_rows), free)
 
         def fit_spread(group: list[int]) -> list:
-            blocks = Spread(learned.where(F.col("view") == fits[group[0]].view), -(-largest // block_rows))
+            blocks = Spread(learned.where(F.col("view") == fits[group[0]].view), partitions)
             try:
                 return _fit(blocks, [fits[i] for i in group])
             finally:

@@ -119,6 +119,14 @@ def test_workers_dont_look_through_loaded_libraries_after_each_task(spark):
     blocks.release()
 
 
+def test_a_lone_fit_is_dealt_to_all_cores(spark, monkeypatch):
+    rows = spark.range(160).selectExpr("0 AS view", "id", "CAST(id % 2 AS int) AS y", "1.0D AS weight", "array(CAST(id % 3 AS double)) AS x")
+    dealt = []
+    monkeypatch.setattr(fitting, "Spread", lambda rows, partitions: dealt.append(partitions) or Spread(rows, partitions))
+    fit_all(rows, [Fit(0, "forest", {"trees": 2, "depth": 1, "min_split": 2, "min_leaf": 1}, [np.arange(2) + 0.5])], block_rows=100)
+    assert dealt == [max(2, min(spark.sparkContext.defaultParallelism, 6))]
+
+
 @pytest.mark.parametrize("l1, l2", [(0.0, 0.1), (0.0, 50.0), (3.0, 0.0), (0.1, 0.0), (1e4, 0.0)])
 def test_logistic_fits_meet_their_conditions(l1, l2):
     x = np.hstack([X, np.ones((160, 1)), X[:, :1]])  # a constant and a repeated feature
