@@ -82,16 +82,17 @@ class Spread:
     """Blocks of many partitions, read by Spark jobs that the driver starts.
 
     A fit may start a thousand short jobs, so the rows are dealt to no more
-    ``partitions`` than their number asks for."""
+    ``partitions`` than their number asks for, and each partition is one block."""
 
     def __init__(self, rows: DataFrame, partitions: int):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    sink = pa.BufferOutputStream()
-                    with pa.ipc.new_stream(sink, batch.schema) as writer:
+            filled = [batch for batch in batches if batch.num_rows]
+            if filled:
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, filled[0].schema) as writer:
+                    for batch in filled:
                         writer.write_batch(batch)
-                    yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block"])
+                yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block"])
 
         self._partitions = partitions
         packed = rows.select("id", "y", "weight", "x").repartition(partitions).mapInArrow(pack, "block binary").rdd

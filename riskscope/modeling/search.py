@@ -4,14 +4,15 @@ Per fold the weight-of-evidence binning is fitted once on the fold's training
 rows and shared by all grid points.  The models of all points and folds are
 then fitted together (``fitting``), predict every row in one pass, and are
 measured by one grouped aggregation.  Only metric rows and fitted parameters
-reach the driver.
+reach the driver.  The models of all training rows are fitted beside those of
+the folds, as a refit is a long row of short jobs that leaves most cores idle.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
@@ -136,17 +137,20 @@ def _together(jobs: list) -> list:
         return [done.result() for done in [pool.submit(job) for job in jobs]]
 
 
-def cross_validate(train80: DataFrame, points: list[tuple[str, str, dict]], k: int = 3, seed: int = 42) -> DataFrame:
-    """Fold mean and population std of every metric per grid point.
+def cross_validate(train80: DataFrame, points: list[tuple[str, str, dict]], k: int = 3,
+                   seed: int = 42) -> tuple[DataFrame, Callable[[int], PipelineModel]]:
+    """Fold mean and population std of every metric per grid point, and for
+    the number of a point its pipeline fitted on all rows.
 
     Each fold is a view of all rows, encoded by the binning of the other
-    folds; its own rows have no weight and are only predicted."""
+    folds; its own rows have no weight and are only predicted.  In the view
+    after the last fold every row is learned from."""
     spark = train80.sparkSession
     folded = cut_lineage(ld.fold_assign(train80, "lead_id", k, seed))
-    binnings = _together([partial(fit_binning, folded.where(F.col("fold") != f)) for f in range(k)])
+    binnings = _together([partial(fit_binning, folded.where(F.col("fold") != f)) for f in range(k + 1)])
     rows = cut_lineage(reduce(DataFrame.unionByName, [
         training_rows(folded, b, f, F.col("fold") != f) for f, b in enumerate(binnings)]))
-    models, places = _fitted_points(rows, [(family, p, f) for f in range(k) for family, _, p in points],
+    models, places = _fitted_points(rows, [(family, p, f) for f in range(k + 1) for family, _, p in points],
                                     {f: woe_cuts(b) for f, b in enumerate(binnings)})
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +162,7 @@ def cross_validate(train80: DataFrame, points: list[tuple[str, str, dict]], k: i
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("view", "y", "weight")), pa.array(list(p), pa.list_(pa.float64()))],
                                              ["fold", "y", "weight", "p"])
 
-    predicted = cut_lineage(rows.mapInArrow(predict, "fold int, y int, weight double, p array<double>")).select(
+    predicted = cut_lineage(rows.where(F.col("view") < k).mapInArrow(predict, "fold int, y int, weight double, p array<double>")).select(
         "fold", "y", "weight", F.posexplode("p").alias("grid_id", "p"))
     held, learned = predicted.where("weight = 0"), predicted.where("weight > 0")
     train_auc = auc_by_group(learned, ["grid_id", "fold"], "p", "y").select("grid_id", "fold", F.col("auc").alias("train_auc"))
@@ -167,8 +171,15 @@ def cross_validate(train80: DataFrame, points: list[tuple[str, str, dict]], k: i
         *[F.avg(m).alias(m) for m in METRICS], *[F.stddev_pop(m).alias(f"{m}_std") for m in METRICS])
     names = spark.createDataFrame([(i, fam, txt) for i, (fam, txt, _) in enumerate(points)],
                                   "grid_id int, model_family string, params string")
-    return names.join(agg, "grid_id").select(
+    results = names.join(agg, "grid_id").select(
         "grid_id", "model_family", "params", *[c for m in METRICS for c in (m, f"{m}_std")])
+    return results, lambda point: _pipeline(binnings[k], models, places[k * len(points) + point])
+
+
+def _pipeline(binning: WoeBinningModel, models: list, place: tuple) -> PipelineModel:
+    """The binning, then the model at ``place`` (see ``_fitted_points``)."""
+    number, size = place
+    return PipelineModel([binning, Classifier.of(models[number].smaller(*size) if size else models[number], binning.output_cols())])
 
 
 def _probabilities(models: list, places: list[tuple], x: np.ndarray) -> np.ndarray:
@@ -207,8 +218,7 @@ def fit_pipelines(data: list[DataFrame], points: list[tuple[str, dict, int]], we
     rows = cut_lineage(reduce(DataFrame.unionByName, [
         training_rows(d, b, view, weight) for view, (d, b) in enumerate(zip(data, binnings))]))
     models, places = _fitted_points(rows, points, {view: woe_cuts(b) for view, b in enumerate(binnings)})
-    return [PipelineModel([binnings[view], Classifier.of(models[number].smaller(*size) if size else models[number], binnings[view].output_cols())])
-            for (number, size), (_, _, view) in zip(places, points)]
+    return [_pipeline(binnings[view], models, place) for place, (_, _, view) in zip(places, points)]
 
 
 def fit_pipeline(data: DataFrame, family: str, p: dict, weight_col: str | None = None) -> PipelineModel:
@@ -224,25 +234,26 @@ def model_root(spark: SparkSession, data_dir: str, points: list[tuple[str, str,
     from ..sources.tables import table_path
     ident = json.dumps([data_dir.rstrip("/"), fingerprint(spark, table_path(data_dir, "leads")),
                         [p[:2] for p in points or grid_points()], seed, k])
-    return f"{checkpoint_root(spark)}/riskscope-lead-models/{hashlib.sha1(ident.encode()).hexdigest()[:16]}"
+    return f"{checkpoint_root(spark)}/riskscope-lead-search/{hashlib.sha1(ident.encode()).hexdigest()[:16]}"
 
 
 def run_search(spark: SparkSession, data_dir: str, seed: int = 42, k: int = 3,
                points: list[tuple[str, str, dict]] | None = None) -> DataFrame:
-    """Split, cross-validate, refit the best point on the 80% part and save
-    it, then the results.  ``points`` defaults to the full 80-point grid."""
+    """Split, cross-validate, save the best point of each family refitted on
+    the 80% part, then the results.  ``points`` defaults to the full 80-point grid."""
     train80 = cut_lineage(ld.model_split(spark, data_dir, seed).where(F.col("part") == "train"))
     points = points or grid_points()
-    results = cut_lineage(cross_validate(train80, points, k, seed).coalesce(1))
-    gid, fam, _ = best_point(results)
+    results, refitted = cross_validate(train80, points, k, seed)
+    results = cut_lineage(results.coalesce(1))
     root = model_root(spark, data_dir, points, seed, k)
-    fit_pipeline(train80, fam, points[gid][2]).write().overwrite().save(f"{root}/best_pipeline")
+    for family in dict.fromkeys(family for family, _, _ in points):
+        refitted(best_point(results, family)[0]).write().overwrite().save(f"{root}/best_{family}")
     results.write.mode("overwrite").parquet(f"{root}/search_results")
     return results
 
 
-def load_search(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PipelineModel]:
-    """Saved search results and best pipeline, running the search when absent."""
+def load_search(spark: SparkSession, data_dir: str, family: str | None = None) -> tuple[DataFrame, PipelineModel]:
+    """Saved search results and best pipeline (of a family), running the search when absent."""
     root = model_root(spark, data_dir)
     try:
         results = spark.read.parquet(f"{root}/search_results")
@@ -250,7 +261,7 @@ def load_search(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Pipeline
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         results = run_search(spark, data_dir)
-    return results, PipelineModel.load(f"{root}/best_pipeline")
+    return results, PipelineModel.load(f"{root}/best_{family or best_point(results)[1]}")
 
 
 def point_params(params_text: str) -> dict:

@@ -163,3 +163,15 @@ def test_blocks_are_freed_after_a_spread_fit(spark):
     fit_all(rows, [Fit(0, "logistic", {"l1": 0.0, "l2": 1.0}, CUTS), Fit(0, "forest", {"trees": 2, "depth": 1, "min_split": 2, "min_leaf": 1}, CUTS),
                    Fit(0, "boosted", {"rate": 0.3, "rounds": 3, "depth": 1, "subsample": 1.0}, CUTS)], block_rows=100)
     assert not set(spark.sparkContext._jsc.getPersistentRDDs()) - before
+
+
+def test_each_partition_is_one_block(spark):
+    rows = spark.range(90).selectExpr("id", "0 AS y", "1.0D AS weight", "array(0.0D) AS x")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        blocks = Spread(rows, 2)
+        assert blocks.total(lambda block: np.array([1, len(block.y)])).tolist() == [2, 90]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    blocks.release()

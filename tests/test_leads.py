@@ -95,6 +95,18 @@ def test_tree_attributions_add_up_to_the_margin(spark, lead_dir, searched):
         assert r["s"] + base == pytest.approx(r["m"], abs=1e-9)
 
 
+def test_reports_read_the_models_refitted_by_the_search(spark, lead_dir, searched, monkeypatch):
+    results, _ = search.load_search(spark, lead_dir)
+    train = ld.model_split(spark, lead_dir).where(F.col("part") == "train")
+    families = ["forest", "boosted"]
+    again = search.fit_pipelines([train], [(*leads._best(results, family), 0) for family in families])
+    monkeypatch.setattr(search, "fit_all", lambda *_: pytest.fail("fitted again"))
+    for family, model in zip(families, again):
+        saved, new = (m.stages[-1].model() for m in (search.load_search(spark, lead_dir, family)[1], model))
+        assert np.array_equal(saved.feature, new.feature) and np.allclose(saved.value, new.value)
+    leads._boosted_parts(spark, lead_dir)
+
+
 def test_model_agnostic_attributions_add_up(spark, lead_dir, searched):
     att = leads.model_agnostic_attribution(spark, lead_dir, permutations=4)
     sums = att.groupBy("lead_id").agg(F.sum("attribution").alias("s"), F.count(F.lit(1)).alias("n"))
