@@ -104,6 +104,7 @@ def test_reports_read_the_models_refitted_by_the_search(spark, lead_dir, searche
     for family, model in zip(families, again):
         saved, new = (m.stages[-1].model() for m in (search.load_search(spark, lead_dir, family)[1], model))
         assert np.array_equal(saved.feature, new.feature) and np.allclose(saved.value, new.value)
+    assert leads.lead_feature_importance(spark, lead_dir).count() == 2 * len(ld.FEATURES)
     leads._boosted_parts(spark, lead_dir)
 
 
