@@ -221,10 +221,6 @@ def fit_pipelines(data: list[DataFrame], points: list[tuple[str, dict, int]], we
     return [_pipeline(binnings[view], models, place) for place, (_, _, view) in zip(places, points)]
 
 
-def fit_pipeline(data: DataFrame, family: str, p: dict, weight_col: str | None = None) -> PipelineModel:
-    return fit_pipelines([data], [(family, p, 0)], weight_col)[0]
-
-
 def model_root(spark: SparkSession, data_dir: str, points: list[tuple[str, str, dict]] | None = None,
                seed: int = 42, k: int = 3) -> str:
     """Folder of one saved search under the shared checkpoint folder.

@@ -106,6 +106,7 @@ def test_reports_read_the_models_refitted_by_the_search(spark, lead_dir, searche
         assert np.array_equal(saved.feature, new.feature) and np.allclose(saved.value, new.value)
     assert leads.lead_feature_importance(spark, lead_dir).count() == 2 * len(ld.FEATURES)
     leads._boosted_parts(spark, lead_dir)
+    leads.lead_boosting_early_stop(spark, lead_dir)
 
 
 def test_model_agnostic_attributions_add_up(spark, lead_dir, searched):
